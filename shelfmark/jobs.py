@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.plans import files, groups, health, integrity, magazines, origins, search, stats
+from shelfmark.plans.report import health_report as build_health_report
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
 from shelfmark.session import shared_dir
 from shelfmark.sources.catalog import load_catalog, table_path
@@ -196,3 +197,19 @@ reference_problems = _rule("reference_problems")
 emagazine_type_conflicts = _rule("emagazine_type_conflicts")
 masked_magazine_without_issues = _rule("masked_magazine_without_issues")
 covertape_date_conflicts = _rule("covertape_date_conflicts")
+id_band_conflicts = _rule("id_band_conflicts")
+content_alias_equals_title = _rule("content_alias_equals_title")
+editor_genre_conflicts = _rule("editor_genre_conflicts")
+original_publisher_conflicts = _rule("original_publisher_conflicts")
+original_price_conflicts = _rule("original_price_conflicts")
+book_download_release = _rule("book_download_release")
+duplicate_type_ins = _rule("duplicate_type_ins")
+original_date_conflicts = _rule("original_date_conflicts")
+magazine_label_name_clash = _rule("magazine_label_name_clash")
+mixed_review_references = _rule("mixed_review_references")
+deprecated_still_used = _rule("deprecated_still_used")
+
+
+def health_report(spark, location, rules: list[str] | None = None) -> DataFrame:
+    """Every quality finding as (severity, rule, entry_id, details), sorted."""
+    return build_health_report(_cat(spark, location), rules)

@@ -33,6 +33,8 @@ SOURCE_TYPES = (32, 71)
 # Valid sizes of a screen dump file.
 SCREEN_SIZES = (6912, 6928, 6976, 12288, 12289)
 ENTRY_TREE = "/cat/games/entries/"
+# Reference type of a review.
+REVIEW_TYPE = 10
 
 
 def _exists(df: DataFrame, other: DataFrame, left: str, right: str) -> DataFrame:
@@ -447,3 +449,190 @@ def masked_magazine_without_issues(cat: Catalog) -> DataFrame:
     """Magazines with a link mask but no issues."""
     masked = cat.magazines.filter(F.col("link_mask").isNotNull())
     return _lacks(masked, cat.issues, "id", "magazine_id").select("id", "name")
+
+
+# ---------------------------------------------------------------- further rules
+
+# Genre codes of books and hardware, and the id bands they must use.
+BOOK_GENRES = (90, 95)
+HARDWARE_GENRES = (100, 109)
+BOOK_BAND = (2_000_000, 2_999_999)
+HARDWARE_BAND = (1_000_000, 1_999_999)
+# Genre codes of game editors with and without an identified game.
+EDITOR_GENRE = 52
+GAME_EDITOR_GENRE = 53
+# Entries above this id must not combine an original publisher with an original appearance.
+ORIGINAL_PUBLISHER_ID_LIMIT = 39000
+
+
+def id_band_conflicts(cat: Catalog) -> DataFrame:
+    """Books and hardware outside their id band, and ids in a band with another genre."""
+    e, g, i = cat.entries, F.col("genretype_id"), F.col("id")
+    is_book = g.between(*BOOK_GENRES)
+    is_hardware = g.between(*HARDWARE_GENRES)
+    rules = [
+        ("book_outside_band", is_book & ~i.between(*BOOK_BAND)),
+        ("hardware_outside_band", is_hardware & ~i.between(*HARDWARE_BAND)),
+        ("book_band_not_book", i.between(*BOOK_BAND) & (g.isNull() | ~is_book)),
+        ("hardware_band_not_hardware", i.between(*HARDWARE_BAND) & (g.isNull() | ~is_hardware)),
+    ]
+    return flag_problems(e, rules).select("id", "title", "genretype_id", "problem")
+
+
+def content_alias_equals_title(cat: Catalog) -> DataFrame:
+    """Content rows whose printed alias only repeats the entry's own title."""
+    titles = cat.entries.select(F.col("id").alias("entry_id"), "title")
+    return (cat.contents.join(titles, on="entry_id").filter(F.col("alias") == F.col("title"))
+            .select(F.col("entry_id").alias("id"), "title", "container_id"))
+
+
+def editor_genre_conflicts(cat: Catalog) -> DataFrame:
+    """Game editors typed against their 'e' (editor of) relations."""
+    editors = cat.relations.filter(F.col("relationtype_id") == "e").select("entry_id")
+    e = cat.entries
+    misclassified = _exists(e.filter(F.col("genretype_id") == EDITOR_GENRE), editors, "id",
+                            "entry_id").withColumn("problem", F.lit("editor_misclassified"))
+    unidentified = _lacks(e.filter(F.col("genretype_id") == GAME_EDITOR_GENRE), editors, "id",
+                          "entry_id").withColumn("problem", F.lit("editor_without_game"))
+    return misclassified.unionByName(unidentified).select("id", "title", "genretype_id", "problem")
+
+
+def _original_entries(cat: Catalog) -> DataFrame:
+    return (cat.contents.filter(F.col("is_original") == 1).select("entry_id")
+            .unionByName(cat.magrefs.filter(F.col("is_original") == 1).select("entry_id"))
+            .filter(F.col("entry_id").isNotNull()).distinct())
+
+
+def original_publisher_conflicts(cat: Catalog) -> DataFrame:
+    """Entries with a release-0 publisher that also first appeared inside something else.
+
+    Above the id limit this is an error, below it a warning.
+    """
+    first_publishers = cat.publishers.filter(F.col("release_seq") == 0).select("entry_id")
+    e = _exists(_exists(cat.entries, first_publishers, "id", "entry_id"),
+                _original_entries(cat), "id", "entry_id")
+    return e.select("id", "title",
+                    F.when(F.col("id") > ORIGINAL_PUBLISHER_ID_LIMIT, "error")
+                    .otherwise("warning").alias("severity"))
+
+
+def original_price_conflicts(cat: Catalog) -> DataFrame:
+    """Entries whose release 0 has a price although they first appeared inside something else."""
+    priced = cat.releases.filter((F.col("release_seq") == 0) & F.col("currency_id").isNotNull()) \
+        .select(F.col("entry_id").alias("id"), "currency_id")
+    e = _exists(cat.entries.select("id", "title"), _original_entries(cat), "id", "entry_id")
+    return e.join(priced, on="id").select("id", "title", "currency_id")
+
+
+def book_download_release(cat: Catalog) -> DataFrame:
+    """Release-0 downloads of books whose path carries ')' and so probably names a later edition."""
+    books = cat.entries.filter(F.col("id").between(BOOK_BAND[0], BOOK_BAND[1] + 1))
+    d = cat.downloads.filter((F.col("release_seq") == 0) & F.col("file_link").contains(")"))
+    return _exists(d, books, "entry_id", "id").select(
+        "entry_id", F.col("id").alias("download_id"), "file_link")
+
+
+def duplicate_type_ins(cat: Catalog) -> DataFrame:
+    """Pairs of unrelated entries with one title printed as originals in the same issue.
+
+    They must share the page, or either page must be unknown (0).  The pair
+    is found by an equi-join on (issue, title); relations in either direction
+    are removed by an anti-join on the ordered pair.
+    """
+    titles = cat.entries.select(F.col("id").alias("entry_id"), "title")
+    refs = (cat.magrefs.filter((F.col("is_original") == 1) & F.col("entry_id").isNotNull())
+            .select("issue_id", "entry_id", "page").join(titles, on="entry_id"))
+    r1, r2 = refs.alias("r1"), refs.alias("r2")
+    pairs = r1.join(r2, (F.col("r1.issue_id") == F.col("r2.issue_id"))
+                    & (F.col("r1.title") == F.col("r2.title"))
+                    & (F.col("r2.entry_id") > F.col("r1.entry_id"))) \
+        .filter((F.col("r1.page") == 0) | (F.col("r2.page") == 0)
+                | (F.col("r1.page") == F.col("r2.page"))) \
+        .select(F.col("r1.issue_id").alias("issue_id"), F.col("r1.title").alias("title"),
+                F.col("r1.entry_id").alias("entry_id1"), F.col("r2.entry_id").alias("entry_id2"))
+    related = cat.relations.select(F.least("entry_id", "original_id").alias("entry_id1"),
+                                   F.greatest("entry_id", "original_id").alias("entry_id2")) \
+        .distinct()
+    return pairs.join(related, on=["entry_id1", "entry_id2"], how="left_anti") \
+        .select("issue_id", "title", "entry_id1", "entry_id2")
+
+
+def original_date_conflicts(cat: Catalog) -> DataFrame:
+    """Release-0 dates that differ from the entry's first original container or magazine issue.
+
+    Only entries whose release 0 has a year are checked.  The container is the
+    lowest-id original container (it must have a release 0); the issue is the
+    lowest-id issue of an original magazine reference.
+    """
+    first = (cat.releases.filter((F.col("release_seq") == 0) & F.col("release_year").isNotNull())
+             .select(F.col("entry_id").alias("id"), "release_year", "release_month",
+                     "release_day").dropDuplicates(["id"]))
+    base = cat.entries.select("id", "title").join(first, on="id")
+    lowest_container = (cat.contents.filter((F.col("is_original") == 1)
+                                            & F.col("entry_id").isNotNull())
+                        .groupBy(F.col("entry_id").alias("id"))
+                        .agg(F.min("container_id").alias("source_id")))
+    container_dates = (cat.releases.filter(F.col("release_seq") == 0)
+                       .select(F.col("entry_id").alias("source_id"),
+                               F.col("release_year").alias("y"), F.col("release_month").alias("m"),
+                               F.col("release_day").alias("d")).dropDuplicates(["source_id"]))
+    by_container = lowest_container.join(container_dates, on="source_id") \
+        .withColumn("source", F.lit("container"))
+    lowest_issue = (cat.magrefs.filter((F.col("is_original") == 1) & F.col("entry_id").isNotNull())
+                    .groupBy(F.col("entry_id").alias("id"))
+                    .agg(F.min("issue_id").alias("source_id")))
+    magazines = cat.magazines.select(F.col("id").alias("magazine_id"))
+    issue_dates = (cat.issues.join(magazines, on="magazine_id", how="left_semi")
+                   .select(F.col("id").alias("source_id"), F.col("date_year").alias("y"),
+                           F.col("date_month").alias("m"), F.col("date_day").alias("d")))
+    by_issue = lowest_issue.join(issue_dates, on="source_id").withColumn("source", F.lit("magazine"))
+    sources = by_container.unionByName(by_issue)
+    same = (F.col("release_year").eqNullSafe(F.col("y")) & F.col("release_month").eqNullSafe(F.col("m"))
+            & F.col("release_day").eqNullSafe(F.col("d")))
+    return base.join(sources, on="id").filter(~same).select("id", "title", "source", "source_id")
+
+
+def magazine_label_name_clash(cat: Catalog) -> DataFrame:
+    """Magazines and labels sharing a name exactly."""
+    labels = cat.cat_labels.select(F.col("id").alias("label_id"), "name")
+    return cat.magazines.select(F.col("id").alias("magazine_id"), "name") \
+        .join(labels, on="name").select("magazine_id", "label_id", "name")
+
+
+def mixed_review_references(cat: Catalog) -> DataFrame:
+    """Entries with review references in one magazine both with and without a review text.
+
+    Reported once per (entry, magazine) with both counts, rather than once per
+    pair of references, so a heavily reviewed entry stays one row.
+    """
+    reviews = (cat.magrefs.filter((F.col("referencetype_id") == REVIEW_TYPE)
+                                  & F.col("entry_id").isNotNull())
+               .select("entry_id", "issue_id", "review_id")
+               .join(cat.issues.select(F.col("id").alias("issue_id"), "magazine_id"), on="issue_id")
+               .join(cat.entries.select(F.col("id").alias("entry_id")), on="entry_id",
+                     how="left_semi"))
+    counts = reviews.groupBy("entry_id", "magazine_id").agg(
+        F.count(F.when(F.col("review_id").isNull(), F.lit(1))).alias("without_text"),
+        F.count(F.when(F.col("review_id").isNotNull(), F.lit(1))).alias("with_text"))
+    return counts.filter((F.col("without_text") > 0) & (F.col("with_text") > 0))
+
+
+def deprecated_still_used(cat: Catalog) -> DataFrame:
+    """Deprecated entries still referenced by credits, contents, references, relations or files.
+
+    All referencing columns are unioned into one key set, so this is a single
+    semi-join however many columns there are.  A deprecated entry's own
+    duplicate relation is allowed.
+    """
+    rel = cat.relations
+    uses = (cat.authors.select("entry_id")
+            .unionByName(cat.publishers.select("entry_id"))
+            .unionByName(cat.contents.select("entry_id"))
+            .unionByName(cat.contents.select(F.col("container_id").alias("entry_id")))
+            .unionByName(cat.magrefs.select("entry_id"))
+            .unionByName(rel.filter(F.col("relationtype_id") != "*").select("entry_id"))
+            .unionByName(rel.select(F.col("original_id").alias("entry_id")))
+            .unionByName(cat.downloads.select("entry_id")))
+    deprecated = cat.entries.filter(F.col("availabletype_id") == "*")
+    return _exists(deprecated, uses.filter(F.col("entry_id").isNotNull()), "id", "entry_id") \
+        .select("id", "title")

@@ -151,3 +151,17 @@ def test_plans_have_no_cartesian_product_or_python_udf(spark, sf001):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan, name
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_health_report_holds_every_finding_in_order(spark, sf001):
+    from shelfmark.plans import report
+    from shelfmark.sources.catalog import load_catalog
+    cat = load_catalog(spark, sf001)
+    names = ["author_sequence_gaps", "needless_label_qualifiers", "original_publisher_conflicts",
+             "release_year_inversions"]
+    df = report.health_report(cat, names)
+    got = df.collect()
+    assert len(got) == sum(getattr(health, n)(cat).count() for n in names)
+    keys = [(r.entry_id is not None, r.entry_id or 0, r.details, r.rule) for r in got]
+    assert keys == sorted(keys)
+    assert {r.severity for r in got} == {"error", "warning"}
