@@ -44,24 +44,32 @@ def magazine_publishers(spark, location): return magazines.magazine_publishers(_
 def entry_origins(spark, location): return origins.entry_origins(_cat(spark, location))
 
 
-def search_titles(spark, location, term: str = DEFAULT_TERM):
-    return search.search_titles(_cat(spark, location), term)
+def _indexes(spark, snapshot: str | None):
+    """The search tables of a built snapshot, or None to derive them from the catalogue."""
+    if snapshot is None:
+        return None
+    return {name: spark.read.parquet(f"{snapshot.rstrip('/')}/{name}")
+            for name in search.SEARCH_TABLES}
 
 
-def search_names(spark, location, term: str = DEFAULT_TERM):
-    return search.search_names(_cat(spark, location), term)
+def search_titles(spark, location, term: str = DEFAULT_TERM, snapshot: str | None = None):
+    return search.search_titles(_cat(spark, location), term, _indexes(spark, snapshot))
 
 
-def search_by_author(spark, location, term: str = DEFAULT_TERM):
-    return search.search_by_author(_cat(spark, location), term)
+def search_names(spark, location, term: str = DEFAULT_TERM, snapshot: str | None = None):
+    return search.search_names(_cat(spark, location), term, _indexes(spark, snapshot))
 
 
-def search_by_publisher(spark, location, term: str = DEFAULT_TERM):
-    return search.search_by_publisher(_cat(spark, location), term)
+def search_by_author(spark, location, term: str = DEFAULT_TERM, snapshot: str | None = None):
+    return search.search_by_author(_cat(spark, location), term, _indexes(spark, snapshot))
 
 
-def search_everything(spark, location, term: str = DEFAULT_TERM):
-    return search.search_everything(_cat(spark, location), term)
+def search_by_publisher(spark, location, term: str = DEFAULT_TERM, snapshot: str | None = None):
+    return search.search_by_publisher(_cat(spark, location), term, _indexes(spark, snapshot))
+
+
+def search_everything(spark, location, term: str = DEFAULT_TERM, snapshot: str | None = None):
+    return search.search_everything(_cat(spark, location), term, _indexes(spark, snapshot))
 
 
 def rebuild_search_tables(spark, location, out_dir: str | None = None) -> DataFrame:

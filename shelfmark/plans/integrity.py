@@ -99,14 +99,22 @@ def catalog_report(cat: Catalog, tables=CATALOG_TABLES) -> DataFrame:
     parts = []
     for name in tables:
         df = cat[name]
-        key = CATALOG_SCHEMAS[name].fields[0].name
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        summary = per_key.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("long")
-            .alias("null_key_rows"),
-            (F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.lit(1)))
-             if name in ID_KEYED_TABLES else F.lit(0)).cast("long").alias("duplicate_keys"))
+        key = F.col(CATALOG_SCHEMAS[name].fields[0].name)
+        if name in ID_KEYED_TABLES:
+            # Repeated ids need a count per id; partial aggregation keeps the shuffle small.
+            per_key = df.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+            summary = per_key.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long")
+                .alias("null_key_rows"),
+                F.count(F.when(F.col("k").isNotNull() & (F.col("n") > 1), F.lit(1))).cast("long")
+                .alias("duplicate_keys"))
+        else:
+            # One global aggregate; no shuffle beyond the per-task partial counts.
+            summary = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                             F.count(F.when(key.isNull(), F.lit(1))).cast("long")
+                             .alias("null_key_rows"),
+                             F.lit(0).cast("long").alias("duplicate_keys"))
         parts.append(summary.select(F.lit(name).alias("table_name"), "*"))
     result = parts[0]
     for part in parts[1:]:

@@ -165,3 +165,14 @@ def test_health_report_holds_every_finding_in_order(spark, sf001):
     keys = [(r.entry_id is not None, r.entry_id or 0, r.details, r.rule) for r in got]
     assert keys == sorted(keys)
     assert {r.severity for r in got} == {"error", "warning"}
+
+
+def test_searches_read_a_built_snapshot(spark, sf001, tmp_path):
+    from shelfmark.sources.snapshots import latest_snapshot
+    jobs.rebuild_search_tables(spark, sf001, out_dir=str(tmp_path)).collect()
+    snap = latest_snapshot(spark, str(tmp_path))
+    for name in ["search_titles", "search_names", "search_by_author", "search_by_publisher",
+                 "search_everything"]:
+        fresh = getattr(jobs, name)(spark, sf001, term="Moon")
+        built = getattr(jobs, name)(spark, sf001, term="Moon", snapshot=snap)
+        assert fresh.exceptAll(built).count() == 0 and built.exceptAll(fresh).count() == 0, name
