@@ -44,6 +44,12 @@ def magazine_publishers(spark, location): return magazines.magazine_publishers(_
 def entry_origins(spark, location): return origins.entry_origins(_cat(spark, location))
 
 
+def library_titles(spark, location, articles=None, exemptions=()):
+    """Entry titles with a leading article moved to the end."""
+    from shelfmark.functions.titles import DEFAULT_ARTICLES
+    return search.library_titles(_cat(spark, location), articles or DEFAULT_ARTICLES, exemptions)
+
+
 def _indexes(spark, snapshot: str | None):
     """The search tables of a built snapshot, or None to derive them from the catalogue."""
     if snapshot is None:

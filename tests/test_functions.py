@@ -102,3 +102,12 @@ def test_resolve_url(spark):
     assert url("https://x.example.org/f") == "https://x.example.org/f"
     assert url("/nvg/x") is None
     assert url("./cat/x") is None
+
+
+def test_library_titles(spark):
+    from shelfmark.functions.titles import library_title
+    cases = {"The Maze": "Maze, The", "The Ending": "The Ending", "Theatre": "Theatre",
+             "THE END": "THE END", "A Day": "Day, A", "An Owl": "Owl, An", "Annie": "Annie"}
+    for title, want in cases.items():
+        got = _one(spark, library_title(F.lit(title), ("The ", "A ", "An "), ("The End",)))
+        assert got == want, title
