@@ -134,3 +134,21 @@ def test_no_cartesian_product_in_operators(spark):
     df = spark.createDataFrame([(1, "Orb [1]")], "id long, name string")
     plan = needless_qualifiers(df, "id", "name")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
+
+
+def test_identical_sets_brute_force(spark):
+    from shelfmark.operators.sets import identical_sets
+    rng = random.Random(5)
+    rows = []
+    for g in range(60):
+        size = rng.randint(1, 4)
+        rows += [(g, rng.randint(1, 4)) for _ in range(size)]
+    rows += [(100, 1), (100, 1), (101, 1)]          # repeats count: these two differ
+    rows += [(102, None), (103, None), (104, 7)]    # NULL members compare like values
+    df = spark.createDataFrame(rows, "g long, m long")
+    got = sorted(tuple(r) for r in identical_sets(df, "g", "m").collect())
+    groups = {}
+    for g, m in rows:
+        groups.setdefault(g, Counter())[m] += 1
+    want = sorted((a, b) for a in groups for b in groups if a < b and groups[a] == groups[b])
+    assert got == want

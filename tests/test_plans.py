@@ -176,3 +176,20 @@ def test_searches_read_a_built_snapshot(spark, sf001, tmp_path):
         fresh = getattr(jobs, name)(spark, sf001, term="Moon")
         built = getattr(jobs, name)(spark, sf001, term="Moon", snapshot=snap)
         assert fresh.exceptAll(built).count() == 0 and built.exceptAll(fresh).count() == 0, name
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    names = ["title_index", "entry_origins", "release_year_inversions", "needless_title_qualifiers",
+             "relation_duplicate_groups", "top_referenced_entries", "label_and_owner_credited"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            for name in names:
+                df = getattr(jobs, name)(spark, odd_dir)
+                results.setdefault(name, []).append(sorted(tuple(r) for r in df.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name, (one, many) in results.items():
+        assert one == many, name
