@@ -222,6 +222,7 @@ original_date_conflicts = _rule("original_date_conflicts")
 magazine_label_name_clash = _rule("magazine_label_name_clash")
 mixed_review_references = _rule("mixed_review_references")
 deprecated_still_used = _rule("deprecated_still_used")
+small_machine_loading_screens = _rule("small_machine_loading_screens")
 
 
 def health_report(spark, location, rules: list[str] | None = None) -> DataFrame:

@@ -636,3 +636,16 @@ def deprecated_still_used(cat: Catalog) -> DataFrame:
     deprecated = cat.entries.filter(F.col("availabletype_id") == "*")
     return _exists(deprecated, uses.filter(F.col("entry_id").isNotNull()), "id", "entry_id") \
         .select("id", "title")
+
+
+def small_machine_loading_screens(cat: Catalog) -> DataFrame:
+    """Loading screens for machine types 18 to 24, which show none while loading.
+
+    The download's own machine overrides the entry's.
+    """
+    entries = cat.entries.select(F.col("id").alias("entry_id"),
+                                 F.col("machinetype_id").alias("entry_machine"))
+    d = cat.downloads.filter(F.col("filetype_id") == 1).join(entries, on="entry_id")
+    machine = F.coalesce(F.col("machinetype_id"), F.col("entry_machine"))
+    return d.filter(machine.between(18, 24)).select(
+        "entry_id", F.col("id").alias("download_id"), "file_link", machine.alias("machinetype_id"))

@@ -51,6 +51,7 @@ RULES = [
     ("nickname_country_mismatch", "error", None),
     ("nested_compilations", "error", "entry_id"),
     ("hardware_relation_conflict", "error", "entry_id"),
+    ("small_machine_loading_screens", "error", "entry_id"),
     ("original_publisher_conflicts", None, "id"),
     ("team_member_not_person", "warning", "entry_id"),
     ("needless_title_qualifiers", "warning", "id"),
