@@ -193,3 +193,23 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for name, (one, many) in results.items():
         assert one == many, name
+
+
+def test_refreshed_downloads_take_latest_scan(spark):
+    from datetime import datetime
+    from shelfmark.plans.files import refreshed_downloads
+    early, late = datetime(2024, 1, 1), datetime(2025, 1, 1)
+    good = "0123456789abcdef0123456789abcdef"
+    d = lambda id_, link, size, md5: {"id": id_, "entry_id": 1, "release_seq": 0, "file_link": link,
+                                      "file_size": size, "file_md5": md5, "filetype_id": 8,
+                                      "scr_border": 7, "is_demo": 0}
+    s = lambda link, size, md5, at: {"file_link": link, "file_size": size, "file_md5": md5,
+                                     "scanned_at": at}
+    cat = catalog(spark,
+                  downloads=[d(1, "/cat/a", 10, "x" * 32), d(2, "/cat/b", 20, None),
+                             d(3, "/pub/c", 30, "y" * 32), d(4, "/cat/missing", 40, "z" * 32)],
+                  stored_files=[s("/cat/a", 11, good + "  ./cat/a", early),
+                                s("/cat/a", 12, None, late), s("/cat/a", 12, None, late),
+                                s("/cat/b", None, good, late), s("/pub/c", 31, good, late)])
+    got = rows(refreshed_downloads(cat), "id", "file_size", "file_md5")
+    assert got == [(1, 12, None), (2, None, good), (3, 30, None), (4, 40, None)]
