@@ -1,4 +1,4 @@
-"""Run one catalogue job from the command line (``spark-submit -m shelfmark`` or ``python -m shelfmark``).
+"""Run one catalogue job from the command line (``python -m shelfmark`` or ``spark-submit``).
 
     python -m shelfmark search_by_author /data/catalogue --param term=soft --show 20
     python -m shelfmark key_violations /data/catalogue --write /data/reports/keys
