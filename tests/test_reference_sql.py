@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 from shelfmark import jobs
 from shelfmark.plans import reference_sql, reference_sql_names
 
