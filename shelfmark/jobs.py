@@ -17,7 +17,7 @@ from shelfmark.plans.report import health_report as build_health_report
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
 from shelfmark.session import shared_dir
 from shelfmark.sources.catalog import load_catalog, table_path
-from shelfmark.sources.snapshots import commit_snapshot, new_snapshot
+from shelfmark.sources.snapshots import commit_snapshot, new_snapshot, write_tables
 from shelfmark.streaming.file_scan import current_file_state, run_file_scan
 
 # Search term used when a search job is run without one.
@@ -130,8 +130,8 @@ def validate_file_listing(spark, location, out_dir: str | None = None) -> DataFr
     """Split the storage listing into usable and quarantined rows, both written out."""
     folder = new_snapshot(_output_root(spark, "file_listing", out_dir))
     checked = files.checked_listing(_cat(spark, location).stored_files)
-    checked.filter(F.col("reason").isNull()).write.parquet(f"{folder}/usable")
-    checked.filter(F.col("reason").isNotNull()).write.parquet(f"{folder}/quarantined")
+    write_tables({"usable": checked.filter(F.col("reason").isNull()),
+                  "quarantined": checked.filter(F.col("reason").isNotNull())}, folder)
     commit_snapshot(spark, folder)
     return (spark.read.parquet(f"{folder}/usable")
             .unionByName(spark.read.parquet(f"{folder}/quarantined"))
@@ -142,9 +142,9 @@ def import_file_listing(spark, location, out_dir: str | None = None) -> DataFram
     """Report untracked and dangling files and write downloads refreshed from the listing."""
     cat = _cat(spark, location)
     folder = new_snapshot(_output_root(spark, "file_import", out_dir))
-    files.untracked_files(cat).write.parquet(f"{folder}/untracked_files")
-    files.dangling_files(cat).write.parquet(f"{folder}/dangling_files")
-    files.refreshed_downloads(cat).write.parquet(f"{folder}/downloads")
+    write_tables({"untracked_files": files.untracked_files(cat),
+                  "dangling_files": files.dangling_files(cat),
+                  "downloads": files.refreshed_downloads(cat)}, folder)
     commit_snapshot(spark, folder)
     return spark.read.parquet(f"{folder}/downloads").select(*cat.downloads.columns)
 
