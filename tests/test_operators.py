@@ -152,3 +152,13 @@ def test_identical_sets_brute_force(spark):
         groups.setdefault(g, Counter())[m] += 1
     want = sorted((a, b) for a in groups for b in groups if a < b and groups[a] == groups[b])
     assert got == want
+
+
+def test_ordinal_across_partitions(spark):
+    from shelfmark.operators.ordinal import ordinal
+    rng = random.Random(9)
+    names = [f"n{rng.randint(0, 10**6):07d}" for _ in range(500)]
+    df = spark.createDataFrame([(n,) for n in names], "name string").repartition(7)
+    got = sorted((r.ordinal, r.name) for r in ordinal(df, ["name"]).collect())
+    assert [o for o, _ in got] == list(range(1, 501))
+    assert [n for _, n in got] == sorted(names)
