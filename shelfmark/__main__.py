@@ -19,6 +19,7 @@ from shelfmark.session import build_session
 def _job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if callable(fn) and not name.startswith("_")
+                  and getattr(fn, "__module__", "") == jobs.__name__
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "location"])
 
 
