@@ -178,3 +178,124 @@ def number_captions(pictures: DataFrame, picture_texts: DataFrame, matched: Data
     return joined.select("magref_id", F.row_number().over(order).cast("short").alias("caption_seq"),
                          F.replace(F.col("pic_text"), F.lit("\r"), F.lit("")).alias("text"),
                          "is_banner")
+
+
+# Offset added to a compilation score id to make the id of a new content reference.
+CONTENT_REFERENCE_OFFSET = 350000
+
+
+def stage_reviews(source_reviews: DataFrame) -> DataFrame:
+    """(id, entry_id, issue_id, page, score_group, variant, magref_id): reviews ready to match."""
+    pages = review_pages(source_reviews)
+    return (source_reviews.select(F.col("review_id").alias("id"), F.col("game_id").alias("entry_id"),
+                                  F.col("zxdb_issue_id").alias("issue_id"))
+            .join(pages, on="id")
+            .select("id", "entry_id", "issue_id", "page", F.lit("").alias("score_group"),
+                    F.lit(0).alias("variant"), F.lit(None).cast("long").alias("magref_id")))
+
+
+def apply_overrides(staged: DataFrame, source_reviews: DataFrame, source_scores: DataFrame,
+                    texts: DataFrame, overrides: DataFrame, pins: DataFrame) -> DataFrame:
+    """Separate reviews printed twice for one game, issue and page.
+
+    ``overrides`` (entry_id, issue_id, page, overall_score, variant,
+    score_group) pick a review by its "Overall" score; ``pins`` (entry_id,
+    issue_id, page, text_prefix, variant, score_group, magref_id) pick one by
+    the start of its text and also fix its reference.  Pins win.
+    """
+    overall = source_scores.filter(F.col("review_header") == "Overall") \
+        .select(F.col("review_id").alias("id"), F.col("review_score").alias("overall_score"))
+    by_score = (staged.select("id", "entry_id", "issue_id", "page").join(overall, on="id")
+                .join(overrides.select("entry_id", "issue_id", "page", "overall_score",
+                                       F.col("variant").alias("o_variant"),
+                                       F.col("score_group").alias("o_group")),
+                      on=["entry_id", "issue_id", "page", "overall_score"])
+                .groupBy("id").agg(F.min(F.struct("o_variant", "o_group")).alias("o")))
+    text_of = source_reviews.select(F.col("review_id").alias("id"), "text_id") \
+        .join(texts.select("text_id", "review_text"), on="text_id")
+    by_text = (staged.select("id", "entry_id", "issue_id", "page").join(text_of, on="id")
+               .join(pins.select("entry_id", "issue_id", "page", "text_prefix",
+                                 F.col("variant").alias("p_variant"),
+                                 F.col("score_group").alias("p_group"),
+                                 F.col("magref_id").alias("p_ref")),
+                     on=["entry_id", "issue_id", "page"])
+               .filter(F.col("review_text").startswith(F.col("text_prefix")))
+               .groupBy("id").agg(F.min(F.struct("p_variant", "p_group", "p_ref")).alias("p")))
+    joined = staged.join(by_score, on="id", how="left").join(by_text, on="id", how="left")
+    return joined.select(
+        "id", "entry_id", "issue_id", "page",
+        F.coalesce("p.p_group", "o.o_group", "score_group").alias("score_group"),
+        F.coalesce("p.p_variant", "o.o_variant", "variant").alias("variant"),
+        F.coalesce("p.p_ref", "magref_id").alias("magref_id"))
+
+
+def _compilation_items(compilation_scores: DataFrame, source_reviews: DataFrame,
+                       matched: DataFrame) -> DataFrame:
+    reviews = source_reviews.select("review_id", F.col("zxdb_issue_id").alias("issue_id"), "text_id")
+    pages = matched.select(F.col("id").alias("review_id"), "page")
+    return (compilation_scores.join(reviews, on="review_id").join(pages, on="review_id")
+            .withColumnRenamed("game_id", "entry_id"))
+
+
+def insert_content_references(compilation_scores: DataFrame, source_reviews: DataFrame,
+                              matched: DataFrame, magrefs: DataFrame,
+                              content_groups: dict[int, str] | None = None) -> DataFrame:
+    """Magazine references with new ones for items scored inside a compilation review.
+
+    One reference per (entry, issue, page) that has no blank-group review
+    reference yet, numbered from its lowest compilation score id and carrying
+    the compilation's text id; ``content_groups`` gives the score group of
+    particular entries.
+    """
+    items = _compilation_items(compilation_scores, source_reviews, matched)
+    blank = magrefs.filter((F.col("referencetype_id") == REVIEW_TYPE) & (F.col("score_group") == "")) \
+        .select("entry_id", "issue_id", "page").distinct()
+    first = (items.join(blank, on=["entry_id", "issue_id", "page"], how="left_anti")
+             .groupBy("entry_id", "issue_id", "page")
+             .agg(F.min_by(F.struct("score_id", "text_id"), "score_id").alias("s")))
+    group = F.lit("")
+    for entry, name in (content_groups or {}).items():
+        group = F.when(F.col("entry_id") == entry, F.lit(name)).otherwise(group)
+    created = first.select((F.col("s.score_id") + CONTENT_REFERENCE_OFFSET).cast("long").alias("id"),
+                           F.lit(REVIEW_TYPE).cast("long").alias("referencetype_id"), "entry_id",
+                           "issue_id", "page", group.alias("score_group"),
+                           F.col("s.text_id").alias("review_id"))
+    created = created.join(magrefs.select("id"), on="id", how="left_anti")
+    for field in magrefs.schema.fields:
+        if field.name not in created.columns:
+            created = created.withColumn(field.name, F.lit(None).cast(field.dataType))
+    created = created.withColumn("is_original", F.lit(0).cast("byte"))
+    return magrefs.unionByName(created.select(*magrefs.columns))
+
+
+def backfill_review_ids(magrefs: DataFrame, compilation_scores: DataFrame,
+                        source_reviews: DataFrame, matched: DataFrame) -> DataFrame:
+    """Review references of compilation items take the compilation's text id where they have none."""
+    items = _compilation_items(compilation_scores, source_reviews, matched) \
+        .groupBy("entry_id", "issue_id", "page").agg(F.min("text_id").alias("_text"))
+    is_review = F.col("referencetype_id") == REVIEW_TYPE
+    joined = magrefs.join(items, on=["entry_id", "issue_id", "page"], how="left")
+    return joined.select(*[F.when(is_review & F.col("review_id").isNull(), F.col("_text"))
+                           .otherwise(F.col("review_id")).alias("review_id") if c == "review_id"
+                           else F.col(c) for c in magrefs.columns])
+
+
+def content_scores(magrefs: DataFrame, compilation_scores: DataFrame, source_reviews: DataFrame,
+                   matched: DataFrame, skipped_group: str = "Standalone") -> DataFrame:
+    """Scores of compilation items on their own review references.
+
+    The position is the header order when the header names a part in
+    parentheses, else 1; references in ``skipped_group`` get none.
+    """
+    items = _compilation_items(compilation_scores, source_reviews, matched)
+    refs = magrefs.filter((F.col("referencetype_id") == REVIEW_TYPE)
+                          & (F.col("score_group") != skipped_group)) \
+        .select(F.col("id").alias("magref_id"), "entry_id", "issue_id", "page")
+    score = F.concat(F.coalesce(F.trim("review_score"), F.lit("")),
+                     F.coalesce(F.trim("score_suffix"), F.lit("")))
+    return items.join(refs, on=["entry_id", "issue_id", "page"]).select(
+        "magref_id",
+        F.when(F.col("review_header").contains("("), F.col("header_order"))
+        .otherwise(F.lit(1)).cast("short").alias("score_seq"),
+        F.col("review_header").alias("category"), F.lit(0).cast("byte").alias("is_overall"),
+        F.when(score != "", score).alias("score"))

@@ -78,3 +78,48 @@ def test_number_captions_without_limit(spark):
     per_ref = sorted((r.magref_id, r.caption_seq, r.text) for r in caps)
     assert [s for m, s, _ in per_ref if m == 10] == list(range(1, 61))
     assert per_ref[-2] == (10, 60, "cap 00") and per_ref[-1] == (11, 1, "only")
+
+
+def test_overrides_and_compilation_items(spark):
+    src = spark.createDataFrame([(1, 5, 100, "12", 70, 999), (2, 5, 100, "12", 71, 999),
+                                 (3, 8, 100, "20", 72, 999)],
+                                "review_id long, game_id long, zxdb_issue_id long, review_page string, "
+                                "text_id long, award_id long")
+    staged = reviews.stage_reviews(src)
+    scores = spark.createDataFrame([(10, 1, 1, "Overall", "92", None, None),
+                                    (11, 2, 1, "Overall", "80", None, None)],
+                                   "score_id long, review_id long, header_order short, "
+                                   "review_header string, review_score string, score_suffix string, "
+                                   "score_text string")
+    # Made-up review texts and hand-kept corrections for the test.
+    texts = spark.createDataFrame([(70, "Producer: A"), (71, "Producer: B"), (72, "x")],
+                                  "text_id long, review_text string")
+    overrides = spark.createDataFrame([(5, 100, 12, "92", 0, "48K"), (5, 100, 12, "80", 1, "128K")],
+                                      "entry_id long, issue_id long, page short, overall_score string, "
+                                      "variant int, score_group string")
+    pins = spark.createDataFrame([(5, 100, 12, "Producer: B", 1, "Pinned", 555)],
+                                 "entry_id long, issue_id long, page short, text_prefix string, "
+                                 "variant int, score_group string, magref_id long")
+    got = {r.id: (r.score_group, r.variant, r.magref_id) for r in
+           reviews.apply_overrides(staged, src, scores, texts, overrides, pins).collect()}
+    assert got == {1: ("48K", 0, None), 2: ("Pinned", 1, 555), 3: ("", 0, None)}
+
+    ref = lambda id_, e, p, g="", rid=None: {"id": id_, "referencetype_id": 10, "entry_id": e,
+                                            "issue_id": 100, "page": p, "is_original": 0,
+                                            "score_group": g, "review_id": rid}
+    magrefs = frame(spark, "magrefs", [ref(1, 40, 20), ref(2, 41, 20, "Standalone")])
+    comp = spark.createDataFrame(
+        [(900, 3, 40, 1, "Value", "8", None), (901, 3, 41, 2, "Game (one)", "7", "/10"),
+         (902, 3, 42, 3, "Value", "6", None), (903, 3, 42, 4, "Fun", "9", None)],
+        "score_id long, review_id long, game_id long, header_order short, review_header string, "
+        "review_score string, score_suffix string")
+    matched = reviews.stage_reviews(src)
+    with_new = reviews.insert_content_references(comp, src, matched, magrefs, {42: "Compilation"})
+    new = {r.id: (r.entry_id, r.score_group, r.review_id) for r in with_new.collect() if r.id > 2}
+    # Entry 41 has only a non-blank reference, so it gets one too.
+    assert new == {350901: (41, "", 72), 350902: (42, "Compilation", 72)}
+    filled = {r.id: r.review_id for r in reviews.backfill_review_ids(with_new, comp, src, matched).collect()}
+    assert filled[1] == 72 and filled[2] == 72
+    item_scores = sorted(tuple(r) for r in reviews.content_scores(with_new, comp, src, matched).collect())
+    assert item_scores == [(1, 1, "Value", 0, "8"), (350901, 2, "Game (one)", 0, "7/10"),
+                           (350902, 1, "Fun", 0, "9"), (350902, 1, "Value", 0, "6")]
