@@ -28,7 +28,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="shelfmark-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
