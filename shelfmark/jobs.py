@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.plans import files, groups, health, integrity, magazines, origins, search, stats
-from shelfmark.plans.report import health_report as build_health_report
+from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
 from shelfmark.session import shared_dir
 from shelfmark.sources.catalog import load_catalog, table_path
@@ -225,6 +225,15 @@ deprecated_still_used = _rule("deprecated_still_used")
 small_machine_loading_screens = _rule("small_machine_loading_screens")
 
 
-def health_report(spark, location, rules: list[str] | None = None) -> DataFrame:
-    """Every quality finding as (severity, rule, entry_id, details), sorted."""
-    return build_health_report(_cat(spark, location), rules)
+def health_report(spark, location, rules: list[str] | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Every quality finding as (severity, rule, entry_id, details), sorted.
+
+    The findings are written once to a new folder and sorted from there: a
+    global sort samples its input before the shuffle, and sampling the small
+    written findings is cheaper than running every rule a second time.
+    """
+    folder = new_snapshot(_output_root(spark, "health_report", out_dir))
+    write_tables({"findings": rule_findings(_cat(spark, location), rules)}, folder)
+    commit_snapshot(spark, folder)
+    return sort_findings(spark.read.parquet(f"{folder}/findings"))

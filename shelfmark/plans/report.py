@@ -76,12 +76,36 @@ def _finding(df: DataFrame, rule: str, severity: str | None, entry_col: str | No
                      F.to_json(F.struct(*rest)).alias("details"))
 
 
-def health_report(cat: Catalog, rules: list[str] | None = None) -> DataFrame:
-    """(severity, rule, entry_id, details) of every finding, sorted by entry id then details."""
+# Tables the rules read; opened before the rule plans are built side by side.
+RULE_TABLES = ["entries", "releases", "authors", "publishers", "contents", "relations",
+               "magrefs", "downloads", "issues", "magazines", "cat_labels"]
+
+
+def rule_findings(cat: Catalog, rules: list[str] | None = None,
+                  parallelism: int = 8) -> DataFrame:
+    """The findings of the selected rules in the common shape, unsorted.
+
+    Building a rule's plan is analysis work on the Spark driver; the plans do
+    not depend on each other, so they are built from several threads.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     selected = [r for r in RULES if rules is None or r[0] in rules]
-    parts = [_finding(getattr(health, name)(cat), name, severity, entry_col)
-             for name, severity, entry_col in selected]
+    for name in RULE_TABLES:
+        cat[name]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(
+            lambda rule: _finding(getattr(health, rule[0])(cat), *rule), selected))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result.orderBy(F.col("entry_id").asc_nulls_first(), "details", "rule")
+    return result
+
+
+def sort_findings(findings: DataFrame) -> DataFrame:
+    return findings.orderBy(F.col("entry_id").asc_nulls_first(), "details", "rule")
+
+
+def health_report(cat: Catalog, rules: list[str] | None = None) -> DataFrame:
+    """(severity, rule, entry_id, details) of every finding, sorted by entry id then details."""
+    return sort_findings(rule_findings(cat, rules))

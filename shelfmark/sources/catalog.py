@@ -3,7 +3,9 @@
 A catalogue location holds one Parquet dataset per table, named
 ``<table>.parquet``.  Before a table is read, the footer schema is compared
 with the declared one, so a renamed column or a changed type fails the job
-with the table's name instead of silently reading NULLs.
+with the table's name instead of silently reading NULLs.  Each path's footer
+is read once per Spark application; a table rewritten in place with other
+columns while the application runs is not checked again.
 """
 
 from __future__ import annotations
@@ -38,13 +40,27 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise CatalogSchemaError(f"table {name}: " + "; ".join(problems))
 
 
+# Footer schemas already read in this Spark application, by path.  Inferring
+# a Parquet schema runs a Spark job; a job opening several tables, or a
+# session running many jobs over one catalogue, checks each path once.
+_FOOTERS: dict[tuple[str, str], StructType] = {}
+
+
+def footer_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema stored in the Parquet footers at ``path``, read once per application."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _FOOTERS:
+        _FOOTERS[key] = spark.read.parquet(path).schema
+    return _FOOTERS[key]
+
+
 def read_table(spark: SparkSession, location: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema after checking the footer."""
     declared = schema or CATALOG_SCHEMAS[name]
     path = table_path(location, name)
     try:
-        found = spark.read.parquet(path).schema
+        found = footer_schema(spark, path)
     except Exception as exc:
         raise CatalogSchemaError(f"table {name}: cannot read {path}: {exc}") from exc
     check_schema(name, found, declared)

@@ -167,6 +167,15 @@ def test_health_report_holds_every_finding_in_order(spark, sf001):
     assert {r.severity for r in got} == {"error", "warning"}
 
 
+def test_written_health_report_matches_the_plan(spark, sf001, tmp_path):
+    from shelfmark.plans import report
+    from shelfmark.sources.catalog import load_catalog
+    names = ["duplicate_issues", "reciprocal_relations", "entries_without_release"]
+    planned = report.health_report(load_catalog(spark, sf001), names).collect()
+    written = jobs.health_report(spark, sf001, names, out_dir=str(tmp_path)).collect()
+    assert written == planned and len(written) > 0
+
+
 def test_searches_read_a_built_snapshot(spark, sf001, tmp_path):
     from shelfmark.sources.snapshots import latest_snapshot
     jobs.rebuild_search_tables(spark, sf001, out_dir=str(tmp_path)).collect()
