@@ -223,6 +223,7 @@ magazine_label_name_clash = _rule("magazine_label_name_clash")
 mixed_review_references = _rule("mixed_review_references")
 deprecated_still_used = _rule("deprecated_still_used")
 small_machine_loading_screens = _rule("small_machine_loading_screens")
+archive_download_links = _rule("archive_download_links")
 
 
 def health_report(spark, location, rules: list[str] | None = None,

@@ -36,6 +36,9 @@ ENTRY_TREE = "/cat/games/entries/"
 # Reference type of a review.
 REVIEW_TYPE = 10
 
+# The one accepted form of a link into the archive.org site.
+ARCHIVE_DOWNLOAD = "https://archive.org/download/"
+
 
 def _exists(df: DataFrame, other: DataFrame, left: str, right: str) -> DataFrame:
     return df.join(other.select(F.col(right).alias(left)).distinct(), on=left, how="left_semi")
@@ -649,3 +652,11 @@ def small_machine_loading_screens(cat: Catalog) -> DataFrame:
     machine = F.coalesce(F.col("machinetype_id"), F.col("entry_machine"))
     return d.filter(machine.between(18, 24)).select(
         "entry_id", F.col("id").alias("download_id"), "file_link", machine.alias("machinetype_id"))
+
+
+def archive_download_links(cat: Catalog) -> DataFrame:
+    """Downloads linking into the archive.org site other than through its HTTPS download path."""
+    d = _exists(cat.downloads, cat.entries, "entry_id", "id")
+    link = F.col("file_link")
+    return d.filter(link.contains("/archive.org/") & ~link.startswith(ARCHIVE_DOWNLOAD)).select(
+        "entry_id", F.col("id").alias("download_id"), "file_link")

@@ -52,6 +52,7 @@ RULES = [
     ("nested_compilations", "error", "entry_id"),
     ("hardware_relation_conflict", "error", "entry_id"),
     ("small_machine_loading_screens", "error", "entry_id"),
+    ("archive_download_links", "error", "entry_id"),
     ("original_publisher_conflicts", None, "id"),
     ("team_member_not_person", "warning", "entry_id"),
     ("needless_title_qualifiers", "warning", "id"),

@@ -89,6 +89,21 @@ def test_release_year_inversions_only_existing_entries(spark):
     assert health.release_year_inversions(cat).count() == 3
 
 
+def test_archive_download_links(spark):
+    cat = catalog(spark, entries=[{"id": 1, "title": "a"}], downloads=[
+        {"id": 10, "entry_id": 1, "file_link": "https://archive.org/download/x/y.tap"},
+        {"id": 11, "entry_id": 1, "file_link": "https://archive.org/details/x"},
+        {"id": 12, "entry_id": 1, "file_link": "http://archive.org/download/x/y.tap"},
+        {"id": 13, "entry_id": 1, "file_link": "https://web.archive.org/web/1/x"},
+        {"id": 14, "entry_id": 2, "file_link": "https://archive.org/details/z"},
+        {"id": 15, "entry_id": 1, "file_link": "https://ARCHIVE.org/details/x"},
+        {"id": 16, "entry_id": 1, "file_link": None},
+    ])
+    got = rows(health.archive_download_links(cat), "download_id")
+    # Only existing entries count; the test is case-sensitive, and web.archive.org is another host.
+    assert got == [(11,), (12,)]
+
+
 def test_checked_listing_reasons(spark):
     from datetime import datetime
     from shelfmark.plans.files import checked_listing
