@@ -130,6 +130,26 @@ def test_author_index_one_hop(spark):
     assert got[12] == {99, 4, 1}
 
 
+def test_entries_credited_to_equals_filtered_index(spark):
+    from shelfmark.operators.credits import entries_credited_to, expand_credits
+    rng = random.Random(5)
+    types = ["+", "-", "C", "T", "?", None]
+    labels = []
+    for i in range(1, 41):
+        labels.append((i, rng.choice(types),
+                       rng.choice([None, None, rng.randint(1, 45)]),   # from_id, may point nowhere
+                       rng.choice([None, rng.randint(1, 45), i])))    # owner_id, may be itself
+    label_df = spark.createDataFrame(labels, "id long, labeltype_id string, from_id long, owner_id long")
+    seeds = [(rng.choice([None, rng.randint(1, 45)]), rng.randint(100, 130)) for _ in range(120)]
+    seeds += seeds[:10]                                               # repeated credits
+    seed_df = spark.createDataFrame(seeds, "label_id long, entry_id long")
+    index = expand_credits(seed_df, label_df).collect()
+    for wanted in [[3], [1, 7, 44], [], list(range(1, 46))]:
+        want_df = spark.createDataFrame([(w,) for w in wanted], "label_id long")
+        got = {r.entry_id for r in entries_credited_to(seed_df, label_df, want_df).collect()}
+        assert got == {r.entry_id for r in index if r.label_id in wanted}, wanted
+
+
 def test_no_cartesian_product_in_operators(spark):
     df = spark.createDataFrame([(1, "Orb [1]")], "id long, name string")
     plan = needless_qualifiers(df, "id", "name")._jdf.queryExecution().executedPlan().toString()
