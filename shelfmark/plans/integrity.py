@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.plans.parallel import build_all, union_all
 from shelfmark.sources.catalog import Catalog
 from shelfmark.sources.schemas import CATALOG_SCHEMAS, ID_KEYED_TABLES
 
@@ -61,17 +62,17 @@ def key_violations(cat: Catalog) -> DataFrame:
     foreign keys by a non-NULL value missing from the target.  Each check is
     an aggregate or an anti-join on the key columns, unioned into one result.
     """
-    parts = []
-    for table, cols in PRIMARY_KEYS:
+    def primary(table: str, cols: list[str]) -> DataFrame:
         has_null = None
         for c in cols:
             test = F.col(c).isNull()
             has_null = test if has_null is None else has_null | test
         grouped = cat[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(grouped.filter(has_null | (F.col("rows") > 1)).select(
+        return grouped.filter(has_null | (F.col("rows") > 1)).select(
             F.lit(_name(table, cols)).alias("constraint_name"),
-            _key_text(cols).alias("key_text"), "rows"))
-    for table, cols, target, target_cols in FOREIGN_KEYS:
+            _key_text(cols).alias("key_text"), "rows")
+
+    def foreign(table: str, cols: list[str], target: str, target_cols: list[str]) -> DataFrame:
         present = None
         for c in cols:
             test = F.col(c).isNotNull()
@@ -81,13 +82,15 @@ def key_violations(cat: Catalog) -> DataFrame:
         missing = (cat[table].filter(present).select(*cols)
                    .groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
                    .join(keys, on=cols, how="left_anti"))
-        parts.append(missing.select(
+        return missing.select(
             F.lit(f"{_name(table, cols)}->{_name(target, target_cols)}").alias("constraint_name"),
-            _key_text(cols).alias("key_text"), "rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+            _key_text(cols).alias("key_text"), "rows")
+
+    for table in {t for t, _ in PRIMARY_KEYS} | {t for f in FOREIGN_KEYS for t in (f[0], f[2])}:
+        cat[table]
+    builders = [lambda k=k: primary(*k) for k in PRIMARY_KEYS]
+    builders += [lambda k=k: foreign(*k) for k in FOREIGN_KEYS]
+    return union_all(build_all(builders))
 
 
 def catalog_report(cat: Catalog, tables=CATALOG_TABLES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.plans import health
+from shelfmark.plans.parallel import build_all, union_all
 from shelfmark.sources.catalog import Catalog
 
 # (rule, severity, column holding the entry id or None)
@@ -89,18 +90,12 @@ def rule_findings(cat: Catalog, rules: list[str] | None = None,
     Building a rule's plan is analysis work on the Spark driver; the plans do
     not depend on each other, so they are built from several threads.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     selected = [r for r in RULES if rules is None or r[0] in rules]
     for name in RULE_TABLES:
         cat[name]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(
-            lambda rule: _finding(getattr(health, rule[0])(cat), *rule), selected))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return union_all(build_all(
+        [lambda rule=rule: _finding(getattr(health, rule[0])(cat), *rule) for rule in selected],
+        parallelism))
 
 
 def sort_findings(findings: DataFrame) -> DataFrame:
