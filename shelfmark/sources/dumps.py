@@ -9,8 +9,10 @@ The dump is read as text and split across tasks like any file.  A tuple line
 belongs to the latest ``INSERT INTO`` line above it.  Inside one file split
 the lines arrive in file order, so each task fills the table name forward
 over its own lines; the name that enters a split from earlier splits comes
-from a per-split summary (one row per split), which is small.  No step
-shuffles the dump's lines.  Fields are cut with a quote-aware pattern,
+from a per-split summary (one row per split, about 800,000 rows for 100 TB
+read in 128 MB splits).  That summary is written to the checkpoint folder,
+measured and broadcast when it is under a size limit, so the dump's lines
+are not shuffled.  Fields are cut with a quote-aware pattern,
 unescaped and cast to the declared schema; a tuple with the wrong number of
 fields fails the job with the table's name.
 """
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
+from shelfmark.session import ensure_checkpoint_dir
+
 # `INSERT INTO name` (any case, optional backticks) at the start of a line.
 INSERT_HEADER = r"^\s*(?i:insert\s+into)\s+`?([A-Za-z0-9_$]+)`?"
 # One field of a tuple: a quoted string with backslash escapes, or a bare word.
@@ -32,6 +36,10 @@ FIELD = r"\s*'(?:[^'\\]|\\.)*'\s*|[^,']+"
 ESCAPES = [("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"),
            ("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b")]
 
+# Largest per-split table (estimated bytes) that is broadcast to the tasks reading lines;
+# a larger one is joined by a shuffle, which is correct but moves every line.
+BROADCAST_LIMIT = 256 * 1024 * 1024
+
 _LINE_SCHEMA = StructType([
     StructField("file", StringType()), StructField("block", LongType()),
     StructField("_order", LongType()), StructField("line", StringType()),
@@ -54,8 +62,9 @@ def _fill_tables(batches: Iterator) -> Iterator:
         yield pdf
 
 
-def dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, _order, table, line) for every line after the first INSERT INTO of its file."""
+def dump_lines(spark: SparkSession, path: str,
+               broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """(file, _order, table, line) for every line; ``table`` is NULL above a file's first INSERT."""
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -74,6 +83,14 @@ def dump_lines(spark: SparkSession, path: str) -> DataFrame:
     entering = splits.select("file", "block",
                              F.last("last_table", ignorenulls=True).over(earlier)
                              .alias("entering_table"))
+    # The per-split table has one row per split; it is written once and
+    # measured, then broadcast when it fits, so the lines are not shuffled.
+    ensure_checkpoint_dir(spark)
+    entering = entering.checkpoint(eager=True)
+    size = entering.agg(F.sum(F.length("file") + F.coalesce(F.length("entering_table"),
+                                                            F.lit(0)) + 32)).first()[0] or 0
+    if size <= broadcast_limit:
+        entering = F.broadcast(entering)
     return (lines.join(entering, ["file", "block"])
             .select("file", "_order",
                     F.coalesce("local_table", "entering_table").alias("table"), "line"))
@@ -99,14 +116,16 @@ def _value(token: Column) -> Column:
             .otherwise(token))
 
 
-def read_dump_rows(spark: SparkSession, path: str,
-                   schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+def read_dump_rows(spark: SparkSession, path: str, schemas: Mapping[str, StructType],
+                   broadcast_limit: int = BROADCAST_LIMIT) -> dict[str, DataFrame]:
     """The rows of every table in ``schemas`` found in the dump at ``path``.
 
     Tables of the dump that are not in ``schemas`` are skipped; a table with
     no rows in the dump comes back empty.
     """
-    lines = dump_lines(spark, path).filter(
+    if not schemas:
+        return {}
+    lines = dump_lines(spark, path, broadcast_limit).filter(
         F.col("table").isin(*schemas) & F.col("line").rlike(r"^\s*\("))
     body = F.regexp_extract("line", r"^\s*\((.*)\)\s*[,;]?\s*$", 1)
     tuples = lines.select("table", F.regexp_extract_all(body, F.lit(FIELD), 0).alias("fields"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 from shelfmark.sources.catalog import load_catalog
-from shelfmark.sources.dumps import read_dump_rows
+from shelfmark.sources.dumps import dump_lines, read_dump_rows
 from shelfmark.sources.schemas import CATALOG_SCHEMAS
 
 
@@ -62,9 +62,12 @@ def test_round_trip_of_catalogue_tables(spark, sf001, tmp_path, small_splits):
     (tmp_path / "dump").mkdir()
     (tmp_path / "dump" / "part1.sql").write_text("\n".join(lines[:cut]) + "\n", "utf-8")
     (tmp_path / "dump" / "part2.sql").write_text("\n".join(lines[cut:]) + "\n", "utf-8")
-    got = read_dump_rows(spark, str(tmp_path / "dump"), {n: CATALOG_SCHEMAS[n] for n in names})
-    for name in names:
-        assert _rows(got[name]) == Counter(originals[name]), name
+    schemas = {n: CATALOG_SCHEMAS[n] for n in names}
+    # The per-split table broadcast, then (limit 0) joined by a shuffle instead.
+    for got in (read_dump_rows(spark, str(tmp_path / "dump"), schemas),
+                read_dump_rows(spark, str(tmp_path / "dump"), schemas, broadcast_limit=0)):
+        for name in names:
+            assert _rows(got[name]) == Counter(originals[name]), name
 
 
 def test_tables_not_asked_for_are_skipped_and_missing_ones_empty(spark, tmp_path):
@@ -88,3 +91,9 @@ def test_wrong_field_count_names_the_table(spark, tmp_path):
 def test_empty_schema_map(spark, tmp_path):
     (tmp_path / "d.sql").write_text("INSERT INTO `t` VALUES\n(1);\n", "utf-8")
     assert read_dump_rows(spark, str(tmp_path / "d.sql"), {}) == {}
+
+
+def test_lines_meet_the_split_table_through_a_broadcast(spark, tmp_path):
+    (tmp_path / "d.sql").write_text("INSERT INTO `t` VALUES\n(1);\n", "utf-8")
+    plan = dump_lines(spark, str(tmp_path / "d.sql"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
