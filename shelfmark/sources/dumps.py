@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from shelfmark.session import ensure_checkpoint_dir
+from shelfmark.operators.sized import BROADCAST_LIMIT, broadcast_if_small
 
 # `INSERT INTO name` (any case, optional backticks) at the start of a line.
 INSERT_HEADER = r"^\s*(?i:insert\s+into)\s+`?([A-Za-z0-9_$]+)`?"
@@ -36,10 +36,6 @@ FIELD = r"\s*'(?:[^'\\]|\\.)*'\s*|[^,']+"
 ESCAPES = [("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"),
            ("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b")]
 
-# Largest per-split table (estimated bytes) that is broadcast to the tasks reading lines;
-# a larger one is joined by a shuffle, which is correct but moves every line.
-BROADCAST_LIMIT = 256 * 1024 * 1024
-
 _LINE_SCHEMA = StructType([
     StructField("file", StringType()), StructField("block", LongType()),
     StructField("_order", LongType()), StructField("line", StringType()),
@@ -83,14 +79,8 @@ def dump_lines(spark: SparkSession, path: str,
     entering = splits.select("file", "block",
                              F.last("last_table", ignorenulls=True).over(earlier)
                              .alias("entering_table"))
-    # The per-split table has one row per split; it is written once and
-    # measured, then broadcast when it fits, so the lines are not shuffled.
-    ensure_checkpoint_dir(spark)
-    entering = entering.checkpoint(eager=True)
-    size = entering.agg(F.sum(F.length("file") + F.coalesce(F.length("entering_table"),
-                                                            F.lit(0)) + 32)).first()[0] or 0
-    if size <= broadcast_limit:
-        entering = F.broadcast(entering)
+    # One row per split: written, measured and broadcast when it fits.
+    entering = broadcast_if_small(entering, broadcast_limit)
     return (lines.join(entering, ["file", "block"])
             .select("file", "_order",
                     F.coalesce("local_table", "entering_table").alias("table"), "line"))

@@ -9,8 +9,10 @@ with expressions: the bytes are read as ISO-8859-1 (one character per byte)
 and the upper 96 code points are translated to their Latin-2 characters.
 Headers and footers are dropped by line number within each file.  Line
 numbers come from the position of a line inside its file split plus the
-line counts of the earlier splits of the same file, so no task ever sees
-more than one split and the files may be split across many tasks.
+line counts of the earlier splits of the same file.  Both come from a
+summary with one row per split, which is measured and broadcast to the
+tasks reading the lines, so the lines themselves are never shuffled and
+the files may be split across many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfmark.operators.sized import broadcast_if_small
+
 # ISO-8859-2 characters for the bytes 0xA0-0xFF, derived from the standard codec.
 _UPPER_BYTES = bytes(range(0xA0, 0x100))
 LATIN1_UPPER = _UPPER_BYTES.decode("latin-1")
@@ -39,19 +43,19 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_order"),
         decode_latin2(F.col("value").cast("binary")).alias("line"))
-    # Position within the split: the order of ids inside one split is the line order.
-    local = raw.withColumn("_local", F.row_number().over(
-        Window.partitionBy("file", "block").orderBy("_order")))
-    # One row per split: its line count and the lines of all earlier splits of the file.
-    per_block = local.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"))
+    # A split's lines are read in order by one task and get consecutive ids, so
+    # a line's position in its split is its id minus the split's first id.
+    per_block = raw.groupBy("file", "block").agg(F.min("_order").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    # One row per split: the lines of all earlier splits of the file.
     by_file = Window.partitionBy("file")
     per_block = per_block.select(
-        "file", "block",
+        "file", "block", "_first",
         (F.sum("_n").over(by_file.orderBy("block")) - F.col("_n")).alias("_before"),
         F.sum("_n").over(by_file).alias("lines_in_file"))
-    return (local.join(per_block, on=["file", "block"])
-            .select("file", (F.col("_before") + F.col("_local")).alias("line_no"),
-                    "lines_in_file", "line"))
+    return (raw.join(broadcast_if_small(per_block), on=["file", "block"])
+            .select("file", (F.col("_before") + F.col("_order") - F.col("_first") + 1)
+                    .alias("line_no"), "lines_in_file", "line"))
 
 
 def _body(spark: SparkSession, path: str, head: int, tail: int) -> DataFrame:
