@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.plans import files, groups, health, integrity, magazines, origins, search, stats
+from shelfmark.plans.parallel import union_all
 from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
 from shelfmark.session import shared_dir
 from shelfmark.sources.catalog import load_catalog, table_path
+from shelfmark.sources.dumps import dump_tuples, typed_rows
+from shelfmark.sources.schemas import CATALOG_SCHEMAS
 from shelfmark.sources.snapshots import commit_snapshot, new_snapshot, write_tables
 from shelfmark.streaming.file_scan import current_file_state, run_file_scan
 
@@ -85,6 +88,27 @@ def rebuild_search_tables(spark, location, out_dir: str | None = None) -> DataFr
     return counts
 
 
+def import_dump(spark, dump_path, out_dir: str | None = None) -> DataFrame:
+    """Load the catalogue tables of a SQL dump into a new catalogue folder; return row counts.
+
+    The dump is parsed once into tuples staged by table name; each table is
+    then typed from its own part of the staging and written as
+    ``<table>.parquet``, so ``load_catalog`` opens the snapshot folder.
+    """
+    folder = new_snapshot(_output_root(spark, "catalogue", out_dir))
+    staging = f"{folder}/_staging"
+    dump_tuples(spark, dump_path, list(CATALOG_SCHEMAS)) \
+        .write.mode("errorifexists").partitionBy("table").parquet(staging)
+    staged = spark.read.schema("fields array<string>, table string").parquet(staging)
+    write_tables({f"{name}.parquet": typed_rows(staged, name, schema)
+                  for name, schema in CATALOG_SCHEMAS.items()}, folder)
+    commit_snapshot(spark, folder)
+    return union_all([spark.read.parquet(table_path(folder, name))
+                      .agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count")
+                      for name in CATALOG_SCHEMAS])
+
+
 # ------------------------------------------------------------- magazines and links
 
 def magazine_page_links(spark, location): return magazines.magazine_page_links(_cat(spark, location))

@@ -30,8 +30,10 @@ from shelfmark.operators.sized import BROADCAST_LIMIT, broadcast_if_small
 
 # `INSERT INTO name` (any case, optional backticks) at the start of a line.
 INSERT_HEADER = r"^\s*(?i:insert\s+into)\s+`?([A-Za-z0-9_$]+)`?"
-# One field of a tuple: a quoted string with backslash escapes, or a bare word.
-FIELD = r"\s*'(?:[^'\\]|\\.)*'\s*|[^,']+"
+# One field of a tuple: a quoted string with backslash escapes, or a bare word.  The
+# quoted form repeats once per escape, not per character, and never backtracks, so
+# long strings do not deepen the regex engine's recursion.
+FIELD = r"\s*'[^'\\]*+(?:\\.[^'\\]*+)*+'\s*|[^,']+"
 # MySQL string escapes other than the escaped backslash, with the characters they stand for.
 ESCAPES = [("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"),
            ("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b")]
@@ -106,29 +108,37 @@ def _value(token: Column) -> Column:
             .otherwise(token))
 
 
+def dump_tuples(spark: SparkSession, path: str, tables,
+                broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """(table, fields): the raw field texts of every tuple of the named tables."""
+    lines = dump_lines(spark, path, broadcast_limit).filter(
+        F.col("table").isin(*tables) & F.col("line").rlike(r"^\s*\("))
+    body = F.regexp_extract("line", r"^\s*\((.*)\)\s*[,;]?\s*$", 1)
+    return lines.select("table", F.regexp_extract_all(body, F.lit(FIELD), 0).alias("fields"))
+
+
+def typed_rows(tuples: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """The tuples of one table as rows of its schema; a wrong field count fails the job."""
+    width = len(schema.fields)
+    checked = F.when(F.size("fields") == width, F.col("fields")).otherwise(
+        F.raise_error(F.concat(F.lit(f"table {name}: a tuple has "),
+                               F.size("fields").cast("string"),
+                               F.lit(f" fields, declared {width}"))))
+    rows = tuples.filter(F.col("table") == name).select(checked.alias("fields"))
+    return rows.select(*[
+        _value(F.trim(F.get("fields", i))).cast(field.dataType).alias(field.name)
+        for i, field in enumerate(schema.fields)])
+
+
 def read_dump_rows(spark: SparkSession, path: str, schemas: Mapping[str, StructType],
                    broadcast_limit: int = BROADCAST_LIMIT) -> dict[str, DataFrame]:
     """The rows of every table in ``schemas`` found in the dump at ``path``.
 
     Tables of the dump that are not in ``schemas`` are skipped; a table with
-    no rows in the dump comes back empty.
+    no rows in the dump comes back empty.  Each returned table reads the dump
+    again; to load many tables, stage ``dump_tuples`` once instead.
     """
     if not schemas:
         return {}
-    lines = dump_lines(spark, path, broadcast_limit).filter(
-        F.col("table").isin(*schemas) & F.col("line").rlike(r"^\s*\("))
-    body = F.regexp_extract("line", r"^\s*\((.*)\)\s*[,;]?\s*$", 1)
-    tuples = lines.select("table", F.regexp_extract_all(body, F.lit(FIELD), 0).alias("fields"))
-    tables = {}
-    for name, schema in schemas.items():
-        width = len(schema.fields)
-        rows = tuples.filter(F.col("table") == name)
-        checked = F.when(F.size("fields") == width, F.col("fields")).otherwise(
-            F.raise_error(F.concat(F.lit(f"table {name}: a tuple has "),
-                                   F.size("fields").cast("string"),
-                                   F.lit(f" fields, declared {width}"))))
-        rows = rows.select(checked.alias("fields"))
-        tables[name] = rows.select(*[
-            _value(F.trim(F.get("fields", i))).cast(field.dataType).alias(field.name)
-            for i, field in enumerate(schema.fields)])
-    return tables
+    tuples = dump_tuples(spark, path, list(schemas), broadcast_limit)
+    return {name: typed_rows(tuples, name, schema) for name, schema in schemas.items()}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
+import os
 
 import pytest
 from shelfmark.sources.catalog import load_catalog
@@ -14,6 +16,8 @@ def _literal(value) -> str:
     """A value as a MySQL dump writes it (the writer the reader must invert)."""
     if value is None:
         return "NULL"
+    if isinstance(value, datetime):
+        return f"'{value.isoformat(sep=' ')}'"
     if isinstance(value, str):
         out = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") \
             .replace("\r", "\\r").replace("\t", "\\t").replace("\x00", "\\0")
@@ -53,7 +57,8 @@ def test_round_trip_of_catalogue_tables(spark, sf001, tmp_path, small_splits):
     originals = {n: [tuple(r) for r in cat[n].collect()] for n in names}
     # Odd strings made up for the test: quotes, commas, brackets, escapes, accents, NULL-like text.
     odd = ["It's", "a,b", "(x),(y)", "back\\slash", "\\n is not a newline", "line\nbreak",
-           "tab\there", "", " padded ", "NULL", "'quoted'", "Ökami – 東方", "\\'"]
+           "tab\there", "", " padded ", "NULL", "'quoted'", "Ökami – 東方", "\\'",
+           "x\\'" * 3000]                      # one line longer than many splits
     originals["cat_labels"] += [(900000000 + i, text, None, None, None, "gb")
                                 for i, text in enumerate(odd)]
     lines = _dump(originals, batch=7)
@@ -97,3 +102,19 @@ def test_lines_meet_the_split_table_through_a_broadcast(spark, tmp_path):
     (tmp_path / "d.sql").write_text("INSERT INTO `t` VALUES\n(1);\n", "utf-8")
     plan = dump_lines(spark, str(tmp_path / "d.sql"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_import_dump_round_trips_the_whole_catalogue(spark, tmp_path):
+    from shelfmark import jobs
+    from shelfmark.sources.snapshots import latest_snapshot
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cat = load_catalog(spark, small)
+    originals = {n: [tuple(r) for r in cat[n].collect()] for n in CATALOG_SCHEMAS}
+    (tmp_path / "dump.sql").write_text("\n".join(_dump(originals, batch=50)) + "\n", "utf-8")
+    counts = {r.table_name: r.row_count
+              for r in jobs.import_dump(spark, str(tmp_path / "dump.sql"),
+                                        out_dir=str(tmp_path / "out")).collect()}
+    loaded = load_catalog(spark, latest_snapshot(spark, str(tmp_path / "out")))
+    for name in CATALOG_SCHEMAS:
+        assert counts[name] == len(originals[name]), name
+        assert _rows(loaded[name]) == Counter(originals[name]), name
