@@ -12,3 +12,16 @@ def test_cli_writes_result(spark, sf001, tmp_path):
     written = spark.read.parquet(str(out))
     assert written.columns == ["magazine_id", "entry_id", "refs", "rank"]
     assert written.filter("rank > 2").count() == 0 and written.count() > 0
+
+
+def test_cli_imports_a_dump(spark, tmp_path):
+    assert "import_dump" in _job_names()
+    # A made-up two-row dump of the magazines table.
+    (tmp_path / "d.sql").write_text(
+        "INSERT INTO `magazines` VALUES\n(1,'Crash','P',NULL,NULL),\n(2,'Zzap','P',NULL,NULL);\n",
+        "utf-8")
+    out = tmp_path / "counts"
+    main(["import_dump", str(tmp_path / "d.sql"), "--param", f"out_dir={tmp_path / 'cat'}",
+          "--write", str(out)])
+    counts = {r.table_name: r.row_count for r in spark.read.parquet(str(out)).collect()}
+    assert counts["magazines"] == 2 and counts["entries"] == 0
