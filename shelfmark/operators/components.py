@@ -1,13 +1,14 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the smaller of a node and its neighbours.  Each round moves
-every node to the smallest label among its neighbours and then jumps labels
-to the label of their label (pointer jumping), which halves path lengths, so
-long chains converge in a logarithmic number of rounds.  Labels are always
-ids in the same component and never grow, so a round without change means
-every node carries its component's smallest id.
-
-Each round's labels are checkpointed to the session's checkpoint folder so
+Every node points to a node of its component with an id no larger than its own,
+at first to itself.  In each round a node learns the smallest pointer among its
+neighbours and offers it to itself and to the node it points to; then all
+pointers jump to the pointer of their target.  Offering it to the target too
+joins whole trees at once, so that the number of rounds grows with the
+logarithm of a chain's length, whatever the order of its ids.  A round without
+change means that every node points to its component's smallest id.
+
+Each round's pointers are checkpointed to the session's checkpoint folder, so
 the lineage stays short and a lost executor costs at most one round.
 """
 
@@ -27,40 +28,33 @@ def _both_ways(edges: DataFrame, src: str, dst: str) -> DataFrame:
         .dropDuplicates()
 
 
-def connected_components(edges: DataFrame, src: str, dst: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, root, size) for every node on an edge; root = smallest id of its component.
 
     Self-loops and repeated edges change nothing; a node whose only edges are
     self-loops is its own component of size 1.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
+    adjacency = _both_ways(edges, src, dst).checkpoint()
     nodes = (edges.select(F.col(src).alias("node"))
              .unionByName(edges.select(F.col(dst).alias("node")))
              .filter(F.col("node").isNotNull()).dropDuplicates())
-    adjacency = _both_ways(edges, src, dst).checkpoint()
-
-    labels = (nodes.join(adjacency.groupBy("node").agg(F.min("neighbour").alias("m")),
-                         on="node", how="left")
-              .select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
-              .checkpoint())
-    for _ in range(max_rounds):
-        offered = (adjacency.join(labels.withColumnRenamed("node", "neighbour")
-                                  .withColumnRenamed("label", "offer"), on="neighbour")
-                   .groupBy("node").agg(F.min("offer").alias("offer")))
-        hooked = (labels.join(offered, on="node", how="left")
-                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (hooked.join(parents, on="label", how="left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "before"), on="node")
-                   .filter(F.col("label") != F.col("before")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    pointers = (nodes.join(adjacency.groupBy("node").agg(F.min("neighbour").alias("least")),
+                           "node", "left")
+                .select("node", F.least("node", "least").alias("label")).checkpoint())
+    while True:
+        near = (adjacency.join(pointers.withColumnRenamed("node", "neighbour"), "neighbour")
+                .groupBy("node").agg(F.min("label").alias("offer")))
+        offers = near.join(pointers, "node").select(
+            F.explode(F.array("node", "label")).alias("node"), "offer")
+        hooked = (pointers.join(offers.groupBy("node").agg(F.min("offer").alias("offer")),
+                                "node", "left")
+                  .select("node", F.col("label").alias("before"), F.least("label", "offer").alias("label")))
+        targets = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = (hooked.join(targets, "label", "left")
+                  .select("node", "before", F.least("label", "next").alias("label")).checkpoint())
+        pointers = jumped.select("node", "label")
+        if jumped.filter("label != before").isEmpty():
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, on="label").select("node", F.col("label").alias("root"), "size")
+    sizes = pointers.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return pointers.join(sizes, "label").select("node", F.col("label").alias("root"), "size")
