@@ -36,7 +36,7 @@ REMEMBERED_WORDS = 600_000
 
 _ASCII_SPACE = re.compile("[\t\n\r]")
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_LATIN_WORD = re.compile(f"([{_LETTERS}{_LETTERS.replace('ß', '').replace('ÿ', '').upper()}]+)([.,]*)")
+_LATIN_WORD = re.compile(f"([{_LETTERS}{_LETTERS.replace('ß', '').replace('ÿ', '').upper()}]+)([!-&(-/:-@\\[-`{{-~]*)")
 
 
 class Piece(NamedTuple):
@@ -53,7 +53,7 @@ class Encoder:
 
     White space ends a token, so each word has the same ids in every text; they
     are looked up for all words that were seen before.  A word of plain letters
-    with full stops or commas behind it is looked up in lower case, in parts.
+    with punctuation behind it is looked up in lower case, in parts.
     """
 
     def __init__(self, definition: str):
