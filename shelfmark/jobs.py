@@ -9,10 +9,13 @@ put their output under ``out_dir``, by default a folder inside the session's
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.plans import files, groups, health, integrity, magazines, origins, search, stats
+from shelfmark.plans import (files, groups, health, integrity, magazines, origins, search, stats,
+                             tags)
 from shelfmark.plans.parallel import union_all
 from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
@@ -181,12 +184,21 @@ def archive_reconcile(spark, location): return files.archive_reconcile(_cat(spar
 
 def latest_file_scan(spark, location, out_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the storage listing into per-file state; return the state after all rows."""
-    run_dir = new_snapshot(_output_root(spark, "file_scan", out_dir))
+    """Stream the storage listing into per-file state; return the state after all rows.
+
+    Each location has its own state folder, so a call after a stop goes on where
+    the last one ended and reads only what it had not finished.
+    """
+    name = hashlib.sha256(location.encode()).hexdigest()[:16]
+    run_dir = f"{_output_root(spark, 'file_scan', out_dir)}/{name}"
     run_file_scan(spark, table_path(location, "stored_files"), run_dir, max_files_per_trigger)
     return current_file_state(spark, run_dir)
 
 
+def identical_tag_sets(spark, location): return tags.identical_tag_sets(_cat(spark, location))
+def tag_membership_problems(spark, location): return tags.tag_membership_problems(_cat(spark, location))
+
+
 # ------------------------------------------------------------- quality rules
 
 def _rule(name):

@@ -17,8 +17,8 @@ def sequence_gaps(df: DataFrame, keys: Sequence[str], seq: str, start: int,
     on the whole (keys, position) pair, so one group with a huge number of
     positions still spreads over many tasks.
     """
-    present = df.select(*keys, (F.col(seq) + 1).cast(df.schema[seq].dataType).alias(seq)) \
-        .dropDuplicates()
-    candidates = df.filter(F.col(seq) > start).select(*keys, seq)
-    return (candidates.join(present, on=[*keys, seq], how="left_anti")
-            .select(*keys, (F.col(seq) - 1).cast(df.schema[seq].dataType).alias(out)))
+    # One step down, not up: the position after the largest one may not fit its type.
+    before = (F.col(seq) - 1).cast(df.schema[seq].dataType)
+    present = df.select(*keys, F.col(seq).alias(out)).dropDuplicates()
+    return (df.filter(F.col(seq) > start).select(*keys, before.alias(out))
+            .join(present, on=[*keys, out], how="left_anti"))

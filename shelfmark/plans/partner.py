@@ -71,13 +71,17 @@ def _leading_number(text: Column) -> Column:
     return F.when(digits != "", digits.cast("long"))
 
 
+def _production_id(link: Column, site: PartnerSite) -> Column:
+    """The production that a link to the partner names."""
+    return _leading_number(F.replace(F.replace(link, F.lit(site.production_url), F.lit("")),
+                                     F.lit("/"), F.lit("")))
+
+
 def crosswalk(entries: DataFrame, webrefs: DataFrame, productions: DataFrame,
               site: PartnerSite) -> DataFrame:
     """(entry_id, production_id) for our partner links that name an existing production."""
     links = webrefs.filter(F.col("website_id") == site.site_id).select(
-        "entry_id",
-        _leading_number(F.replace(F.replace(F.col("link"), F.lit(site.production_url), F.lit("")),
-                                  F.lit("/"), F.lit(""))).alias("production_id"))
+        "entry_id", _production_id(F.col("link"), site).alias("production_id"))
     links = links.join(entries.select(F.col("id").alias("entry_id")), on="entry_id", how="left_semi")
     return links.join(productions.select(F.col("id").alias("production_id")), on="production_id",
                       how="left_semi").select("entry_id", "production_id").distinct()
@@ -203,8 +207,10 @@ def missing_backlinks(xwalk, production_links, webrefs, site: PartnerSite) -> Da
     """(entry_url, link) for productions we link to that carry no link back to us."""
     back = production_links.filter(F.col("link_class") == site.backlink_class) \
         .select("production_id").distinct()
-    ours = webrefs.filter(F.col("website_id") == site.site_id).select("entry_id", "link")
-    return (xwalk.join(back, on="production_id", how="left_anti").join(ours, on="entry_id")
+    ours = webrefs.filter(F.col("website_id") == site.site_id).select(
+        "entry_id", "link", _production_id(F.col("link"), site).alias("production_id"))
+    return (xwalk.join(back, on="production_id", how="left_anti")
+            .join(ours, on=["entry_id", "production_id"])
             .select(F.concat(F.lit(site.entry_url), F.col("entry_id").cast("string"))
                     .alias("entry_url"), "link"))
 

@@ -7,7 +7,7 @@ running the merge again gives the same result.
 
 Source tables: ``texts`` (text_id, review_text, review_comments,
 review_rating, reviewers), ``source_reviews`` (review_id, game_id,
-zxdb_issue_id, review_page, text_id, award_id), ``source_scores``
+issue_id, review_page, text_id, award_id), ``source_scores``
 (score_id, review_id, header_order, review_header, review_score,
 score_suffix, score_text), ``pictures`` (ReviewId, text_id) and
 ``picture_texts`` (text_id, pic_text, is_banner).
@@ -22,8 +22,6 @@ from pyspark.sql.window import Window
 REVIEW_TYPE = 10
 # Award code meaning "no award".
 NO_AWARD = 999
-# Offset added to a source review id to make the id of a new magazine reference.
-NEW_REFERENCE_OFFSET = 300000
 # Score categories that always mark the overall score when they come last.
 OVERALL_CATEGORIES = ["Ace Rating", "ACE Rating", "Verdict"]
 # "Overall..." categories that are one reviewer's score, not the overall one.
@@ -63,14 +61,24 @@ def review_pages(source_reviews: DataFrame) -> DataFrame:
                                  F.when(digits != "", digits.cast("short")).alias("page"))
 
 
-def retract_import(magrefs: DataFrame, kept_groups=(), kept_awards=()) -> DataFrame:
+def created_references(matched: DataFrame, magrefs: DataFrame) -> DataFrame:
+    """(id) of the references that a merge added to ``magrefs``; keep them to retract it."""
+    return (matched.select(F.col("magref_id").alias("id")).distinct()
+            .join(magrefs.select("id"), on="id", how="left_anti"))
+
+
+def _last_id(magrefs: DataFrame) -> int:
+    return magrefs.agg(F.max("id")).first()[0] or 0
+
+
+def retract_import(magrefs: DataFrame, created: DataFrame, kept_groups=(), kept_awards=()) -> DataFrame:
     """Magazine references as they were before any merge, so the merge can run again.
 
-    References the merge created are dropped, review ids cleared, and awards
+    References with an id in ``created`` are dropped, review ids cleared, and awards
     and score groups reset except those listed as kept (set by hand, not by
     the merge).
     """
-    return (magrefs.filter(F.col("id") < NEW_REFERENCE_OFFSET)
+    return (magrefs.join(created.select("id"), on="id", how="left_anti")
             .withColumn("review_id", F.lit(None).cast("long"))
             .withColumn("award_id", F.when(F.col("award_id").isin(*kept_awards), F.col("award_id"))
                         if kept_awards else F.lit(None).cast("long"))
@@ -100,24 +108,21 @@ def match_references(staged: DataFrame, magrefs: DataFrame) -> tuple[DataFrame,
     claimed = candidates.groupBy("ref_id").agg(F.min("id").alias("id"))
     matched = (staged.join(claimed, on="id", how="left")
                .withColumn("magref_id", F.coalesce("magref_id", "ref_id")).drop("ref_id"))
-    matched = matched.withColumn(
-        "magref_id", F.coalesce("magref_id", (F.col("id") + NEW_REFERENCE_OFFSET).cast("long")))
+    last = _last_id(magrefs)
+    matched = matched.withColumn("is_new", F.col("magref_id").isNull()).withColumn(
+        "magref_id", F.coalesce("magref_id", (F.col("id") + last).cast("long")))
     regroup = claimed.join(staged.select("id", F.col("score_group").alias("new_group")), on="id") \
         .select(F.col("ref_id").alias("id"), "new_group")
     updated = (magrefs.join(regroup, on="id", how="left")
                .withColumn("score_group", F.coalesce("new_group", "score_group")).drop("new_group"))
-    new_ids = matched.filter(F.col("magref_id") == F.col("id") + NEW_REFERENCE_OFFSET)
-    existing = magrefs.select("id")
-    created = (new_ids.join(existing.withColumnRenamed("id", "magref_id"), on="magref_id",
-                            how="left_anti")
-               .select(F.col("magref_id").alias("id"),
-                       F.lit(REVIEW_TYPE).cast("long").alias("referencetype_id"), "entry_id",
-                       "issue_id", "page", "score_group"))
+    created = matched.filter("is_new").select(
+        F.col("magref_id").alias("id"), F.lit(REVIEW_TYPE).cast("long").alias("referencetype_id"),
+        "entry_id", "issue_id", "page", "score_group")
     for field in magrefs.schema.fields:
         if field.name not in created.columns:
             created = created.withColumn(field.name, F.lit(None).cast(field.dataType))
     created = created.withColumn("is_original", F.lit(0).cast("byte"))
-    return matched, updated.unionByName(created.select(*magrefs.columns))
+    return matched.drop("is_new"), updated.unionByName(created.select(*magrefs.columns))
 
 
 def attach_reviews(magrefs: DataFrame, matched: DataFrame, source_reviews: DataFrame) -> DataFrame:
@@ -180,15 +185,12 @@ def number_captions(pictures: DataFrame, picture_texts: DataFrame, matched: Data
                          "is_banner")
 
 
-# Offset added to a compilation score id to make the id of a new content reference.
-CONTENT_REFERENCE_OFFSET = 350000
-
 
 def stage_reviews(source_reviews: DataFrame) -> DataFrame:
     """(id, entry_id, issue_id, page, score_group, variant, magref_id): reviews ready to match."""
     pages = review_pages(source_reviews)
     return (source_reviews.select(F.col("review_id").alias("id"), F.col("game_id").alias("entry_id"),
-                                  F.col("zxdb_issue_id").alias("issue_id"))
+                                  "issue_id")
             .join(pages, on="id")
             .select("id", "entry_id", "issue_id", "page", F.lit("").alias("score_group"),
                     F.lit(0).alias("variant"), F.lit(None).cast("long").alias("magref_id")))
@@ -231,7 +233,7 @@ def apply_overrides(staged: DataFrame, source_reviews: DataFrame, source_scores:
 
 def _compilation_items(compilation_scores: DataFrame, source_reviews: DataFrame,
                        matched: DataFrame) -> DataFrame:
-    reviews = source_reviews.select("review_id", F.col("zxdb_issue_id").alias("issue_id"), "text_id")
+    reviews = source_reviews.select("review_id", "issue_id", "text_id")
     pages = matched.select(F.col("id").alias("review_id"), "page")
     return (compilation_scores.join(reviews, on="review_id").join(pages, on="review_id")
             .withColumnRenamed("game_id", "entry_id"))
@@ -256,11 +258,10 @@ def insert_content_references(compilation_scores: DataFrame, source_reviews: Dat
     group = F.lit("")
     for entry, name in (content_groups or {}).items():
         group = F.when(F.col("entry_id") == entry, F.lit(name)).otherwise(group)
-    created = first.select((F.col("s.score_id") + CONTENT_REFERENCE_OFFSET).cast("long").alias("id"),
+    created = first.select((F.col("s.score_id") + _last_id(magrefs)).cast("long").alias("id"),
                            F.lit(REVIEW_TYPE).cast("long").alias("referencetype_id"), "entry_id",
                            "issue_id", "page", group.alias("score_group"),
                            F.col("s.text_id").alias("review_id"))
-    created = created.join(magrefs.select("id"), on="id", how="left_anti")
     for field in magrefs.schema.fields:
         if field.name not in created.columns:
             created = created.withColumn(field.name, F.lit(None).cast(field.dataType))

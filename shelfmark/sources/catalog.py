@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.schemas import CATALOG_SCHEMAS
+from shelfmark.sources.schemas import CATALOG_SCHEMAS, LIST_SCHEMAS
 
 
 class CatalogSchemaError(ValueError):
@@ -57,7 +57,7 @@ def footer_schema(spark: SparkSession, path: str) -> StructType:
 def read_table(spark: SparkSession, location: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema after checking the footer."""
-    declared = schema or CATALOG_SCHEMAS[name]
+    declared = schema or {**CATALOG_SCHEMAS, **LIST_SCHEMAS}[name]
     path = table_path(location, name)
     try:
         found = footer_schema(spark, path)

@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from shelfmark.operators.sized import BROADCAST_LIMIT, broadcast_if_small
+from shelfmark.session import ensure_checkpoint_dir
 
 # `INSERT INTO name` (any case, optional backticks) at the start of a line.
 INSERT_HEADER = r"^\s*(?i:insert\s+into)\s+`?([A-Za-z0-9_$]+)`?"
@@ -63,11 +64,13 @@ def _fill_tables(batches: Iterator) -> Iterator:
 def dump_lines(spark: SparkSession, path: str,
                broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """(file, _order, table, line) for every line; ``table`` is NULL above a file's first INSERT."""
+    ensure_checkpoint_dir(spark)
+    # Written once, since a second reading may split the files elsewhere.
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_order"),
-        F.col("value").alias("line"))
+        F.col("value").alias("line")).checkpoint()
     header = F.regexp_extract("line", INSERT_HEADER, 1)
     lines = raw.withColumn("header", F.when(header != "", header)) \
         .withColumn("local_table", F.lit(None).cast("string"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfmark.operators.sized import broadcast_if_small
+from shelfmark.session import ensure_checkpoint_dir
 
 # ISO-8859-2 characters for the bytes 0xA0-0xFF, derived from the standard codec.
 _UPPER_BYTES = bytes(range(0xA0, 0x100))
@@ -38,11 +39,13 @@ def decode_latin2(raw: Column) -> Column:
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file, line_no, lines_in_file, line): every line of every file, decoded, numbered from 1."""
+    ensure_checkpoint_dir(spark)
+    # Written once, since a second reading may split the files elsewhere.
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_order"),
-        decode_latin2(F.col("value").cast("binary")).alias("line"))
+        decode_latin2(F.col("value").cast("binary")).alias("line")).checkpoint()
     # A split's lines are read in order by one task and get consecutive ids, so
     # a line's position in its split is its id minus the split's first id.
     per_block = raw.groupBy("file", "block").agg(F.min("_order").alias("_first"),
@@ -69,7 +72,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     The checksum column keeps its first 32 characters, the checksum itself.
     """
-    lines = _body(spark, path, 0, 0).filter(F.col("line") != "")
+    lines = (spark.read.text(path).select(decode_latin2(F.col("value").cast("binary")).alias("line"))
+             .filter(F.col("line") != ""))
     parts = F.split(F.col("line"), "\t", 3)
     return lines.select(F.get(parts, 1).alias("file_link"),
                         F.expr("try_cast(trim(get(split(line, '\\t', 3), 0)) AS BIGINT)")

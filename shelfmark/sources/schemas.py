@@ -6,7 +6,7 @@ nullable 16-bit columns rather than a date, because any part may be unknown.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ByteType, LongType, ShortType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, ByteType, LongType, ShortType, StringType, StructField,
                                StructType, TimestampType)
 
 
@@ -46,5 +46,15 @@ CATALOG_SCHEMAS: dict[str, StructType] = {
                             ("scanned_at", T)),
 }
 
+# Tables that hold lists; a dump has none of them.
+LIST_SCHEMAS: dict[str, StructType] = {
+    "tags": _schema(("id", L), ("name", S), ("tagtype_id", S), ("link", S),
+                    ("members", ArrayType(_schema(("entry_id", L), ("category", S),
+                                                  ("member_seq", H), ("variant", S))))),
+    "entry_details": _schema(("entry_id", L),
+                             ("typeins", ArrayType(_schema(("book_id", L), ("page", H),
+                                                           ("is_original", B))))),
+}
+
 # Tables whose first column is a surrogate id that must be unique.
 ID_KEYED_TABLES = ("entries", "cat_labels", "issues", "magazines", "magrefs", "downloads")

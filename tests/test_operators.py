@@ -112,6 +112,20 @@ def test_connected_components_brute_force(spark):
     assert got == _brute_components(edges)
 
 
+def test_connected_components_of_long_chains(spark):
+    order = list(range(2, 1000))
+    random.Random(5).shuffle(order)
+    for chain in ([0, *range(2, 1000), 1], [0, *order, 1]):
+        df = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+        assert {(r.root, r.size) for r in connected_components(df, "a", "b").collect()} == {(0, 1000)}
+
+
+def test_gap_above_the_largest_position(spark):
+    df = spark.createDataFrame([(1, 32767), (1, 32765)], "entry_id long, author_seq short")
+    got = sorted(tuple(r) for r in sequence_gaps(df, ["entry_id"], "author_seq", 1).collect())
+    assert got == [(1, 32764), (1, 32766)]
+
+
 def test_author_index_one_hop(spark):
     labels = [{"id": 1, "name": "P", "labeltype_id": "+"},
               {"id": 2, "name": "N2", "labeltype_id": "-", "owner_id": 1},
@@ -174,6 +188,16 @@ def test_identical_sets_brute_force(spark):
     assert got == want
 
 
+def test_ordinal_of_many_wide_rows(spark):
+    from pyspark.sql import functions as F
+    from shelfmark.operators.ordinal import ordinal
+    df = spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("name"),
+                                     F.repeat(F.lit("x"), 300).alias("wide"))
+    got = ordinal(df, ["name"]).agg(F.count("*"), F.min("ordinal"), F.max("ordinal"),
+                                    F.count_distinct("ordinal")).first()
+    assert tuple(got) == (200_000, 1, 200_000, 200_000)
+
+
 def test_ordinal_across_partitions(spark):
     from shelfmark.operators.ordinal import ordinal
     rng = random.Random(9)

@@ -28,6 +28,8 @@ def test_origin_cascade(spark):
         {"id": 7, "title": "Alone", "genretype_id": 5},                        # own release 0
         {"id": 8, "title": "Nothing", "genretype_id": 5},                      # no origin
         {"id": 9, "title": "Tape without issue row", "genretype_id": 81, "issue_id": 999},
+        {"id": 10, "title": "Listing", "genretype_id": 5},                     # printed in book 6
+        {"id": 11, "title": "In a container without release", "genretype_id": 5},
     ]
     issues = [{"id": 100, "magazine_id": 1, "date_year": 1986, "date_month": 4},
               {"id": 101, "magazine_id": 1, "date_year": 1987}]
@@ -39,21 +41,24 @@ def test_origin_cascade(spark):
                 "is_original": 0, "score_group": ""}]
     c = lambda container, entry: {"container_id": container, "entry_id": entry, "media_seq": 1,
                                   "media_side": "A", "prog_seq": 1, "is_original": 1}
-    contents = [c(1, 3), c(6, 4), c(5, 4), c(5, 4)]
+    contents = [c(1, 3), c(6, 4), c(5, 4), c(5, 4), c(8, 11)]
+    details = [{"entry_id": 10, "typeins": [(6, 3, 1), (5, 3, 0), (77, 3, 1)]},
+               {"entry_id": 2, "typeins": [(8, 3, 1)]}, {"entry_id": 7, "typeins": []}]
     releases = [{"entry_id": 5, "release_seq": 0, "release_year": 1990},
                 {"entry_id": 6, "release_seq": 0, "release_year": 1991},
                 {"entry_id": 7, "release_seq": 0, "release_year": 1984, "release_month": 2},
                 {"entry_id": 7, "release_seq": 0, "release_year": 1984, "release_month": 2},
                 {"entry_id": 3, "release_seq": 0, "release_year": 1999}]
     cat = catalog(spark, entries=entries, issues=issues, magrefs=magrefs, contents=contents,
-                  releases=releases)
+                  releases=releases, entry_details=details)
     got = {r.entry_id: tuple(r)[1:] for r in origins.entry_origins(cat).collect()}
     assert got[1] == ("C", None, 100, 1986, 4, None)
     assert got[2] == ("M", None, 100, 1986, 4, None)       # lowest issue id wins
     assert got[3] == ("T", 1, 100, 1986, 4, None)           # beats its own release 0
     assert got[4] == ("A", 5, None, 1990, None, None)       # lowest container
     assert got[7] == ("S", None, None, 1984, 2, None)
-    assert 8 not in got and 9 not in got
+    assert got[10] == ("B", 6, None, 1991, None, None)
+    assert 8 not in got and 9 not in got and 11 not in got
     assert got[5] == ("S", None, None, 1990, None, None)
 
 

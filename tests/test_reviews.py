@@ -29,8 +29,9 @@ def test_match_attach_and_rerun(spark):
     ref = lambda id_, e, i, p, g="", t=10: {"id": id_, "referencetype_id": t, "entry_id": e,
                                            "issue_id": i, "page": p, "is_original": 0,
                                            "score_group": g}
+    # The last reference has an id that a new one could take by chance.
     magrefs = frame(spark, "magrefs", [ref(1, 5, 100, 12), ref(2, 5, 100, 12), ref(3, 6, 100, 14, "X"),
-                                       ref(4, 7, 100, 3, t=2)])
+                                       ref(4, 7, 100, 3, t=2), ref(300002, 8, 100, 3)])
     staged = spark.createDataFrame(
         [(1, 5, 100, 12, "48K", 0, None), (2, 6, 100, 14, "", 0, None), (3, 7, 100, 3, "", 0, None),
          (4, 5, 100, 12, "", 1, 2)],
@@ -38,16 +39,19 @@ def test_match_attach_and_rerun(spark):
         "magref_id long")
     matched, updated = reviews.match_references(staged, magrefs)
     got = {r.id: r.magref_id for r in matched.collect()}
-    assert got == {1: 1, 2: 300002, 3: 300003, 4: 2}
+    assert got == {1: 1, 2: 300004, 3: 300005, 4: 2}
     groups = {r.id: r.score_group for r in updated.collect()}
-    assert groups[1] == "48K" and set(groups) == {1, 2, 3, 4, 300002, 300003}
+    assert groups[1] == "48K" and set(groups) == {1, 2, 3, 4, 300002, 300004, 300005}
     source = spark.createDataFrame([(1, 70, 999), (2, 71, 5), (3, 72, 999), (4, 73, 999)],
                                    "review_id long, text_id long, award_id long")
     attached = {r.id: (r.review_id, r.award_id) for r in
                 reviews.attach_reviews(updated, matched, source).collect()}
-    assert attached[1] == (70, None) and attached[300002] == (71, 5) and attached[2] == (73, None)
+    assert attached[1] == (70, None) and attached[300004] == (71, 5) and attached[2] == (73, None)
     # Retracting and merging again gives the same references.
-    again, again_refs = reviews.match_references(staged, reviews.retract_import(updated, kept_groups=("X",)))
+    created = reviews.created_references(matched, magrefs)
+    assert {r.id for r in created.collect()} == {300004, 300005}
+    again, again_refs = reviews.match_references(
+        staged, reviews.retract_import(updated, created, kept_groups=("X",)))
     assert {r.id: r.magref_id for r in again.collect()} == got
     assert sorted(tuple(r) for r in again_refs.collect()) == sorted(tuple(r) for r in updated.collect())
 
@@ -83,7 +87,7 @@ def test_number_captions_without_limit(spark):
 def test_overrides_and_compilation_items(spark):
     src = spark.createDataFrame([(1, 5, 100, "12", 70, 999), (2, 5, 100, "12", 71, 999),
                                  (3, 8, 100, "20", 72, 999)],
-                                "review_id long, game_id long, zxdb_issue_id long, review_page string, "
+                                "review_id long, game_id long, issue_id long, review_page string, "
                                 "text_id long, award_id long")
     staged = reviews.stage_reviews(src)
     scores = spark.createDataFrame([(10, 1, 1, "Overall", "92", None, None),
@@ -117,9 +121,9 @@ def test_overrides_and_compilation_items(spark):
     with_new = reviews.insert_content_references(comp, src, matched, magrefs, {42: "Compilation"})
     new = {r.id: (r.entry_id, r.score_group, r.review_id) for r in with_new.collect() if r.id > 2}
     # Entry 41 has only a non-blank reference, so it gets one too.
-    assert new == {350901: (41, "", 72), 350902: (42, "Compilation", 72)}
+    assert new == {903: (41, "", 72), 904: (42, "Compilation", 72)}
     filled = {r.id: r.review_id for r in reviews.backfill_review_ids(with_new, comp, src, matched).collect()}
     assert filled[1] == 72 and filled[2] == 72
     item_scores = sorted(tuple(r) for r in reviews.content_scores(with_new, comp, src, matched).collect())
-    assert item_scores == [(1, 1, "Value", 0, "8"), (350901, 2, "Game (one)", 0, "7/10"),
-                           (350902, 1, "Fun", 0, "9"), (350902, 1, "Value", 0, "6")]
+    assert item_scores == [(1, 1, "Value", 0, "8"), (903, 2, "Game (one)", 0, "7/10"),
+                           (904, 1, "Fun", 0, "9"), (904, 1, "Value", 0, "6")]
