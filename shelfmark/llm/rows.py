@@ -11,13 +11,16 @@ from pyspark.sql.types import StructType
 
 from shelfmark.session import shared_dir
 
+# Rows turned into Python objects together; Spark's batches may hold many long texts.
+ROWS_AT_ONCE = 1000
+
 
 def add_columns(table: DataFrame, inputs: Sequence[str], added: str,
                 compute: Callable[..., Sequence[pa.Array]]) -> DataFrame:
     """``table`` with the columns ``added`` (a DDL string) that ``compute`` makes of ``inputs``.
 
     ``compute`` gets one Arrow array for each input and returns one for each
-    added column.  All other columns pass through untouched, except those
+    added column, for some rows at a time.  All other columns pass through untouched, except those
     named like an added one, which it replaces.
     """
     new = StructType.fromDDL(added)
@@ -28,9 +31,11 @@ def add_columns(table: DataFrame, inputs: Sequence[str], added: str,
 
     def run(batches):
         for batch in batches:
-            made = compute(*(batch.column(i) for i in at))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in stay), *made],
-                                             names=schema.names)
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                made = compute(*(part.column(i) for i in at))
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in stay), *made],
+                                                 names=schema.names)
 
     return kept.mapInArrow(run, schema)
 

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.rows import add_columns, written
+from shelfmark.llm.rows import ROWS_AT_ONCE, add_columns, written
 from shelfmark.llm.wordhash import SPACED_WORDS, blocks, windows, words
 from shelfmark.operators.components import connected_components
 from shelfmark.operators.sized import broadcast_if_small
@@ -38,9 +38,9 @@ COMMON_SHINGLES = 1_000_000
 
 # Documents of a region that are compared with all others in the first and in
 # each later round.
-FIRST_HEADS, LATER_HEADS = 1, 16
+FIRST_HEADS, LATER_HEADS = 1, 64
 
-_HELD_SHINGLES = 1 << 22
+_HELD_SHINGLES = 1 << 21
 
 
 def _sets(texts: list, size: int):
@@ -67,12 +67,14 @@ def common_shingles(documents: DataFrame, size: int = SHINGLE_WORDS,
                 [pa.array(shingles[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "n"])
 
         for batch in batches:
-            for _, shingles in _sets(batch.column(0).to_pylist(), size):
-                held.append(shingles)
-                total += len(shingles)
-                if total >= _HELD_SHINGLES:
-                    yield repeated()
-                    held, total = [], 0
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                texts = batch.column(0).slice(first, ROWS_AT_ONCE).to_pylist()
+                for _, shingles in _sets(texts, size):
+                    held.append(shingles)
+                    total += len(shingles)
+                    if total >= _HELD_SHINGLES:
+                        yield repeated()
+                        held, total = [], 0
         if held:
             yield repeated()
 
@@ -104,9 +106,11 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
     shared = documents.sparkSession.sparkContext.broadcast(
         (common["shingle"].to_numpy(), common["n"].to_numpy()))
 
+    seen: set[int] = set()  # each task fills its own copy
+
     def place(texts):
         known, known_n = shared.value
-        counts, classes, pivots, seen = [], [], [], set()
+        counts, classes, pivots = [], [], []
         for _, shingles in _sets(texts.to_pylist(), size):
             n = len(shingles)
             counts.append(n)
@@ -130,9 +134,11 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
 
 def _class_texts(documents: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     """(class, packed): a compressed text of each of the given classes."""
+    seen: set[int] = set()  # each task fills its own copy
+
     def pack(texts):
         rows = texts.to_pylist()
-        found, seen = [None] * len(rows), set()
+        found = [None] * len(rows)
         for i, shingles in _sets(rows, size):
             if len(shingles) and (key := _key(shingles)) not in seen:
                 seen.add(key)
@@ -154,10 +160,10 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     """The pairs (a, b) of classes whose texts have enough shingles in common."""
     def compare(left, right):
         unpack = zstandard.ZstdDecompressor().decompress
-        both = [unpack(x) for pair in zip(left.to_pylist(), right.to_pylist()) for x in pair]
-        sets = [shingles for _, shingles in _sets(both, size)]
         out = []
-        for a, b in zip(sets[::2], sets[1::2]):
+        # One pair at a time: a batch may hold thousands of long texts.
+        for a, b in zip(left, right):
+            (_, a), (_, b) = _sets([unpack(a.as_py()), unpack(b.as_py())], size)
             same = len(np.intersect1d(a, b, assume_unique=True))
             out.append(100 * same >= percent * (len(a) + len(b) - same))
         return [pa.array(out, pa.bool_())]
@@ -172,8 +178,13 @@ def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WOR
                 percent: int = LEAST_PERCENT) -> DataFrame:
     """(a, b): links that connect all classes which similar documents connect."""
     regions = placed.select(F.explode("pivots").alias("pivot"), "class", "n_shingles")
-    shared = (regions.groupBy("pivot").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-              .filter("low < high").select("pivot"))
+    # Near copies share most of their pivots: of regions with the same documents one is enough.
+    mark = lambda salt: F.sum(F.shiftrightunsigned(F.xxhash64("class", F.lit(salt)), 24))
+    shared = (regions.groupBy("pivot")
+              .agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                   mark(1).alias("first_mark"), mark(2).alias("second_mark"))
+              .filter("low < high").groupBy("low", "high", "first_mark", "second_mark")
+              .agg(F.min("pivot").alias("pivot")).select("pivot"))
     members = written(regions.join(shared, "pivot").dropDuplicates(["pivot", "class"])
                       .withColumn("group", F.col("class")), "regions")
     texts = _class_texts(documents, members.select("class").distinct(), size)
