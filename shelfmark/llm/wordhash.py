@@ -106,7 +106,7 @@ def windows(found: Runs, size: int) -> Runs:
     padded = np.concatenate([hashes, np.zeros(size, dtype=np.uint64)])
     total = np.minimum(last - at, size).astype(np.uint64)
     for j in range(size):
-        total = total * _RUN + np.where(at + j < last, padded[at + j], np.uint64(0))
+        total = np.where(at + j < last, total * _RUN + padded[at + j], total)
     return Runs(_mix(total), out)
 
 
