@@ -6,7 +6,10 @@ it contains, all at the same distance, so the rarest of them owns it: that is
 its region.  By the triangle inequality, two documents within the allowed
 distance are both near to most of each other's pivots.  Hence it is enough to
 copy a document into the regions of its few rarest pivots to have every pair
-meet in at least one region.
+meet in at least one region.  Pivots of about the same frequency are taken in
+the order of their hashes.  As that order is random, a few dozen of them do what
+otherwise takes a fifth of the document: the chance that a pair misses is below
+2^-60, no more than that of two shingles with the same hash.
 
 A region is joined recursively: its first documents are compared with all
 others and then leave it, until what is left belongs together already.  A group
@@ -16,6 +19,8 @@ with equal shingle sets are one class throughout and are never compared.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -32,9 +37,14 @@ SHINGLE_WORDS = 5
 # Least share, in percent, of the joint shingles of two linked documents.
 LEAST_PERCENT = 80
 
-# Shingles known to be common; they come last in the order of pivots.  The
-# order affects the sizes of regions, never the result.
+# Shingles known to be common, and how many documents hold each of them at least;
+# they come last in the order of pivots.  The order affects the sizes of regions,
+# never the result.
 COMMON_SHINGLES = 1_000_000
+COMMON_DOCUMENTS = 8
+
+# A pair of similar documents may share no region with a chance of 2^-MISS_BITS.
+MISS_BITS = 60
 
 # Documents of a region that are compared with all others in the first and in
 # each later round.
@@ -83,7 +93,7 @@ def common_shingles(documents: DataFrame, size: int = SHINGLE_WORDS,
     least, total = 0, 0
     for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("many")).orderBy(F.desc("n")).collect():
         total += row["many"]
-        if total > most:
+        if total > most or row["n"] < COMMON_DOCUMENTS:
             break
         least = row["n"]
     return counts.filter(F.col("n") >= least if least else F.lit(False)).toArrow().sort_by("shingle")
@@ -95,6 +105,23 @@ def _key(shingles: np.ndarray) -> int:
     return int(np.add.reduce(spread ^ (spread >> np.uint64(32)), dtype=np.uint64).view(np.int64))
 
 
+def _pivot_count(levels: np.ndarray, missing: int) -> int:
+    """How many first shingles a document needs to meet any other that lacks ``missing`` of them.
+
+    ``levels`` are the ascending frequencies of its shingles; those of one level
+    are in random order.  One shingle more than can be missing is always enough.
+    In the level that holds it, each further shingle is missing with a chance of
+    at most the share of that level that can be.
+    """
+    if not missing:
+        return 1
+    start, end = np.searchsorted(levels, levels[missing]), np.searchsorted(levels, levels[missing], "right")
+    if start == missing:
+        return missing + 1
+    chance = (missing - start) / (end - start)
+    return int(min(missing + 1, start + math.ceil(-MISS_BITS / math.log2(chance))))
+
+
 def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
                 percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, class, pivots): the regions into which each document goes.
@@ -104,12 +131,12 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
     """
     common = common_shingles(documents, size)
     shared = documents.sparkSession.sparkContext.broadcast(
-        (common["shingle"].to_numpy(), common["n"].to_numpy()))
+        (common["shingle"].to_numpy(), np.log2(common["n"].to_numpy()).astype(np.int64)))
 
     seen: set[int] = set()  # each task fills its own copy
 
     def place(texts):
-        known, known_n = shared.value
+        known, known_levels = shared.value
         counts, classes, pivots = [], [], []
         for _, shingles in _sets(texts.to_pylist(), size):
             n = len(shingles)
@@ -119,11 +146,13 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
                 pivots.append(None)
                 continue
             seen.add(classes[-1])
-            own = shingles.view(np.int64)
+            own, levels = shingles.view(np.int64), np.zeros(n, dtype=np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                own = own[np.argsort(np.where(known[at] == own, known_n[at], 0), kind="stable")]
-            pivots.append(own[:n - -(-percent * n // 100) + 1])
+                levels = np.where(known[at] == own, known_levels[at], 0)
+                order = np.argsort(levels, kind="stable")
+                own, levels = own[order], levels[order]
+            pivots.append(own[:_pivot_count(levels, n - -(-percent * n // 100))])
         return [pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
                 pa.array(pivots, pa.list_(pa.int64()))]
 
