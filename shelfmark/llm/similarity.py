@@ -11,10 +11,12 @@ the order of their hashes.  As that order is random, a few dozen of them do what
 otherwise takes a fifth of the document: the chance that a pair misses is below
 2^-60, no more than that of two shingles with the same hash.
 
-A region is joined recursively: its first documents are compared with all
-others and then leave it, until what is left belongs together already.  A group
-of n near copies so costs about n comparisons instead of n * n / 2.  Documents
-with equal shingle sets are one class throughout and are never compared.
+A region is joined recursively: a few documents are compared with all others
+and then leave it, until what is left belongs together already.  The most
+typical ones, with the fewest shingles of their own, go first, as the source of
+many near copies resembles each of them.  A group of n near copies so costs about
+n comparisons instead of n * n / 2.  Documents with equal shingle sets are one
+class throughout and are never compared.
 """
 
 from __future__ import annotations
@@ -46,8 +48,12 @@ COMMON_DOCUMENTS = 8
 # A pair of similar documents may share no region with a chance of 2^-MISS_BITS.
 MISS_BITS = 60
 
-# Documents of a region that are compared with all others in the first and in
-# each later round.
+# Bits of a document's sketch, and how many may differ between similar documents.
+# Each differs with a chance of at most 0.1, so more do with one below 2^-MISS_BITS.
+SKETCH_BITS, MOST_DIFFERENT = 256, 80
+
+# Documents of a region that are compared with all others in the first and in the
+# second round; each later round takes twice as many as the one before.
 FIRST_HEADS, LATER_HEADS = 1, 64
 
 _HELD_SHINGLES = 1 << 21
@@ -105,6 +111,15 @@ def _key(shingles: np.ndarray) -> int:
     return int(np.add.reduce(spread ^ (spread >> np.uint64(32)), dtype=np.uint64).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of the smallest shingle in each of SKETCH_BITS ranges of hashes, as 64-bit numbers."""
+    wide = np.uint64(2**64 // SKETCH_BITS)
+    ranges = np.arange(SKETCH_BITS, dtype=np.uint64)
+    first = shingles[np.minimum(np.searchsorted(shingles, ranges * wide), len(shingles) - 1)]
+    bits = (first // wide == ranges) & (first & np.uint64(1) == 1)
+    return np.packbits(bits).view(np.int64)
+
+
 def _pivot_count(levels: np.ndarray, missing: int) -> int:
     """How many first shingles a document needs to meet any other that lacks ``missing`` of them.
 
@@ -124,10 +139,11 @@ def _pivot_count(levels: np.ndarray, missing: int) -> int:
 
 def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
                 percent: int = LEAST_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, class, pivots): the regions into which each document goes.
+    """(doc_id, n_shingles, class, pivots, own, sketch): the regions into which each document goes.
 
-    Documents with equal shingle sets share their class; where a task meets one
-    again, it leaves out the pivots.
+    ``own`` counts the shingles not known to be common.  Documents with equal
+    shingle sets share their class; where a task meets one again, it leaves out
+    the last three columns.
     """
     common = common_shingles(documents, size)
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -137,13 +153,14 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
 
     def place(texts):
         known, known_levels = shared.value
-        counts, classes, pivots = [], [], []
+        counts, classes, pivots, rare, sketches = [], [], [], [], []
         for _, shingles in _sets(texts.to_pylist(), size):
             n = len(shingles)
             counts.append(n)
             classes.append(_key(shingles) if n else None)
             if not n or classes[-1] in seen:
-                pivots.append(None)
+                for column in (pivots, rare, sketches):
+                    column.append(None)
                 continue
             seen.add(classes[-1])
             own, levels = shingles.view(np.int64), np.zeros(n, dtype=np.int64)
@@ -153,11 +170,15 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
                 order = np.argsort(levels, kind="stable")
                 own, levels = own[order], levels[order]
             pivots.append(own[:_pivot_count(levels, n - -(-percent * n // 100))])
+            rare.append(int(np.searchsorted(levels, 1)))
+            sketches.append(_sketch(shingles))
         return [pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
-                pa.array(pivots, pa.list_(pa.int64()))]
+                pa.array(pivots, pa.list_(pa.int64())), pa.array(rare, pa.int64()),
+                pa.array(sketches, pa.list_(pa.int64()))]
 
     return written(add_columns(documents.select("doc_id", "text"), ["text"],
-                               "n_shingles bigint, class bigint, pivots array<bigint>", place),
+                               "n_shingles bigint, class bigint, pivots array<bigint>, own bigint, "
+                               "sketch array<bigint>", place),
                    "shingle-pivots")
 
 
@@ -186,21 +207,34 @@ def _class_texts(documents: DataFrame, classes: DataFrame, size: int) -> DataFra
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose texts have enough shingles in common."""
-    def compare(left, right):
-        unpack = zstandard.ZstdDecompressor().decompress
+    """Those of the pairs (a, b) of classes whose texts have enough shingles in common."""
+    held: dict[int, np.ndarray] = {}  # each task fills its own copy
+    total = 0
+
+    def shingles(key, packed):
+        nonlocal total
+        # One text at a time: a batch may hold thousands of long ones.
+        if key not in held:
+            ((_, found),) = _sets([zstandard.decompress(packed.as_py())], size)
+            if total > _HELD_SHINGLES:
+                held.clear()
+                total = 0
+            held[key] = found
+            total += len(found)
+        return held[key]
+
+    def compare(a, b, left, right):
         out = []
-        # One pair at a time: a batch may hold thousands of long texts.
-        for a, b in zip(left, right):
-            (_, a), (_, b) = _sets([unpack(a.as_py()), unpack(b.as_py())], size)
-            same = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * same >= percent * (len(a) + len(b) - same))
+        for a, b, left, right in zip(a.to_pylist(), b.to_pylist(), left, right):
+            one, other = shingles(a, left), shingles(b, right)
+            same = len(np.intersect1d(one, other, assume_unique=True))
+            out.append(100 * same >= percent * (len(one) + len(other) - same))
         return [pa.array(out, pa.bool_())]
 
     joined = (pairs.join(texts.withColumnRenamed("class", "a").withColumnRenamed("packed", "left"), "a")
               .join(texts.withColumnRenamed("class", "b").withColumnRenamed("packed", "right"), "b"))
-    return (add_columns(joined, ["left", "right"], "linked boolean", compare)
-            .filter("linked").select("a", "b"))
+    return (add_columns(joined, ["a", "b", "left", "right"], "linked boolean", compare)
+            .filter("linked").select(*pairs.columns))
 
 
 def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WORDS,
@@ -214,40 +248,47 @@ def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WOR
                    mark(1).alias("first_mark"), mark(2).alias("second_mark"))
               .filter("low < high").groupBy("low", "high", "first_mark", "second_mark")
               .agg(F.min("pivot").alias("pivot")).select("pivot"))
+    about = placed.filter("pivots is not null").select("class", "own", "sketch").dropDuplicates(["class"])
     members = written(regions.join(shared, "pivot").dropDuplicates(["pivot", "class"])
-                      .withColumn("group", F.col("class")), "regions")
+                      .join(about, "class").withColumn("group", F.col("class")), "regions")
     texts = _class_texts(documents, members.select("class").distinct(), size)
-    links, heads = None, FIRST_HEADS
+    different = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("a_sketch")[i]))
+                    for i in range(SKETCH_BITS // 64))
+    links, turn = None, 0
     while True:
-        order = Window.partitionBy("pivot").orderBy("group", "class")
-        first = (members.withColumn("place", F.row_number().over(order))
-                 .filter(F.col("place") <= heads)
+        ordered = members
+        if turn > 1:  # What typical documents did not join is the smaller part: finish it first.
+            sizes = members.groupBy("pivot", "group").agg(F.count(F.lit(1)).alias("many"))
+            ordered = members.join(sizes, ["pivot", "group"])
+        order = Window.partitionBy("pivot").orderBy(*["many"][:turn > 1], "own", "class")
+        first = (ordered.withColumn("place", F.row_number().over(order))
+                 .filter(F.col("place") <= (LATER_HEADS << turn - 1 if turn else FIRST_HEADS))
                  .select("pivot", F.col("class").alias("a"), F.col("group").alias("a_group"),
-                         F.col("n_shingles").alias("a_n"), "place"))
+                         F.col("n_shingles").alias("a_n"), F.col("sketch").alias("a_sketch")))
         pairs = written(
             members.join(first, "pivot")
-            .filter((F.col("group") != F.col("a_group"))
+            .filter((F.col("group") != F.col("a_group")) & (different <= MOST_DIFFERENT)
                     & (100 * F.least("a_n", "n_shingles") >= percent * F.greatest("a_n", "n_shingles")))
-            .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
+            .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"),
+                    F.least("a_group", "group").alias("low"), F.greatest("a_group", "group").alias("high"))
             .distinct(), "pairs")
         found = written(_linked(pairs, texts, size, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        # Linked documents take their partner's group, so that later rounds skip them.
-        joined = (found.select("a", F.col("b").alias("class"))
-                  .unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("class")))
-                  .groupBy("class").agg(F.min("a").alias("near")))
-        further = joined.select(F.col("class").alias("near"), F.col("near").alias("far"))
-        nearest = (joined.join(further, "near", "left")
-                   .select("class", F.least("class", "near", "far").alias("joined")))
-        left = (members.join(first.select("pivot", F.col("a").alias("class"), "place"),
-                             ["pivot", "class"], "left_anti")
-                .join(nearest, "class", "left")
-                .withColumn("group", F.least("group", F.coalesce("joined", "group"))).drop("joined"))
+        links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
+        # Groups with a link between them become one, so that later rounds skip their pairs.
+        near = (found.select(F.col("low").alias("group"), F.col("high").alias("near"))
+                .unionByName(found.select(F.col("high").alias("group"), F.col("low").alias("near")))
+                .groupBy("group").agg(F.min("near").alias("near")))
+        further = near.select(F.col("group").alias("near"), F.col("near").alias("far"))
+        joined = written(near.join(further, "near", "left")
+                         .select("group", F.least("group", "near", "far").alias("joined")), "joined")
+        left = (members.join(first.select("pivot", F.col("a").alias("class")), ["pivot", "class"], "left_anti")
+                .join(broadcast_if_small(joined), "group", "left")
+                .withColumn("group", F.coalesce("joined", "group")).drop("joined"))
         open_regions = (left.groupBy("pivot").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                         .filter("low < high").select("pivot"))
         members = written(left.join(open_regions, "pivot", "left_semi")
                           .select(*members.columns), "regions")
-        heads = LATER_HEADS
+        turn += 1
         if members.isEmpty():
             return links
 
