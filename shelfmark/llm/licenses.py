@@ -9,6 +9,7 @@ also agree with the line in every word that tells licences apart.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -44,8 +45,7 @@ NOTICES = {
 # Words that tell one licence from another; numbers do as well.
 TELLING = frozenset("apache mit gnu general lesser affero mozilla bsd cc cc0 by sa nc nd".split())
 
-CANDIDATE = re.compile(r"[^\n]*(?:licen[sc]e|permission is hereby|released under|spdx)[^\n]*",
-                       re.IGNORECASE)
+CANDIDATE = re.compile(r"licen[sc]e|permission is hereby|released under|spdx", re.IGNORECASE)
 _HINTS = ("licen", "permission is hereby", "released under", "spdx")
 _SENTENCE = re.compile(r"(?<=[.;])\s+(?=[A-Z\"(])")
 _WORD = re.compile(r"[a-z]+0?|[0-9]+")
@@ -60,14 +60,26 @@ def telling_words(text: str) -> list[str]:
             if w in TELLING or w.isdigit()]
 
 
+def candidate_lines(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every line that speaks of a licence; each is looked at once."""
+    end = 0
+    while hint := CANDIDATE.search(text, end):
+        start = text.rfind("\n", end, hint.start()) + 1 or end
+        end = text.find("\n", hint.end())
+        end = len(text) if end < 0 else end
+        yield start, end
+
+
 class Notices:
     """Compressors that know one notice each."""
 
     def __init__(self, notices: dict[str, str]):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.known = {name: (zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)), telling_words(text))
-            for name, text in notices.items()}
+        self.known = {}
+        for name, text in notices.items():
+            notice = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            notice.precompute_compress(level=3)
+            self.known[name] = zstandard.ZstdCompressor(level=3, dict_data=notice), telling_words(text)
 
     def best(self, line: str) -> tuple[str, float] | None:
         """The notice that explains the line best, and the share of its size that it saves."""
@@ -98,11 +110,10 @@ def license_statements(documents: DataFrame, notices: dict[str, str] | None = No
             own = []
             lowered = (text or "").lower()
             if any(hint in lowered for hint in _HINTS):
-                for line in CANDIDATE.finditer(text):
-                    edges = [line.start(), *(line.start() + x for m in _SENTENCE.finditer(line[0])
-                                             for x in m.span()), line.end()]
+                for start, end in candidate_lines(text):
+                    edges = [start, *(x for m in _SENTENCE.finditer(text, start, end) for x in m.span()), end]
                     for a, b in zip(edges[::2], edges[1::2]):
-                        if CANDIDATE.match(text, a, b) and (best := known.best(text[a:b])):
+                        if CANDIDATE.search(text, a, b) and (best := known.best(text[a:b])):
                             own.append({"license": best[0], "start": a, "end": b, "saved": best[1]})
             found.append(own)
         return [pa.array(found, _FOUND)]
