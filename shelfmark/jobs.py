@@ -14,14 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.plans import (files, groups, health, integrity, magazines, origins, search, stats,
-                             tags)
+from shelfmark.plans import (citations, files, groups, health, integrity, magazines, origins,
+                             partner_feed, reviews, search, stats, tags)
 from shelfmark.plans.parallel import union_all
 from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
 from shelfmark.session import shared_dir
 from shelfmark.sources.catalog import load_catalog, table_path
-from shelfmark.sources.dumps import dump_tuples, typed_rows
+from shelfmark.sources.dumps import dump_tuples, statement_lines, statement_rows, typed_rows
 from shelfmark.sources.schemas import CATALOG_SCHEMAS
 from shelfmark.sources.snapshots import commit_snapshot, new_snapshot, write_tables
 from shelfmark.streaming.file_scan import current_file_state, run_file_scan
@@ -50,6 +50,14 @@ def magazine_publishers(spark, location): return magazines.magazine_publishers(_
 def entry_origins(spark, location): return origins.entry_origins(_cat(spark, location))
 
 
+def publication_text(spark, location, origin_texts: dict[str, str] | None = None) -> DataFrame:
+    """A readable citation of where each entry first appeared."""
+    cat = _cat(spark, location)
+    texts = spark.createDataFrame(list((origin_texts or citations.ORIGIN_TEXTS).items()), "id string, text string")
+    return citations.publication_text(cat, origins.entry_origins(cat), texts) \
+        .select("entry_id", "origintype_id", "publication")
+
+
 def library_titles(spark, location, articles=None, exemptions=()):
     """Entry titles with a leading article moved to the end."""
     from shelfmark.functions.titles import DEFAULT_ARTICLES
@@ -112,6 +120,58 @@ def import_dump(spark, dump_path, out_dir: str | None = None) -> DataFrame:
                       for name in CATALOG_SCHEMAS])
 
 
+def restore_dump(spark, location, out_dir: str | None = None) -> DataFrame:
+    """The data rows of the dump in ``dump_lines``; lines that cannot be read are written apart."""
+    folder = new_snapshot(_output_root(spark, "restored_dump", out_dir))
+    write_tables({"lines": statement_lines(_cat(spark, location).dump_lines)}, folder)
+    lines = spark.read.parquet(f"{folder}/lines")
+    write_tables({"rows": statement_rows(lines), "quarantined": lines.filter("not readable")}, folder)
+    commit_snapshot(spark, folder)
+    return spark.read.parquet(f"{folder}/rows")
+
+
+# ------------------------------------------------------------- partner sites
+
+def reconcile_partner_links(spark, location): return partner_feed.reconcile_partner_links(_cat(spark, location))
+def reconcile_port_links(spark, location): return partner_feed.reconcile_port_links(_cat(spark, location))
+
+
+def import_party_memberships(spark, location, out_dir: str | None = None) -> DataFrame:
+    """Write the party items that tags lack, with the tags and categories they need; return the items."""
+    cat = _cat(spark, location)
+    folder = new_snapshot(_output_root(spark, "party_memberships", out_dir))
+    write_tables({"memberships": partner_feed.party_memberships(cat)}, folder)
+    memberships = spark.read.parquet(f"{folder}/memberships")
+    write_tables({"tags": partner_feed.missing_party_tags(cat, memberships),
+                  "categories": partner_feed.missing_categories(cat, memberships)}, folder)
+    commit_snapshot(spark, folder)
+    return memberships
+
+
+def merge_reviews(spark, location, out_dir: str | None = None) -> DataFrame:
+    """Write references, texts, scores and captions with a partner's reviews merged in; return the reviews.
+
+    Reviews without entry or issue are written apart.
+    """
+    cat = _cat(spark, location)
+    folder = new_snapshot(_output_root(spark, "merged_reviews", out_dir))
+    received = reviews.partner_reviews(cat.partner_feed)
+    usable = received.filter("game_id is not null and issue_id is not null")
+    earlier = cat.magrefs.withColumn("review_id", F.lit(None).cast("long"))
+    matched, references = reviews.match_references(reviews.stage_reviews(usable), earlier)
+    scores = usable.select("review_id", F.inline("scores")).withColumn("score_text", F.lit(None).cast("string"))
+    texts = usable.dropDuplicates(["text_id"]).filter("text_id is not null") \
+        .withColumn("review_rating", F.lit(None).cast("string"))
+    write_tables({"reviews": reviews.merged_reviews(usable, matched),
+                  "references": reviews.attach_reviews(references, matched, usable),
+                  "texts": reviews.clean_reviews(texts),
+                  "scores": reviews.flag_overall(reviews.review_scores(matched, scores)),
+                  "captions": reviews.review_captions(usable, matched),
+                  "quarantined": received.filter("game_id is null or issue_id is null")}, folder)
+    commit_snapshot(spark, folder)
+    return spark.read.parquet(f"{folder}/reviews")
+
+
 # ------------------------------------------------------------- magazines and links
 
 def magazine_page_links(spark, location): return magazines.magazine_page_links(_cat(spark, location))

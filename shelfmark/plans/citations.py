@@ -9,11 +9,15 @@ from shelfmark.functions.titles import DEFAULT_ARTICLES, library_title
 from shelfmark.plans.magazines import issue_names
 from shelfmark.sources.catalog import Catalog
 
+# How a citation names each kind of first appearance.
+ORIGIN_TEXTS = {"A": "compilation", "B": "type-in from book", "C": "covertape from", "E": "e-magazine",
+                "M": "type-in from", "P": "part of", "T": "covertape"}
+
 
 def release_publishers(publishers: DataFrame, labels: DataFrame, separator: str = ", ") -> DataFrame:
     """(entry_id, names): the names of an entry's release-0 publishers in position order."""
     named = (publishers.filter(F.col("release_seq") == 0)
-             .select("entry_id", "publisher_seq", "label_id").distinct()
+             .select("entry_id", "publisher_seq", "label_id")
              .join(labels.select(F.col("id").alias("label_id"), "name"), on="label_id")
              .filter(F.col("name").isNotNull()))
     return named.groupBy("entry_id").agg(F.array_join(F.transform(

@@ -52,13 +52,16 @@ def clean_reviews(texts: DataFrame) -> DataFrame:
 
 
 def review_pages(source_reviews: DataFrame) -> DataFrame:
-    """(id, page): the first page number of each review ("12.13" is 12, "7 (Supplement)" is 7)."""
+    """(id, page): the first page number of each review ("12.13" is 12, "7 (Supplement)" is 7).
+
+    Anything that is not a whole number from 0 to 32767 is page 0, as unknown.
+    """
     cut = F.trim(F.substring_index(F.replace(F.replace(F.lower(F.col("review_page")),
                                                        F.lit("(supplement)"), F.lit("")),
                                              F.lit("."), F.lit(",")), ",", 1))
-    digits = F.regexp_extract(cut, "^[0-9]+", 0)
+    page = F.when(cut.rlike(r"\A[0-9]+\z"), cut.try_cast("short"))
     return source_reviews.select(F.col("review_id").alias("id"),
-                                 F.when(digits != "", digits.cast("short")).alias("page"))
+                                 F.coalesce(page, F.lit(0).cast("short")).alias("page"))
 
 
 def created_references(matched: DataFrame, magrefs: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def match_references(staged: DataFrame, magrefs: DataFrame) -> tuple[DataFrame,
     issue, page) and a blank group (the lowest id when several fit), and
     that reference takes the review's group.  Reviews still unmatched get a
     new reference numbered from the review id.  Returns (staged with
-    magref_id, magrefs with groups updated and new references added).
+    magref_id and is_new, magrefs with groups updated and new references added).
     """
     blank = magrefs.filter((F.col("referencetype_id") == REVIEW_TYPE) & (F.col("score_group") == ""))
     candidates = (staged.filter((F.col("variant") == 0) & F.col("magref_id").isNull())
@@ -122,7 +125,7 @@ def match_references(staged: DataFrame, magrefs: DataFrame) -> tuple[DataFrame,
         if field.name not in created.columns:
             created = created.withColumn(field.name, F.lit(None).cast(field.dataType))
     created = created.withColumn("is_original", F.lit(0).cast("byte"))
-    return matched.drop("is_new"), updated.unionByName(created.select(*magrefs.columns))
+    return matched, updated.unionByName(created.select(*magrefs.columns))
 
 
 def attach_reviews(magrefs: DataFrame, matched: DataFrame, source_reviews: DataFrame) -> DataFrame:
@@ -300,3 +303,43 @@ def content_scores(magrefs: DataFrame, compilation_scores: DataFrame, source_rev
         .otherwise(F.lit(1)).cast("short").alias("score_seq"),
         F.col("review_header").alias("category"), F.lit(0).cast("byte").alias("is_overall"),
         F.when(score != "", score).alias("score"))
+
+
+def partner_reviews(partner_feed: DataFrame) -> DataFrame:
+    """The reviews that a partner site sent, as source reviews with their lists of scores and pictures."""
+    return partner_feed.filter("kind = 'review'").select(
+        F.col("record_id").alias("review_id"), F.col("entry_id").alias("game_id"), "issue_id", "review.*")
+
+
+def overall_score(scores: Column) -> Column:
+    """The score that stands last in a review, if its heading says that it sums up the others."""
+    last = F.array_max(F.transform(scores, lambda s: F.struct(
+        s["header_order"].alias("place"), s["review_header"].alias("header"),
+        F.concat(F.coalesce(F.trim(s["review_score"]), F.lit("")),
+                 F.coalesce(F.trim(s["score_suffix"]), F.lit(""))).alias("score"))))
+    header, score = last["header"], last["score"]
+    sums_up = ((last["place"] == 1) | header.isin(*OVERALL_CATEGORIES)
+               | (header.startswith("Overall") & ~score.endswith("K)")))
+    return F.when((score != "") & sums_up, score)
+
+
+def review_captions(reviews: DataFrame, matched: DataFrame) -> DataFrame:
+    """(magref_id, caption_seq, text, is_banner): each review's captions in order, banners last."""
+    banner = lambda p: F.coalesce(p["is_banner"], F.lit(0)) == 1
+    ordered = F.concat(F.filter("pictures", lambda p: ~banner(p)), F.filter("pictures", banner))
+    return (reviews.select(F.col("review_id").alias("id"), F.posexplode(ordered))
+            .join(matched.select("id", "magref_id"), "id")
+            .select("magref_id", (F.col("pos") + 1).alias("caption_seq"),
+                    F.replace(F.col("col.text"), F.lit("\r"), F.lit("")).alias("text"), "col.is_banner"))
+
+
+def merged_reviews(reviews: DataFrame, matched: DataFrame) -> DataFrame:
+    """One row per merged review: its place, the reference that it took, its award and overall score.
+
+    ``magref_id`` is null where the merge made a new reference.
+    """
+    return (matched.select(F.col("id").alias("review_id"), "entry_id", "issue_id", "page",
+                           F.when(~F.col("is_new"), F.col("magref_id")).alias("magref_id"))
+            .join(reviews.select("review_id", F.when(F.col("award_id") != NO_AWARD, F.col("award_id"))
+                                 .alias("award_id"), overall_score(F.col("scores")).alias("overall_score")),
+                  "review_id"))

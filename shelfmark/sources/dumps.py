@@ -35,9 +35,17 @@ INSERT_HEADER = r"^\s*(?i:insert\s+into)\s+`?([A-Za-z0-9_$]+)`?"
 # quoted form repeats once per escape, not per character, and never backtracks, so
 # long strings do not deepen the regex engine's recursion.
 FIELD = r"\s*'[^'\\]*+(?:\\.[^'\\]*+)*+'\s*|[^,']+"
-# MySQL string escapes other than the escaped backslash, with the characters they stand for.
-ESCAPES = [("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"),
-           ("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b")]
+# What opens a statement's list of tuples, on the same line or the next ones.
+OPENING = INSERT_HEADER + r"\s*(?:\([^()']*\)\s*)?(?i:values)\s*"
+_VALUE = r"\s*(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|[^'(),;\s][^'(),;]*+)\s*"
+TUPLE = rf"\({_VALUE}(?:,{_VALUE})*+\)"
+# Escapes other than the escaped backslash.  Before any further character a backslash means nothing.
+PLAIN_ESCAPES = [("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ("\\", "")]
+# MySQL has three more, for characters that do not print.
+ESCAPES = [("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b"), *PLAIN_ESCAPES]
+
+# Lines whose statement is found together; only the last statement of each block goes further.
+LINES_PER_BLOCK = 100_000
 
 _LINE_SCHEMA = StructType([
     StructField("file", StringType()), StructField("block", LongType()),
@@ -91,33 +99,76 @@ def dump_lines(spark: SparkSession, path: str,
                     F.coalesce("local_table", "entering_table").alias("table"), "line"))
 
 
-def unescape(quoted: Column) -> Column:
-    """The text of a quoted MySQL string literal (quotes included in the input)."""
+def unescape(quoted: Column, escapes: list[tuple[str, str]] = ESCAPES) -> Column:
+    """The text of a quoted string literal (quotes included in the input)."""
     inner = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
     # Escaped backslashes split the text first, so "\\n" stays a backslash and an n.
     pieces = F.split(inner, r"\\\\")
 
     def plain(piece: Column) -> Column:
-        for escaped, char in ESCAPES:
+        for escaped, char in escapes:
             piece = F.replace(piece, F.lit(escaped), F.lit(char))
         return piece
 
     return F.array_join(F.transform(pieces, plain), "\\")
 
 
-def _value(token: Column) -> Column:
+def _value(token: Column, escapes: list[tuple[str, str]] = ESCAPES) -> Column:
     return (F.when(token == "NULL", F.lit(None).cast("string"))
-            .when(token.startswith("'"), unescape(token))
+            .when(token.startswith("'"), unescape(token, escapes))
             .otherwise(token))
 
 
 def dump_tuples(spark: SparkSession, path: str, tables,
                 broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """(table, fields): the raw field texts of every tuple of the named tables."""
-    lines = dump_lines(spark, path, broadcast_limit).filter(
-        F.col("table").isin(*tables) & F.col("line").rlike(r"^\s*\("))
-    body = F.regexp_extract("line", r"^\s*\((.*)\)\s*[,;]?\s*$", 1)
-    return lines.select("table", F.regexp_extract_all(body, F.lit(FIELD), 0).alias("fields"))
+    body = F.regexp_replace("line", OPENING, "")
+    lines = dump_lines(spark, path, broadcast_limit).filter(F.col("table").isin(*tables)) \
+        .withColumn("body", body).filter(F.col("body").rlike(r"^\s*,?\s*\("))
+    return lines.select("table", F.explode(F.regexp_extract_all("body", F.lit(TUPLE), 0)).alias("tuple")) \
+        .select("table", _fields(F.col("tuple")).alias("fields"))
+
+
+def _fields(row: Column) -> Column:
+    """The field texts of one tuple in brackets."""
+    return F.regexp_extract_all(F.substring(row, F.lit(2), F.length(row) - 2), F.lit(FIELD), 0)
+
+
+def statement_lines(lines: DataFrame) -> DataFrame:
+    """(line_no, table_name, body, readable): the lines of a dump that belong to INSERT statements.
+
+    ``lines`` has (line_no, text).  ``body`` is the line without the words that open
+    a statement, ``readable`` tells whether it holds tuples and nothing else.  Empty
+    lines are left out.  Within a block of line numbers a window finds the statement
+    of each line; across blocks, one over a row per block does.
+    """
+    table = F.regexp_extract("text", INSERT_HEADER, 1)
+    opened = F.when(F.col("text").rlike(OPENING), table)
+    marked = F.regexp_replace(F.regexp_replace("body", TUPLE, "\x01"), r"\s+", "")
+    parsed = (lines.select("line_no", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
+                           opened.alias("opened"), F.regexp_replace("text", OPENING, "").alias("body"))
+              .withColumn("marked", marked)
+              .withColumn("readable", F.col("marked").rlike("\\A,?\x01(?:,\x01)*+[,;]?\\z"))
+              # The statement that is open after the line: "" for none, null for no change.
+              .withColumn("after", F.when((F.col("readable") | (F.col("marked") == ";"))
+                                          & F.col("marked").endswith(";"), "").otherwise(F.col("opened"))))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    entering = (parsed.groupBy("block")
+                .agg(F.max_by("after", F.when(F.col("after").isNotNull(), F.col("line_no"))).alias("last"))
+                .select("block", F.last("last", ignorenulls=True).over(before).alias("entering")))
+    above = Window.partitionBy("block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce("opened", F.last("after", ignorenulls=True).over(above), "entering")
+    return (parsed.join(entering, "block").withColumn("table_name", inside)
+            .filter("table_name != '' and marked not in ('', ',', ';')")
+            .select("line_no", "table_name", "body", "readable"))
+
+
+def statement_rows(lines: DataFrame) -> DataFrame:
+    """(line_no, tuple_no, table_name, fields): the tuples of readable ``statement_lines``."""
+    return (lines.filter("readable")
+            .select("line_no", "table_name", F.posexplode(F.regexp_extract_all("body", F.lit(TUPLE), 0)))
+            .select("line_no", (F.col("pos") + 1).alias("tuple_no"), "table_name",
+                    F.transform(_fields(F.col("col")), lambda x: _value(F.trim(x), PLAIN_ESCAPES)).alias("fields")))
 
 
 def typed_rows(tuples: DataFrame, name: str, schema: StructType) -> DataFrame:

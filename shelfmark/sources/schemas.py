@@ -46,14 +46,33 @@ CATALOG_SCHEMAS: dict[str, StructType] = {
                             ("scanned_at", T)),
 }
 
-# Tables that hold lists; a dump has none of them.
+# Tables that a dump does not hold: lists, records of partner sites, and dumps as lines.
 LIST_SCHEMAS: dict[str, StructType] = {
     "tags": _schema(("id", L), ("name", S), ("tagtype_id", S), ("link", S),
                     ("members", ArrayType(_schema(("entry_id", L), ("category", S),
                                                   ("member_seq", H), ("variant", S))))),
     "entry_details": _schema(("entry_id", L),
                              ("typeins", ArrayType(_schema(("book_id", L), ("page", H),
-                                                           ("is_original", B))))),
+                                                           ("is_original", B)))),
+                             ("webrefs", ArrayType(_schema(("link", S), ("website_id", L)))),
+                             ("ports", ArrayType(_schema(("platform_id", L), ("title", S),
+                                                         ("link_system", S))))),
+    "partner_feed": _schema(
+        ("record_id", L), ("kind", S), ("entry_id", L), ("issue_id", L),
+        ("production", _schema(
+            ("title", S),
+            ("parties", ArrayType(_schema(("party_name", S), ("party_website", S), ("role", S),
+                                          ("competition", S), ("ranking", S)))),
+            ("links", ArrayType(_schema(("link_class", S), ("parameter", S)))))),
+        ("game", _schema(("name", S), ("slug", S), ("entry_ref", S), ("date_year", H))),
+        ("review", _schema(
+            ("text_id", L), ("review_page", S), ("award_id", L),
+            ("scores", ArrayType(_schema(("header_order", L), ("review_header", S),
+                                         ("review_score", S), ("score_suffix", S)))),
+            ("pictures", ArrayType(_schema(("text", S), ("is_banner", B)))),
+            ("review_text", S), ("review_comments", S), ("reviewers", S))),
+        ("category_rule", _schema(("rule_no", L), ("find_text", S), ("put_text", S)))),
+    "dump_lines": _schema(("line_no", L), ("text", S)),
 }
 
 # Tables whose first column is a surrogate id that must be unique.

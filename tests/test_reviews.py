@@ -22,7 +22,7 @@ def test_review_pages(spark):
     src = spark.createDataFrame([(1, "12.13"), (2, "7 (Supplement)"), (3, "40,41"), (4, "n/a")],
                                 "review_id long, review_page string")
     assert sorted(tuple(r) for r in reviews.review_pages(src).collect()) == \
-        [(1, 12), (2, 7), (3, 40), (4, None)]
+        [(1, 12), (2, 7), (3, 40), (4, 0)]
 
 
 def test_match_attach_and_rerun(spark):
