@@ -50,7 +50,9 @@ HIDDEN = 12
 _FEATURES = PATH_FEATURES + WORD_FEATURES + 3
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    # A self-closed svg is empty; HTML knows no such form of the other silent elements.
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?>[^>"']+|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"|<(script|style|template|noscript|svg|iframe|object)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<""",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

@@ -36,3 +36,11 @@ def test_main_text(spark):
     for i in range(60):
         assert got[i] == f"Head & {i}\nFirst part of {i}.\nSecond part, with some more words in it."
     assert got[60] == got[61] == got[62] == got[63] == ""
+
+
+def test_text_behind_empty_and_custom_elements_is_kept():
+    for element in ("<svg/>", "<svg class='a > b' />", "<SVG width=\"1\"/>", "<svg-icon></svg-icon>",
+                    "<object-view name='x'></object-view>", "<svg><path d='M0'/><text>no</text></svg>",
+                    "<svg\n><text>no</text></svg>", "<style>no</style>"):
+        found = [block.text for block in main_text.blocks(f"<p>One {element}two</p><p>Three</p>")]
+        assert found == ["One two", "Three"], element
