@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import (credentials, decontamination, licenses, main_text, maxscore, packing,
+from shelfmark.llm import (collocations, credentials, decontamination, licenses, main_text, maxscore, packing,
                            perplexity, personal_data, repeats, similarity)
 
 TOKENIZER = "word_bpe_49k.json"
@@ -101,3 +101,10 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.main_text(_table(spark, folder, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", F.col("main_text").alias("text"),
         F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of each language, with the counts behind their scores."""
+    return collocations.collocations(_table(spark, folder, "documents")).select(
+        "lang", "rank", "phrase", F.col("n").alias("a"), F.col("n_first").alias("l"),
+        F.col("n_rest").alias("r"), F.col("n_words").alias("n"), "score")
