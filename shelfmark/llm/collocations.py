@@ -4,10 +4,10 @@ Each word starts one window of up to four words.  Only these longest windows are
 counted; a ROLLUP over their columns then sums them to the counts of all
 shorter phrases, since each phrase is the beginning of the windows at its places.
 
-Most pairs of neighbours are too rare to be part of a phrase that counts.  A
-first pass adds up all pairs in a table of fixed size, where several pairs may
-share a counter: a pair whose counter stays low is rare for sure, and windows
-end before it.  This leaves all counts of frequent phrases exact.
+Most runs of words are too rare to be a phrase that counts.  A first pass adds up
+all runs in a table of counters, where several runs may share one: a run whose
+counter stays low is rare for sure, and windows end before it.  This leaves all
+counts of frequent phrases exact.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ from shelfmark.llm.wordhash import blocks, digests
 LONGEST = 4
 WINDOW = [f"word{i}" for i in range(1, LONGEST + 1)]
 
-# Counters of pairs: 2 ** COUNTER_BITS, of which each task sends parts of PART counters.
-COUNTER_BITS = 24
+# There is a counter for so many bytes of text, once for pairs and once for longer runs, up to
+# 2 ** MOST_BITS each; their results, a bit each, go to every task (128 MB at most).  With much more text
+# most counters are high, and windows get longer than they need to be, but no count changes.
+BYTES_A_COUNTER = 64
+MOST_BITS = 29
+# Counters that are added up together, and runs that a task holds before it sends them.
 PART = 1 << 16
+RUNS_AT_ONCE = 1 << 24
 
 # Rankings of one language are made in so many parts first.
 RANKING_PARTS = 32
@@ -61,55 +66,73 @@ class Words:
         # True where the next word belongs to the same piece of text.
         self.followed = np.append(pieces[1:] == pieces[:-1], False)[:len(starts)]
 
-    def pairs(self) -> np.ndarray:
-        """The counter of each word with the next one."""
+    def runs(self, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 2, 3 and 4 words from each word: which ones are within a piece, and their counters."""
         length = pc.binary_length(self.different).to_numpy()
         ends = np.cumsum(length, dtype=np.int64)
-        sums = digests(b"".join(word.as_buffer() for word in self.different), ends - length, ends).view(np.uint64)
-        own = sums[self.numbers]
-        both = (own * np.uint64(0x9E3779B97F4A7C15) ^ np.append(own[1:], own[:1])) * np.uint64(0xD1342543DE82EF95)
-        return (both >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+        own = digests(self.different.buffers()[2].to_pybytes()[:int(length.sum())], ends - length, ends).view(np.uint64)
+        own = own[self.numbers]
+        inside, run = np.ones(len(own), dtype=bool), own
+        for more in range(1, LONGEST):
+            inside = inside & np.append(self.followed[more - 1:], np.zeros(more - 1, dtype=bool))
+            run = (run ^ run >> np.uint64(29)) * np.uint64(0xD1342543DE82EF95) + np.roll(own, -more)
+            counter = run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)
+            yield inside, counter.astype(np.int64) + ((more > 1) << bits)
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each counter of pairs: whether it reaches ``least``."""
+def _counter_bits(texts: DataFrame) -> int:
+    """The binary logarithm of the number of counters that suits the texts."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(16, (size // BYTES_A_COUNTER).bit_length()), MOST_BITS)
+
+
+def _frequent_runs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
+    """A bit for each counter: whether it reaches ``least``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
+        def sent() -> pa.RecordBatch:
+            """The lower halves of all counters' numbers, in one row for each part."""
+            numbers = np.sort(np.concatenate(held)) if held else np.zeros(0, dtype=np.uint32)
+            bounds = np.searchsorted(numbers, np.arange(0, (2 << bits) + 1, PART))
+            parts = np.flatnonzero(np.diff(bounds))
+            lower = pa.py_buffer(numbers.astype(np.uint16))
+            offsets = pa.py_buffer((2 * np.append(bounds[parts], len(numbers))).astype(np.int32))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(parts), pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, lower])],
+                names=["part", "numbers"])
+
+        held: list[np.ndarray] = []
         for batch in batches:
             for _, block in blocks(batch.column(0).to_pylist()):
                 words = Words(block)
                 if len(words.numbers):
-                    np.add.at(counters, words.pairs()[words.followed], 1)
-        for i, part in enumerate(np.minimum(counters, least).astype(np.uint32).reshape(-1, PART)):
-            if part.any():
-                # Where few counters are in use, the zeros take next to no room once compressed.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i]), pa.array([part.astype(np.uint8 if least < 256 else np.uint32).tobytes()])],
-                    names=["part", "counters"])
+                    held += [at[inside].astype(np.uint32) for inside, at in words.runs(bits)]
+                if sum(map(len, held)) >= RUNS_AT_ONCE:
+                    yield sent()
+                    held.clear()
+        yield sent()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = np.frombuffer(part, dtype=np.uint8 if least < 256 else np.uint32)
-                sums[i] = np.minimum(sums.get(i, 0) + own.astype(np.uint32), least).astype(np.uint32)
-        for i, total in sums.items():
+            for part, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.bincount(np.frombuffer(numbers.as_buffer(), dtype=np.uint16), minlength=PART)
+                sums[part] = np.minimum(sums.get(part, 0) + own, least).astype(np.uint32)
+        for part, total in sums.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i]), pa.array([np.packbits(total >= least, bitorder="little").tobytes()])],
-                names=["part", "counters"])
+                [pa.array([part]), pa.array([np.packbits(total >= least, bitorder="little").tobytes()])],
+                names=["part", "reached"])
 
-    schema = "part bigint, counters binary"
-    parts = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema)
-    bits = np.zeros((1 << COUNTER_BITS) // 8, dtype=np.uint8).reshape(-1, PART // 8)
-    for part, counters in parts.toLocalIterator():
-        bits[part] = np.frombuffer(counters, dtype=np.uint8)
-    return bits.reshape(-1)
+    found = np.zeros(((2 << bits) // PART, PART // 8), dtype=np.uint8)
+    for part, reached in (texts.mapInArrow(count, "part bigint, numbers binary").repartition("part")
+                          .mapInArrow(add, "part bigint, reached binary").toLocalIterator()):
+        found[part] = np.frombuffer(reached, dtype=np.uint8)
+    return found.reshape(-1)
 
 
-def windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def windows(texts: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
     """How often each window starts: (lang, word1 to word4, n), with empty words at the end of short ones.
 
-    ``texts`` has the columns text and lang.
+    ``texts`` has the columns text and lang; ``frequent`` has a bit for each counter of runs.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,12 +141,14 @@ def windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 words = Words(block)
                 if not len(words.numbers):
                     continue
-                at = words.pairs()
-                goes_on = words.followed & ((frequent[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
-                columns, inside = [words.numbers], np.ones(len(at), dtype=bool)
-                for i in range(1, LONGEST):
-                    inside = inside & np.append(goes_on[i - 1:], np.zeros(i - 1, dtype=bool))
-                    columns.append(np.where(inside, np.roll(words.numbers, -i), -1).astype(np.int32))
+                columns, before = [words.numbers], None
+                for more, (inside, at) in enumerate(words.runs(bits), 1):
+                    wanted = inside & (frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                    if before is not None:
+                        # Both shorter runs in it are frequent too.
+                        wanted &= before & np.append(before[1:], False)
+                    columns.append(np.where(wanted, np.roll(words.numbers, -more), -1).astype(np.int32))
+                    before = wanted
                 counted = pa.table([languages.indices.take(pa.array(words.texts + first)), *columns],
                                    names=["lang", *WINDOW]).group_by(["lang", *WINDOW]).aggregate([([], "count_all")])
                 texts_of = lambda numbers: words.different.take(
@@ -143,7 +168,8 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     The number of all words of a language stands beside an empty phrase.
     """
     texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).filter("text is not null")
-    longest = windows(texts, _frequent_pairs(texts.select("text"), least))
+    bits = _counter_bits(texts)
+    longest = windows(texts, _frequent_runs(texts.select("text"), least, bits), bits)
     # Of the columns, the rolled up ones are null; those beyond the end of a short window are empty.
     kept = F.size(F.array_compact(F.array(*WINDOW)))
     return (longest.rollup("lang", *WINDOW).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled_up"))

@@ -59,8 +59,8 @@ def test_collocations(spark):
 
 
 def test_shared_counters_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "_frequent_pairs",
-                        lambda texts, least: np.full(1 << 21, 255, dtype=np.uint8))
+    monkeypatch.setattr(collocations, "_frequent_runs",
+                        lambda texts, least, bits: np.full(1 << bits - 2, 255, dtype=np.uint8))
     rows = [("x y z x y. x z y x y z", "en")] * 4
     assert results(collocations.collocations(made(spark, rows), 4)) == plain_collocations(rows, 4, 80, 2000)
 
