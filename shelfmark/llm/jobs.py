@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import (collocations, credentials, decontamination, licenses, main_text, maxscore, packing,
-                           perplexity, personal_data, repeats, similarity)
+                           perplexity, personal_data, repeats, similarity, suffixes)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -108,3 +108,12 @@ def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(_table(spark, folder, "documents")).select(
         "lang", "rank", "phrase", F.col("n").alias("a"), F.col("n_first").alias("l"),
         F.col("n_rest").alias("r"), F.col("n_words").alias("n"), "score")
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without text of 200 bytes or more that stands elsewhere too."""
+    found = suffixes.without_shared(_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("shared", F.lit(0).cast("bigint"), lambda n, part: n + part["end"] - part["start"])
+    return found.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("shared").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
