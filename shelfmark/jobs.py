@@ -21,9 +21,11 @@ from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
 from shelfmark.session import shared_dir
 from shelfmark.sources.catalog import load_catalog, table_path
-from shelfmark.sources.dumps import dump_tuples, statement_lines, statement_rows, typed_rows
+from shelfmark.sources import sql_export
+from shelfmark.sources.dumps import (dump_statements, dump_tuples, statement_lines, statement_rows, typed_rows,
+                                     unquoted)
 from shelfmark.sources.schemas import CATALOG_SCHEMAS
-from shelfmark.sources.snapshots import commit_snapshot, new_snapshot, write_tables
+from shelfmark.sources.snapshots import commit_snapshot, exists, new_snapshot, write_tables
 from shelfmark.streaming.file_scan import current_file_state, run_file_scan
 
 # Search term used when a search job is run without one.
@@ -102,17 +104,25 @@ def rebuild_search_tables(spark, location, out_dir: str | None = None) -> DataFr
 def import_dump(spark, dump_path, out_dir: str | None = None) -> DataFrame:
     """Load the catalogue tables of a SQL dump into a new catalogue folder; return row counts.
 
-    The dump is parsed once into tuples staged by table name; each table is
-    then typed from its own part of the staging and written as
-    ``<table>.parquet``, so ``load_catalog`` opens the snapshot folder.
+    ``dump_path`` is a MySQL dump or the ``sql`` folder of an export.  It is parsed once into
+    tuples staged by table name; each table is then typed from its own part of
+    the staging and written as ``<table>.parquet``, so ``load_catalog`` opens the
+    snapshot folder.  Lines of tuples that can't be read are written to ``quarantined``.
     """
     folder = new_snapshot(_output_root(spark, "catalogue", out_dir))
-    staging = f"{folder}/_staging"
-    dump_tuples(spark, dump_path, list(CATALOG_SCHEMAS)) \
+    staging, tables = f"{folder}/_staging", list(CATALOG_SCHEMAS)
+    if exists(spark, f"{dump_path}/{sql_export.STATEMENT_END}"):
+        statements = sql_export.read_export(spark, dump_path, tables)
+    else:
+        statements = dump_statements(spark, dump_path, tables) \
+            .withColumn("tuples", F.transform("tuples", unquoted))
+    # A line is kept only where it is needed, to be written apart.
+    statements.withColumn("line", F.when(F.col("tuples").isNull(), F.col("line"))) \
         .write.mode("errorifexists").partitionBy("table").parquet(staging)
-    staged = spark.read.schema("fields array<string>, table string").parquet(staging)
-    write_tables({f"{name}.parquet": typed_rows(staged, name, schema)
-                  for name, schema in CATALOG_SCHEMAS.items()}, folder)
+    staged = spark.read.schema("line string, tuples array<array<string>>, table string").parquet(staging)
+    tuples = dump_tuples(staged.filter("tuples is not null"))
+    write_tables({**{f"{name}.parquet": typed_rows(tuples, name, schema) for name, schema in CATALOG_SCHEMAS.items()},
+                  "quarantined": staged.filter("tuples is null").select("table", "line")}, folder)
     commit_snapshot(spark, folder)
     return union_all([spark.read.parquet(table_path(folder, name))
                       .agg(F.count(F.lit(1)).alias("row_count"))
@@ -120,6 +130,18 @@ def import_dump(spark, dump_path, out_dir: str | None = None) -> DataFrame:
                       for name in CATALOG_SCHEMAS])
 
 
+def export_sql(spark, location, out_dir: str | None = None) -> DataFrame:
+    """Write the catalogue as SQL text files; return every row as it stands there, with its statement."""
+    cat = _cat(spark, location)
+    folder = new_snapshot(_output_root(spark, "sql_export", out_dir))
+    tables = integrity.CATALOG_TABLES
+    write_tables({"rows": sql_export.unnumbered_rows(cat, tables)}, folder)
+    rows = sql_export.statement_rows(spark.read.parquet(f"{folder}/rows"))
+    sql_export.write_export(cat, rows, f"{folder}/sql", tables, dict(integrity.PRIMARY_KEYS), integrity.FOREIGN_KEYS)
+    commit_snapshot(spark, folder)
+    return rows
+
+
 def restore_dump(spark, location, out_dir: str | None = None) -> DataFrame:
     """The data rows of the dump in ``dump_lines``; lines that cannot be read are written apart."""
     folder = new_snapshot(_output_root(spark, "restored_dump", out_dir))

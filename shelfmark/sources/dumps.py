@@ -31,18 +31,33 @@ from shelfmark.session import ensure_checkpoint_dir
 
 # `INSERT INTO name` (any case, optional backticks) at the start of a line.
 INSERT_HEADER = r"^\s*(?i:insert\s+into)\s+`?([A-Za-z0-9_$]+)`?"
-# One field of a tuple: a quoted string with backslash escapes, or a bare word.  The
-# quoted form repeats once per escape, not per character, and never backtracks, so
-# long strings do not deepen the regex engine's recursion.
-FIELD = r"\s*'[^'\\]*+(?:\\.[^'\\]*+)*+'\s*|[^,']+"
+# A string with backslash escapes.  It repeats once per escape, not per character, and never
+# backtracks, so long strings do not deepen the regex engine's recursion.
+ESCAPED = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+# The same where a doubled quote stands for one quote too.
+DOUBLED = r"'[^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+'"
 # What opens a statement's list of tuples, on the same line or the next ones.
 OPENING = INSERT_HEADER + r"\s*(?:\([^()']*\)\s*)?(?i:values)\s*"
-_VALUE = r"\s*(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|[^'(),;\s][^'(),;]*+)\s*"
-TUPLE = rf"\({_VALUE}(?:,{_VALUE})*+\)"
+
+
+def field_pattern(quoted: str) -> str:
+    """One field of a tuple: a string of the form ``quoted``, or a bare word."""
+    return rf"\s*{quoted}\s*|[^,']+"
+
+
+def tuple_pattern(quoted: str) -> str:
+    """A tuple in brackets whose strings have the form ``quoted``."""
+    value = rf"\s*(?:{quoted}|[^'(),;\s][^'(),;]*+)\s*"
+    return rf"\({value}(?:,{value})*+\)"
+
+
+TUPLE = tuple_pattern(ESCAPED)
+# A line of nothing but tuples, once each of them is replaced by \x01 and white space is gone.
+ONLY_TUPLES = "\\A,?\x01(?:,\x01)*+[,;]?\\z"
 # Escapes other than the escaped backslash.  Before any further character a backslash means nothing.
 PLAIN_ESCAPES = [("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ("\\", "")]
-# MySQL has three more, for characters that do not print.
-ESCAPES = [("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b"), *PLAIN_ESCAPES]
+# MySQL has more: the doubled quote, and three for characters that do not print.
+ESCAPES = [("''", "'"), ("\\0", "\x00"), ("\\Z", "\x1a"), ("\\b", "\b"), *PLAIN_ESCAPES]
 
 # Lines whose statement is found together; only the last statement of each block goes further.
 LINES_PER_BLOCK = 100_000
@@ -119,19 +134,32 @@ def _value(token: Column, escapes: list[tuple[str, str]] = ESCAPES) -> Column:
             .otherwise(token))
 
 
-def dump_tuples(spark: SparkSession, path: str, tables,
-                broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """(table, fields): the raw field texts of every tuple of the named tables."""
-    body = F.regexp_replace("line", OPENING, "")
-    lines = dump_lines(spark, path, broadcast_limit).filter(F.col("table").isin(*tables)) \
-        .withColumn("body", body).filter(F.col("body").rlike(r"^\s*,?\s*\("))
-    return lines.select("table", F.explode(F.regexp_extract_all("body", F.lit(TUPLE), 0)).alias("tuple")) \
-        .select("table", _fields(F.col("tuple")).alias("fields"))
+def dump_statements(spark: SparkSession, path: str, tables,
+                    broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """(table, line, tuples): the raw field texts of each line's tuples, for the named tables.
 
+    ``tuples`` is null where a line holds anything else, such as a string that never ends.
+    """
+    pattern = tuple_pattern(DOUBLED)
+    marked = F.regexp_replace(F.regexp_replace("body", pattern, "\x01"), r"\s+", "")
+    return (dump_lines(spark, path, broadcast_limit).filter(F.col("table").isin(*tables))
+            .withColumn("body", F.regexp_replace("line", OPENING, ""))
+            .filter(F.col("body").rlike(r"^\s*,?\s*\("))
+            .select("table", "line", F.when(marked.rlike(ONLY_TUPLES), F.transform(
+                F.regexp_extract_all("body", F.lit(pattern), F.lit(0)), lambda row: _fields(row, DOUBLED)))
+                .alias("tuples")))
+
+
+def dump_tuples(statements: DataFrame) -> DataFrame:
+    """(table, fields) of every tuple; a line that can't be read fails the job."""
+    read = F.coalesce("tuples", F.raise_error(F.concat(
+        F.lit("table "), "table", F.lit(": a line of the dump can't be read: "), F.substring("line", 1, 200))))
+    return statements.select("table", F.explode(read).alias("fields"))
 
-def _fields(row: Column) -> Column:
+
+def _fields(row: Column, quoted: str = ESCAPED) -> Column:
     """The field texts of one tuple in brackets."""
-    return F.regexp_extract_all(F.substring(row, F.lit(2), F.length(row) - 2), F.lit(FIELD), 0)
+    return F.regexp_extract_all(F.substring(row, F.lit(2), F.length(row) - 2), F.lit(field_pattern(quoted)), F.lit(0))
 
 
 def statement_lines(lines: DataFrame) -> DataFrame:
@@ -148,7 +176,7 @@ def statement_lines(lines: DataFrame) -> DataFrame:
     parsed = (lines.select("line_no", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
                            opened.alias("opened"), F.regexp_replace("text", OPENING, "").alias("body"))
               .withColumn("marked", marked)
-              .withColumn("readable", F.col("marked").rlike("\\A,?\x01(?:,\x01)*+[,;]?\\z"))
+              .withColumn("readable", F.col("marked").rlike(ONLY_TUPLES))
               # The statement that is open after the line: "" for none, null for no change.
               .withColumn("after", F.when((F.col("readable") | (F.col("marked") == ";"))
                                           & F.col("marked").endswith(";"), "").otherwise(F.col("opened"))))
@@ -171,17 +199,21 @@ def statement_rows(lines: DataFrame) -> DataFrame:
                     F.transform(_fields(F.col("col")), lambda x: _value(F.trim(x), PLAIN_ESCAPES)).alias("fields")))
 
 
+def unquoted(fields: Column) -> Column:
+    """The values of a tuple's raw field texts."""
+    return F.transform(fields, lambda field: _value(F.trim(field)))
+
+
 def typed_rows(tuples: DataFrame, name: str, schema: StructType) -> DataFrame:
-    """The tuples of one table as rows of its schema; a wrong field count fails the job."""
+    """The tuples of one table, as values, in rows of its schema; a wrong field count fails the job."""
     width = len(schema.fields)
     checked = F.when(F.size("fields") == width, F.col("fields")).otherwise(
         F.raise_error(F.concat(F.lit(f"table {name}: a tuple has "),
                                F.size("fields").cast("string"),
                                F.lit(f" fields, declared {width}"))))
     rows = tuples.filter(F.col("table") == name).select(checked.alias("fields"))
-    return rows.select(*[
-        _value(F.trim(F.get("fields", i))).cast(field.dataType).alias(field.name)
-        for i, field in enumerate(schema.fields)])
+    return rows.select(*[F.get("fields", i).cast(field.dataType).alias(field.name)
+                         for i, field in enumerate(schema.fields)])
 
 
 def read_dump_rows(spark: SparkSession, path: str, schemas: Mapping[str, StructType],
@@ -190,9 +222,10 @@ def read_dump_rows(spark: SparkSession, path: str, schemas: Mapping[str, StructT
 
     Tables of the dump that are not in ``schemas`` are skipped; a table with
     no rows in the dump comes back empty.  Each returned table reads the dump
-    again; to load many tables, stage ``dump_tuples`` once instead.
+    again; to load many tables, stage ``dump_statements`` once instead.
     """
     if not schemas:
         return {}
-    tuples = dump_tuples(spark, path, list(schemas), broadcast_limit)
+    tuples = dump_tuples(dump_statements(spark, path, list(schemas), broadcast_limit)) \
+        .withColumn("fields", unquoted(F.col("fields")))
     return {name: typed_rows(tuples, name, schema) for name, schema in schemas.items()}
