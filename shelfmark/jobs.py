@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.plans import (citations, files, groups, health, integrity, magazines, origins,
+from shelfmark.plans import (citations, details, files, groups, health, integrity, magazines, origins,
                              partner_feed, reviews, search, stats, tags)
 from shelfmark.plans.parallel import union_all
 from shelfmark.plans.report import rule_findings, sort_findings
@@ -281,6 +281,10 @@ def identical_tag_sets(spark, location): return tags.identical_tag_sets(_cat(spa
 def tag_membership_problems(spark, location): return tags.tag_membership_problems(_cat(spark, location))
 
 
+def unrecognised_links(spark, location): return details.unrecognised_links(_cat(spark, location))
+def duplicate_ports(spark, location): return details.duplicate_ports(_cat(spark, location))
+
+
 # ------------------------------------------------------------- quality rules
 
 def _rule(name):
