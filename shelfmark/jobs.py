@@ -10,12 +10,15 @@ put their output under ``out_dir``, by default a folder inside the session's
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators.changes import changed_lists, merged_lists
+from shelfmark.operators.registry import registered
 from shelfmark.plans import (citations, details, files, groups, health, integrity, magazines, origins,
-                             partner_feed, reviews, search, stats, tags)
+                             partner_feed, review_runs, reviews, search, stats, tags)
 from shelfmark.plans.parallel import union_all
 from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
@@ -158,16 +161,74 @@ def reconcile_partner_links(spark, location): return partner_feed.reconcile_part
 def reconcile_port_links(spark, location): return partner_feed.reconcile_port_links(_cat(spark, location))
 
 
+def _own_root(spark, location: str, job: str, out_dir: str | None) -> str:
+    """A folder for what a job keeps from run to run, one for each catalogue."""
+    return f"{_output_root(spark, job, out_dir)}/{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+
+
+def register_parties(spark, location, out_dir: str | None = None) -> DataFrame:
+    """Give the partner site's parties that no tag is named after lasting ids; return them all.
+
+    The ids are kept below ``out_dir``: a later run for the same location gives a party the same id.
+    """
+    cat = _cat(spark, location)
+    parties = partner_feed.unknown_parties(cat)
+    highest = cat.tags.agg(F.max("id")).first()[0] or 0
+    ids = registered(parties, _own_root(spark, location, "party_ids", out_dir), highest)
+    return parties.join(ids, "name").select(F.col("name").alias("party_name"), F.col("id").alias("tag_id"), "link")
+
+
 def import_party_memberships(spark, location, out_dir: str | None = None) -> DataFrame:
-    """Write the party items that tags lack, with the tags and categories they need; return the items."""
+    """Write the party items that tags lack, with the tags and categories they need; return the items.
+
+    The written items carry the ids of their tags; new tags get theirs from ``register_parties``.
+    """
     cat = _cat(spark, location)
     folder = new_snapshot(_output_root(spark, "party_memberships", out_dir))
-    write_tables({"memberships": partner_feed.party_memberships(cat)}, folder)
+    write_tables({"tags": register_parties(spark, location, out_dir).select(
+        F.col("tag_id").alias("id"), F.col("party_name").alias("name"), F.lit("D").alias("tagtype_id"), "link")}, folder)
+    tags = (cat.tags.select("id", F.rtrim("name").alias("party_name"))
+            .unionByName(spark.read.parquet(f"{folder}/tags").select("id", F.col("name").alias("party_name")))
+            .groupBy("party_name").agg(F.min("id").alias("tag_id")))
+    write_tables({"memberships": partner_feed.party_memberships(cat).join(tags, "party_name", "left")}, folder)
     memberships = spark.read.parquet(f"{folder}/memberships")
-    write_tables({"tags": partner_feed.missing_party_tags(cat, memberships),
-                  "categories": partner_feed.missing_categories(cat, memberships)}, folder)
+    write_tables({"categories": partner_feed.missing_categories(cat, memberships)}, folder)
+    commit_snapshot(spark, folder)
+    return memberships.select("entry_id", "party_name", "category", "member_seq", "variant")
+
+
+def replace_site_links(spark, location, out_dir: str | None = None) -> DataFrame:
+    """Replace the links to the partner site by those in its records; return all links of the catalogue.
+
+    Only entries whose links to the site change are written; the rest is read from the catalogue.
+    """
+    cat = _cat(spark, location)
+    folder = new_snapshot(_output_root(spark, "site_links", out_dir))
+    links = cat.entry_details.select("entry_id", F.inline("webrefs")).filter("link is not null")
+    own = links.filter(F.col("website_id") == partner_feed.PARTNER_SITE)
+    write_tables({"changes": changed_lists(own, partner_feed.latest_site_links(cat), "entry_id", "link")}, folder)
+    commit_snapshot(spark, folder)
+    site = F.lit(partner_feed.PARTNER_SITE).cast("bigint")
+    return (links.filter(~F.col("website_id").eqNullSafe(site)).select("entry_id", "website_id", "link").distinct()
+            .unionByName(merged_lists(own, spark.read.parquet(f"{folder}/changes"), "entry_id", "link")
+                         .select("entry_id", site.alias("website_id"), "link")))
+
+
+def retract_reviews(spark, location, runs: Sequence[DataFrame], out_dir: str | None = None) -> DataFrame:
+    """Merge reviews into the magazine references run by run, then take the last run back.
+
+    ``runs`` holds the reviews of each run; those without entry or issue are left out.
+    Both states are written; the references that are left are returned with their history.
+    """
+    folder = new_snapshot(_output_root(spark, "review_runs", out_dir))
+    history = review_runs.with_history(_cat(spark, location).magrefs)
+    for run, reviews_of_run in enumerate(runs, 1):
+        usable = reviews_of_run.filter("game_id is not null and issue_id is not null")
+        write_tables({f"run={run}": review_runs.merge_run(history, usable, run)}, folder)
+        history = spark.read.parquet(f"{folder}/run={run}")
+    write_tables({"restored": review_runs.retract_run(history, len(runs))}, folder)
     commit_snapshot(spark, folder)
-    return memberships
+    return spark.read.parquet(f"{folder}/restored")
 
 
 def merge_reviews(spark, location, out_dir: str | None = None) -> DataFrame:
@@ -271,8 +332,7 @@ def latest_file_scan(spark, location, out_dir: str | None = None,
     Each location has its own state folder, so a call after a stop goes on where
     the last one ended and reads only what it had not finished.
     """
-    name = hashlib.sha256(location.encode()).hexdigest()[:16]
-    run_dir = f"{_output_root(spark, 'file_scan', out_dir)}/{name}"
+    run_dir = _own_root(spark, location, "file_scan", out_dir)
     run_file_scan(spark, table_path(location, "stored_files"), run_dir, max_files_per_trigger)
     return current_file_state(spark, run_dir)
 

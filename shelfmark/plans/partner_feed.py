@@ -160,14 +160,24 @@ def party_memberships(cat: Catalog) -> DataFrame:
             .select("entry_id", "party_name", "category", "member_seq", "variant").distinct())
 
 
-def missing_party_tags(cat: Catalog, memberships: DataFrame) -> DataFrame:
-    """(name, tagtype_id, link): parties among the memberships that no tag is named after."""
-    sites = (_productions(cat).select(F.inline("parties"))
-             .groupBy(F.rtrim("party_name").alias("name"))
-             .agg(F.min(F.when(F.col("party_website") != "", F.col("party_website"))).alias("link")))
-    return (memberships.select(F.col("party_name").alias("name")).distinct()
-            .join(cat.tags.select(F.rtrim("name").alias("name")), "name", "left_anti")
-            .join(sites, "name", "left").select("name", F.lit("D").alias("tagtype_id"), "link"))
+def unknown_parties(cat: Catalog) -> DataFrame:
+    """(name, link): parties that productions of existing entries went to and that no tag is named after.
+
+    ``link`` is a website that any production gives for the party.
+    """
+    parties = _productions(cat).select("production_id", F.inline("parties")).withColumn("name", F.rtrim("party_name"))
+    sites = parties.groupBy("name").agg(F.min(F.when(F.col("party_website") != "", F.col("party_website"))).alias("link"))
+    tied = _tied(cat, _site_links(cat, PARTNER_SITE)).select("production_id").distinct()
+    return (parties.join(tied, "production_id", "left_semi").select("name").filter("name is not null").distinct()
+            .join(cat.tags.select(F.rtrim("name").alias("name")), "name", "left_anti").join(sites, "name"))
+
+
+def latest_site_links(cat: Catalog) -> DataFrame:
+    """(entry_id, link): the links between existing entries and productions by the partner's records."""
+    links = _productions(cat).select("production_id", F.inline("links")).filter("link_class = 'Catalogue'")
+    return (links.withColumn("entry_text", F.trim("parameter"))
+            .join(_entry_ids(cat).withColumn("entry_text", F.col("entry_id").cast("string")), "entry_text")
+            .select("entry_id", _production_page(F.col("production_id")).alias("link")).distinct())
 
 
 def missing_categories(cat: Catalog, memberships: DataFrame) -> DataFrame:

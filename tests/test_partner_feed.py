@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import catalog, frame
-from shelfmark.plans import partner_feed, reviews
+from shelfmark import jobs
+from shelfmark.operators.changes import changed_lists, merged_lists
+from shelfmark.operators.registry import registered
+from shelfmark.plans import partner_feed, review_runs, reviews
 from shelfmark.sources.dumps import statement_lines, statement_rows
+from shelfmark.sources.snapshots import latest_snapshot
 
 PAGE, THIRD = partner_feed.PRODUCTION_PAGE, partner_feed.THIRD_PAGE
 
@@ -77,10 +81,60 @@ def test_party_items_that_no_tag_holds(spark):
     assert rows(found) == sorted([
         (1, "Old Party", "LowEnd Demo", 3, "normal results"), (1, "New Party", "Demo", None, "*"),
         (1, "New Party", None, None, "*"), (1, "New Party", "Invitation", None, "*")], key=repr)
-    assert rows(partner_feed.missing_party_tags(cat, found)) == [("New Party", "D", None)]
+    assert rows(partner_feed.unknown_parties(cat)) == [("New Party", None)]
     assert rows(partner_feed.missing_categories(cat, found)) == [("Demo",), ("Invitation",), ("LowEnd Demo",)]
 
 
+def test_parties_keep_their_ids(spark, tmp_path):
+    def run(folder, parties, tags=()):
+        cat = catalog(spark, entries=[{"id": 1}], entry_details=[{"entry_id": 1, "webrefs": [(f"{PAGE}10", 48)]}],
+                      tags=[{"id": 7, "name": "Known  ", "tagtype_id": "S", "members": []}, *tags],
+                      partner_feed=[production(10, parties=[(name, site, role, None, None) for name, site, role in parties]),
+                                    production(11, parties=[("Far", "", "release", None, None), ("b", "b.example", "release", None, None)])])
+        names = partner_feed.unknown_parties(cat)
+        return rows(registered(names, str(folder), 7).join(names, "name"))
+
+    first = run(tmp_path, [("b ", "", "release"), ("a", "", "placing"), (None, "", "release"), ("Known", "", "placing"),
+                           ("É", "", "invitation"), ("a", "a.example", "release"), ("B", None, "release")])
+    assert first == [("B", 8, None), ("a", 9, "a.example"), ("b", 10, "b.example"), ("É", 11, None)]
+    assert run(tmp_path, [("A", "", "release"), ("b", "", "release")]) == [("A", 12, None), ("b", 10, "b.example")]
+    assert run(tmp_path, [("É", "", "release"), ("AA", "", "release")]) == [("AA", 13, None), ("É", 11, None)]
+
+
+def test_written_memberships_carry_tag_ids(spark, sf001, tmp_path):
+    ids = []
+    for run in range(2):
+        jobs.import_party_memberships(spark, sf001, str(tmp_path))
+        folder = latest_snapshot(spark, f"{tmp_path}")
+        ids.append(rows(spark.read.parquet(f"{folder}/memberships").select("party_name", "tag_id").distinct()))
+    assert ids[0] == ids[1] and ids[0] and all(tag_id for _, tag_id in ids[0])
+
+
+def test_only_changed_links_are_written(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, "c"), (4, None)], "entry_id long, link string")
+    new = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (2, "x"), (5, "y")], "entry_id long, link string")
+    changes = changed_lists(old, new, "entry_id", "link")
+    assert rows(changes) == [(2, ["x"]), (3, []), (5, ["y"])]
+    assert rows(merged_lists(old, changes, "entry_id", "link")) == [(1, "a"), (1, "b"), (2, "x"), (5, "y")]
+
+
+def test_retracted_runs_leave_nothing(spark):
+    ref = {"referencetype_id": 10, "score_group": "", "is_original": 0}
+    own = frame(spark, "magrefs", [{"id": 1, "entry_id": 1, "issue_id": 1, "page": 5, "review_id": 70, "award_id": 3, **ref},
+                                   {"id": 2, "entry_id": 2, "issue_id": 1, "page": 0, "award_id": 999, **ref}])
+    feed = lambda *made: reviews.partner_reviews(frame(spark, "partner_feed", [
+        {"record_id": n, "kind": "review", "entry_id": entry, "issue_id": 1, "review": (text, page, award, [], [], None, None, None)}
+        for n, entry, page, text, award in made]))
+    start = review_runs.with_history(own)
+    one = review_runs.merge_run(start, feed((1, 1, "5", 11, 999), (2, 3, "7", 12, 4)), 1)
+    two = review_runs.merge_run(one, feed((3, 2, "x", 13, None), (4, 3, "7", 14, 5), (5, 3, "7", 15, 6)), 2)
+    state = lambda table: rows(table.select("entry_id", "page", "review_id", "award_id", "added_by"))
+    assert state(one) == sorted([(1, 5, 11, None, None), (2, 0, None, 999, None), (3, 7, 12, 4, 1)], key=repr)
+    assert state(two) == sorted([(1, 5, None, None, None), (2, 0, 13, None, None), (3, 7, 14, 5, 1), (3, 7, 15, 6, 2)], key=repr)
+    assert rows(review_runs.retract_run(two, 2)) == rows(one.select(*two.columns))
+    assert rows(review_runs.retract_run(one, 1).select(*own.columns)) == rows(own)
+
+
 def test_dump_statements_over_several_blocks(spark):
     lines = [(1, "CREATE TABLE `t` ("), (2, "(1,2)"), (3, "insert into `t` (`a`, `b`) VALUES (1,'x),(y;'),"),
              (150_000, r"(2,'it\'s\\n\n'), (3,NULL),"), (350_000, "broken 'line"), (350_001, ""),
