@@ -28,7 +28,7 @@ from shelfmark.sources import sql_export
 from shelfmark.sources.dumps import (dump_statements, dump_tuples, statement_lines, statement_rows, typed_rows,
                                      unquoted)
 from shelfmark.sources.schemas import CATALOG_SCHEMAS
-from shelfmark.sources.snapshots import commit_snapshot, exists, new_snapshot, write_tables
+from shelfmark.sources.snapshots import commit_snapshot, exists, file_versions, new_snapshot, write_tables
 from shelfmark.streaming.file_scan import current_file_state, run_file_scan
 
 # Search term used when a search job is run without one.
@@ -161,9 +161,9 @@ def reconcile_partner_links(spark, location): return partner_feed.reconcile_part
 def reconcile_port_links(spark, location): return partner_feed.reconcile_port_links(_cat(spark, location))
 
 
-def _own_root(spark, location: str, job: str, out_dir: str | None) -> str:
-    """A folder for what a job keeps from run to run, one for each catalogue."""
-    return f"{_output_root(spark, job, out_dir)}/{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+def _own_root(spark, source: str, job: str, out_dir: str | None) -> str:
+    """A folder for what a job keeps from run to run, one for each source."""
+    return f"{_output_root(spark, job, out_dir)}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
 def register_parties(spark, location, out_dir: str | None = None) -> DataFrame:
@@ -326,14 +326,16 @@ def archive_reconcile(spark, location): return files.archive_reconcile(_cat(spar
 
 
 def latest_file_scan(spark, location, out_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, run: str | None = None) -> DataFrame:
     """Stream the storage listing into per-file state; return the state after all rows.
 
-    Each location has its own state folder, so a call after a stop goes on where
-    the last one ended and reads only what it had not finished.
+    A call after a stop goes on where the last one ended, as long as the listing consists of the
+    same files.  Where files are only ever added, name the ``run``: its state then stays
+    valid, and a later call reads just the new files.
     """
-    run_dir = _own_root(spark, location, "file_scan", out_dir)
-    run_file_scan(spark, table_path(location, "stored_files"), run_dir, max_files_per_trigger)
+    source = table_path(location, "stored_files")
+    run_dir = _own_root(spark, run or "\n".join([source, *file_versions(spark, source)]), "file_scan", out_dir)
+    run_file_scan(spark, source, run_dir, max_files_per_trigger)
     return current_file_state(spark, run_dir)
 
 
@@ -410,13 +412,14 @@ archive_download_links = _rule("archive_download_links")
 
 def health_report(spark, location, rules: list[str] | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Every quality finding as (severity, rule, entry_id, details), sorted.
+    """Every quality finding as (severity, rule, entry_id, title, message, details), sorted.
 
     The findings are written once to a new folder and sorted from there: a
     global sort samples its input before the shuffle, and sampling the small
     written findings is cheaper than running every rule a second time.
     """
     folder = new_snapshot(_output_root(spark, "health_report", out_dir))
-    write_tables({"findings": rule_findings(_cat(spark, location), rules)}, folder)
+    cat = _cat(spark, location)
+    write_tables({"findings": rule_findings(cat, rules)}, folder)
     commit_snapshot(spark, folder)
-    return sort_findings(spark.read.parquet(f"{folder}/findings"))
+    return sort_findings(cat, spark.read.parquet(f"{folder}/findings"))

@@ -3,52 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-# Groups up to this size are paired directly; larger ones go through the
-# value-rank join below, which only forms pairs that already differ in value.
-DIRECT_PAIR_LIMIT = 64
 
 
 def order_inversions(df: DataFrame, keys: Sequence[str], seq: str, value: str) -> DataFrame:
     """Every pair (r1, r2) of one group with r1.seq < r2.seq and r1.value > r2.value.
 
-    Small groups use a self-join on the group keys.  For large groups each
-    row is repeated once per smaller value present in the data (values are
-    ranked first, so the fan-out is bounded by the number of distinct
-    values) and joined on (group, value rank): every pair formed already has
-    a lower value on the right, so the work stays proportional to the answer
-    rather than to the square of the group.  Nulls never compare.
+    The rows are joined to themselves on the group; the join drops all other pairs as it
+    meets them.  Nulls never compare.
     """
     rows = df.filter(F.col(value).isNotNull()).select(*keys, seq, value)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    rows = rows.join(sizes, on=list(keys))
-
-    def pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        l, r = left.alias("l"), right.alias("r")
-        cond = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in on]
-        cond += [F.col(f"l.{seq}") < F.col(f"r.{seq}"), F.col(f"l.{value}") > F.col(f"r.{value}")]
-        return l.join(r, cond).select(*[F.col(f"l.{k}").alias(k) for k in keys],
-                                      F.col(f"l.{seq}").alias("seq1"),
-                                      F.col(f"l.{value}").alias("value1"),
-                                      F.col(f"r.{seq}").alias("seq2"),
-                                      F.col(f"r.{value}").alias("value2"))
-
-    small = rows.filter(F.col("_n") <= DIRECT_PAIR_LIMIT).drop("_n")
-    direct = pairs(small, small, list(keys))
-
-    large = rows.filter(F.col("_n") > DIRECT_PAIR_LIMIT).drop("_n")
-    # Dense rank of every distinct value: one row per value, so for a 16-bit
-    # column at most 65,536 rows, which is what makes the broadcast safe.
-    ranks = large.select(value).distinct().select(
-        value, (F.dense_rank().over(Window.orderBy(value)) - 1).alias("_rank"))
-    ranked = large.join(F.broadcast(ranks), on=value)
-    lower_ranks = F.when(F.col("_rank") > 0, F.sequence(F.lit(0), F.col("_rank") - 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    fanned = ranked.withColumn("_target", F.explode(lower_ranks)) \
-        .drop("_rank").withColumnRenamed("_target", "_rank")
-    ranked_pairs = pairs(fanned, ranked, [*keys, "_rank"])
-    return direct.unionByName(ranked_pairs)
+    one, two = rows.alias("one"), rows.alias("two")
+    inverted = reduce(Column.__and__, (F.col(f"one.{key}") == F.col(f"two.{key}") for key in keys),
+                      (F.col(f"one.{seq}") < F.col(f"two.{seq}")) & (F.col(f"one.{value}") > F.col(f"two.{value}")))
+    return one.join(two, inverted).select(
+        *(F.col(f"one.{key}").alias(key) for key in keys),
+        F.col(f"one.{seq}").alias("seq1"), F.col(f"one.{value}").alias("value1"),
+        F.col(f"two.{seq}").alias("seq2"), F.col(f"two.{value}").alias("value2"))

@@ -314,13 +314,12 @@ def covertape_date_conflicts(cat: Catalog) -> DataFrame:
                   .select("id", "title", "issue_id"))
     candidates = _lacks(candidates, originals, "id", "entry_id").join(issues, on="issue_id")
     first = cat.releases.filter(F.col("release_seq") == 0) \
-        .select(F.col("entry_id").alias("id"), "release_year", "release_month", "release_day")
-    differs = (candidates.join(first, on="id")
-               .filter(~(F.col("release_year").eqNullSafe(F.col("date_year"))
-                         & F.col("release_month").eqNullSafe(F.col("date_month"))
-                         & F.col("release_day").eqNullSafe(F.col("date_day"))))
-               .select("id").distinct())
-    return candidates.join(differs, on="id", how="left_semi").select("id", "title", "issue_id")
+        .select(F.col("entry_id").alias("released_id"), "release_year", "release_month", "release_day")
+    differs = ~(F.col("release_year").eqNullSafe(F.col("date_year"))
+                & F.col("release_month").eqNullSafe(F.col("date_month"))
+                & F.col("release_day").eqNullSafe(F.col("date_day")))
+    return (candidates.join(first, (F.col("id") == F.col("released_id")) & differs, "left_semi")
+            .select("id", "title", "issue_id"))
 
 
 # ---------------------------------------------------------------- files
@@ -501,8 +500,11 @@ def editor_genre_conflicts(cat: Catalog) -> DataFrame:
 
 
 def _original_entries(cat: Catalog) -> DataFrame:
+    """(entry_id) of entries first published in a container, a magazine or, as a listing, a book."""
     return (cat.contents.filter(F.col("is_original") == 1).select("entry_id")
             .unionByName(cat.magrefs.filter(F.col("is_original") == 1).select("entry_id"))
+            .unionByName(cat.entry_details.filter(F.exists("typeins", lambda book: book["is_original"] == 1))
+                         .select("entry_id"))
             .filter(F.col("entry_id").isNotNull()).distinct())
 
 

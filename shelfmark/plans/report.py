@@ -2,17 +2,19 @@
 
 Every rule's rows are cast to one shape: severity, rule name, the entry the
 finding is about (NULL for findings about labels, issues, magazines or
-files) and the remaining columns as JSON text.  The union is sorted by entry
+files) with its title, what the rule looks for, and the remaining columns as JSON text.  The union is sorted by entry
 id and details; the sort is a range-partitioned shuffle, so it scales with
 the number of findings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.plans import health
+from shelfmark.plans import details, health, tags
 from shelfmark.plans.parallel import build_all, union_all
 from shelfmark.sources.catalog import Catalog
 
@@ -54,6 +56,10 @@ RULES = [
     ("hardware_relation_conflict", "error", "entry_id"),
     ("small_machine_loading_screens", "error", "entry_id"),
     ("archive_download_links", "error", "entry_id"),
+    ("identical_tag_sets", "error", None),
+    ("tag_membership_problems", "error", None),
+    ("unrecognised_links", "error", "entry_id"),
+    ("duplicate_ports", "error", "entry_id"),
     ("original_publisher_conflicts", None, "id"),
     ("team_member_not_person", "warning", "entry_id"),
     ("needless_title_qualifiers", "warning", "id"),
@@ -80,7 +86,16 @@ def _finding(df: DataFrame, rule: str, severity: str | None, entry_col: str | No
 
 # Tables the rules read; opened before the rule plans are built side by side.
 RULE_TABLES = ["entries", "releases", "authors", "publishers", "contents", "relations",
-               "magrefs", "downloads", "issues", "magazines", "cat_labels"]
+               "magrefs", "downloads", "issues", "magazines", "cat_labels", "tags", "entry_details"]
+
+
+def _rule(name: str) -> Callable[[Catalog], DataFrame]:
+    return next(getattr(module, name) for module in (health, tags, details) if hasattr(module, name))
+
+
+def rule_message(name: str) -> str:
+    """What a rule reports, in one line."""
+    return _rule(name).__doc__.strip().splitlines()[0]
 
 
 def rule_findings(cat: Catalog, rules: list[str] | None = None,
@@ -94,14 +109,19 @@ def rule_findings(cat: Catalog, rules: list[str] | None = None,
     for name in RULE_TABLES:
         cat[name]
     return union_all(build_all(
-        [lambda rule=rule: _finding(getattr(health, rule[0])(cat), *rule) for rule in selected],
+        [lambda rule=rule: _finding(_rule(rule[0])(cat), *rule) for rule in selected],
         parallelism))
 
 
-def sort_findings(findings: DataFrame) -> DataFrame:
-    return findings.orderBy(F.col("entry_id").asc_nulls_first(), "details", "rule")
+def sort_findings(cat: Catalog, findings: DataFrame) -> DataFrame:
+    """``findings`` with the title of their entry and the message of their rule, sorted."""
+    message = F.create_map(*(F.lit(text) for rule in RULES for text in (rule[0], rule_message(rule[0]))))
+    titles = cat.entries.select(F.col("id").alias("entry_id"), "title").dropDuplicates(["entry_id"])
+    return (findings.join(titles, "entry_id", "left")
+            .select("severity", "rule", "entry_id", "title", message[F.col("rule")].alias("message"), "details")
+            .orderBy(F.col("entry_id").asc_nulls_first(), "details", "rule"))
 
 
 def health_report(cat: Catalog, rules: list[str] | None = None) -> DataFrame:
-    """(severity, rule, entry_id, details) of every finding, sorted by entry id then details."""
-    return sort_findings(rule_findings(cat, rules))
+    """(severity, rule, entry_id, title, message, details) of every finding, by entry id, then details."""
+    return sort_findings(cat, rule_findings(cat, rules))

@@ -24,8 +24,6 @@ REVIEW_TYPE = 10
 NO_AWARD = 999
 # Score categories that always mark the overall score when they come last.
 OVERALL_CATEGORIES = ["Ace Rating", "ACE Rating", "Verdict"]
-# "Overall..." categories that are one reviewer's score, not the overall one.
-REVIEWER_OVERALLS = ["Overall (Richard Eddy)", "Overall (Dominic Handy)"]
 # Marker in comments that stands for a paragraph break.
 PARAGRAPH_MARK = "¬"
 
@@ -156,20 +154,21 @@ def review_scores(matched: DataFrame, source_scores: DataFrame) -> DataFrame:
                     F.when(comments != "", comments).alias("comments")))
 
 
+def _sums_up(place: Column, header: Column, score: Column) -> Column:
+    """Whether a review's last score is its overall one."""
+    return (score != "") & ((place == 1) | header.isin(*OVERALL_CATEGORIES)
+                            | (header.startswith("Overall") & ~score.endswith("K)")))
+
+
 def flag_overall(scores: DataFrame) -> DataFrame:
     """Scores with the overall one flagged: a reference's last score, when it looks overall.
 
-    It qualifies at position 1, as one of the overall categories, or as an
-    "Overall..." category (other than a single reviewer's) whose score is
-    present and does not end in "K)".  Flags already set stay set.
+    The rule is that of ``overall_score``.  Flags already set stay set.
     """
-    last = F.max("score_seq").over(Window.partitionBy("magref_id"))
-    category, score = F.col("category"), F.col("score")
-    overall = ((F.col("score_seq") == 1) | category.isin(*OVERALL_CATEGORIES)
-               | (category.startswith("Overall") & ~category.isin(*REVIEWER_OVERALLS)
-                  & score.isNotNull() & ~score.endswith("K)")))
-    flagged = F.when((F.col("score_seq") == last) & overall, F.lit(1).cast("byte")) \
-        .otherwise(F.col("is_overall"))
+    row = F.struct("score_seq", "category", "score")
+    last = F.max(row).over(Window.partitionBy("magref_id"))
+    flagged = F.when(row.eqNullSafe(last) & _sums_up(F.col("score_seq"), F.col("category"), F.col("score")),
+                     F.lit(1).cast("byte")).otherwise(F.col("is_overall"))
     return scores.withColumn("is_overall", flagged)
 
 
@@ -317,10 +316,7 @@ def overall_score(scores: Column) -> Column:
         s["header_order"].alias("place"), s["review_header"].alias("header"),
         F.concat(F.coalesce(F.trim(s["review_score"]), F.lit("")),
                  F.coalesce(F.trim(s["score_suffix"]), F.lit(""))).alias("score"))))
-    header, score = last["header"], last["score"]
-    sums_up = ((last["place"] == 1) | header.isin(*OVERALL_CATEGORIES)
-               | (header.startswith("Overall") & ~score.endswith("K)")))
-    return F.when((score != "") & sums_up, score)
+    return F.when(_sums_up(last["place"], last["header"], last["score"]), last["score"])
 
 
 def review_captions(reviews: DataFrame, matched: DataFrame) -> DataFrame:

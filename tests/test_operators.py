@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import catalog
@@ -206,3 +207,14 @@ def test_ordinal_across_partitions(spark):
     got = sorted((r.ordinal, r.name) for r in ordinal(df, ["name"]).collect())
     assert [o for o, _ in got] == list(range(1, 501))
     assert [n for _, n in got] == sorted(names)
+
+
+def test_a_part_file_without_a_column_fails(spark, sf001, tmp_path):
+    from shelfmark.sources.catalog import CatalogSchemaError, read_table
+    table = read_table(spark, sf001, "releases")
+    table.write.parquet(str(tmp_path / "releases.parquet"))
+    assert read_table(spark, str(tmp_path), "releases").count() == table.count()
+    table.write.parquet(str(tmp_path / "old" / "releases.parquet"))
+    table.drop("currency_id").write.mode("append").parquet(str(tmp_path / "old" / "releases.parquet"))
+    with pytest.raises(CatalogSchemaError, match="releases: missing column currency_id"):
+        read_table(spark, str(tmp_path / "old"), "releases")

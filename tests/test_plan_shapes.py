@@ -14,7 +14,7 @@ from shelfmark import jobs
 
 # Jobs that write before returning; the rules of the health report are checked one by one.
 WRITING = {"rebuild_search_tables", "validate_file_listing", "import_file_listing",
-           "latest_file_scan", "health_report"}
+           "latest_file_scan", "health_report", "retract_reviews"}
 NESTED_LOOP_ALLOWED = {"needless_label_qualifiers", "needless_title_qualifiers"}
 
 

@@ -185,6 +185,9 @@ def test_health_report_holds_every_finding_in_order(spark, sf001):
     keys = [(r.entry_id is not None, r.entry_id or 0, r.details, r.rule) for r in got]
     assert keys == sorted(keys)
     assert {r.severity for r in got} == {"error", "warning"}
+    titles = {r.id: r.title for r in cat.entries.collect()}
+    assert all(r.title == titles.get(r.entry_id) for r in got)
+    assert {r.message for r in got if r.rule == names[0]} == {health.author_sequence_gaps.__doc__}
 
 
 def test_written_health_report_matches_the_plan(spark, sf001, tmp_path):

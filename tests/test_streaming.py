@@ -44,3 +44,18 @@ def test_single_file_source(spark, sf001, tmp_path):
     run_file_scan(spark, f"{sf001}/stored_files.parquet", run_dir)
     got = current_file_state(spark, run_dir)
     assert got.count() == read_table(spark, sf001, "stored_files").select("file_link").distinct().count()
+
+
+def test_a_replaced_listing_starts_anew(spark, tmp_path):
+    from shelfmark import jobs
+    path = str(tmp_path / "catalogue" / "stored_files.parquet")
+    listing = lambda *links: spark.createDataFrame(
+        [(link, 1, None, None) for link in links], "file_link string, file_size long, file_md5 string, scanned_at timestamp")
+    scans = lambda **kwargs: {r.file_link: r.scans for r in jobs.latest_file_scan(
+        spark, str(tmp_path / "catalogue"), str(tmp_path / "out"), **kwargs).collect()}
+    listing("/a", "/a", "/b").write.parquet(path)
+    assert scans() == scans() == scans(run="daily") == {"/a": 2, "/b": 1}
+    listing("/c").write.mode("append").parquet(path)
+    assert scans(run="daily") == {"/a": 2, "/b": 1, "/c": 1}
+    listing("/a").write.mode("overwrite").parquet(path)
+    assert scans() == {"/a": 1}
