@@ -22,11 +22,12 @@ class throughout and are never compared.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.rows import ROWS_AT_ONCE, add_columns, written
@@ -48,14 +49,17 @@ COMMON_DOCUMENTS = 8
 # A pair of similar documents may share no region with a chance of 2^-MISS_BITS.
 MISS_BITS = 60
 
-# Bits of a document's sketch, and how many may differ between similar documents.
-# Each differs with a chance of at most 0.1, so more do with one below 2^-MISS_BITS.
-SKETCH_BITS, MOST_DIFFERENT = 256, 80
+# Parts of a document's sketch, of 4 bits each, and how many may differ between similar documents.
+# Each differs with a chance of at most 0.2, so more do with one below 2^-MISS_BITS.
+SKETCH_PARTS, MOST_DIFFERENT = 256, 116
 
 # Documents of a region that are compared with all others in the first and in the
 # second round; each later round takes twice as many as the one before.
 FIRST_HEADS, LATER_HEADS = 1, 64
 
+# First shingles of a document, by hash, where it meets likely copies before the join begins.
+COPY_SHINGLES = 4
+
 _HELD_SHINGLES = 1 << 21
 
 
@@ -112,12 +116,15 @@ def _key(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit of the smallest shingle in each of SKETCH_BITS ranges of hashes, as 64-bit numbers."""
-    wide = np.uint64(2**64 // SKETCH_BITS)
-    ranges = np.arange(SKETCH_BITS, dtype=np.uint64)
+    """Four bits of the smallest shingle in each of SKETCH_PARTS ranges of hashes, as 64-bit numbers.
+
+    First come the lowest bits of all ranges, then the next ones.
+    """
+    wide = np.uint64(2**64 // SKETCH_PARTS)
+    ranges = np.arange(SKETCH_PARTS, dtype=np.uint64)
     first = shingles[np.minimum(np.searchsorted(shingles, ranges * wide), len(shingles) - 1)]
-    bits = (first // wide == ranges) & (first & np.uint64(1) == 1)
-    return np.packbits(bits).view(np.int64)
+    parts = np.where(first // wide == ranges, first, np.uint64(0))
+    return np.packbits([parts >> np.uint64(bit) & np.uint64(1) == 1 for bit in range(4)]).view(np.int64)
 
 
 def _pivot_count(levels: np.ndarray, missing: int) -> int:
@@ -139,11 +146,11 @@ def _pivot_count(levels: np.ndarray, missing: int) -> int:
 
 def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
                 percent: int = LEAST_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, class, pivots, own, sketch): the regions into which each document goes.
+    """(doc_id, n_shingles, class, pivots, own, sketch, first): the regions into which each document goes.
 
     ``own`` counts the shingles not known to be common.  Documents with equal
     shingle sets share their class; where a task meets one again, it leaves out
-    the last three columns.
+    the last four columns.  ``first`` holds the shingles with the smallest hashes.
     """
     common = common_shingles(documents, size)
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -153,17 +160,18 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
 
     def place(texts):
         known, known_levels = shared.value
-        counts, classes, pivots, rare, sketches = [], [], [], [], []
+        counts, classes, pivots, rare, sketches, smallest = [], [], [], [], [], []
         for _, shingles in _sets(texts.to_pylist(), size):
             n = len(shingles)
             counts.append(n)
             classes.append(_key(shingles) if n else None)
             if not n or classes[-1] in seen:
-                for column in (pivots, rare, sketches):
+                for column in (pivots, rare, sketches, smallest):
                     column.append(None)
                 continue
             seen.add(classes[-1])
             own, levels = shingles.view(np.int64), np.zeros(n, dtype=np.int64)
+            smallest.append(own[:COPY_SHINGLES])
             if len(known):
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 levels = np.where(known[at] == own, known_levels[at], 0)
@@ -174,11 +182,11 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
             sketches.append(_sketch(shingles))
         return [pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
                 pa.array(pivots, pa.list_(pa.int64())), pa.array(rare, pa.int64()),
-                pa.array(sketches, pa.list_(pa.int64()))]
+                pa.array(sketches, pa.list_(pa.int64())), pa.array(smallest, pa.list_(pa.int64()))]
 
     return written(add_columns(documents.select("doc_id", "text"), ["text"],
                                "n_shingles bigint, class bigint, pivots array<bigint>, own bigint, "
-                               "sketch array<bigint>", place),
+                               "sketch array<bigint>, first array<bigint>", place),
                    "shingle-pivots")
 
 
@@ -237,24 +245,60 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .filter("linked").select(*pairs.columns))
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether two sets of shingles, (n_shingles, sketch) and (a_n, a_sketch), can be similar enough.
+
+    Parts of the sketches that differ need a shingle that only one set has.  How many of those similar sets
+    may have follows from their sizes.
+    """
+    def different(i: int) -> Column:
+        return F.bit_count(reduce(Column.bitwiseOR, (
+            F.col("sketch")[k].bitwiseXOR(F.col("a_sketch")[k]) for k in range(i, SKETCH_PARTS // 16, SKETCH_PARTS // 64))))
+
+    parts = sum(different(i) for i in range(SKETCH_PARTS // 64))
+    return ((100 * F.least("a_n", "n_shingles") >= percent * F.greatest("a_n", "n_shingles"))
+            & (parts <= F.least(F.lit(MOST_DIFFERENT),
+                                (F.col("a_n") + F.col("n_shingles")) * (100 - percent) / (100 + percent))))
+
+
+def _copy_links(documents: DataFrame, placed: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) between likely copies, and the groups (class, group) that they form.
+
+    Near copies have most shingles in common, so one of those with the smallest hashes too.  There each
+    document is compared with the most typical one.  What this misses is left to the join.
+    """
+    about = placed.filter("pivots is not null").dropDuplicates(["class"]) \
+        .select("class", "own", "sketch", "n_shingles", F.explode("first").alias("shingle"))
+    heads = about.groupBy("shingle").agg(F.min(F.struct(
+        "own", F.col("class").alias("a"), F.col("sketch").alias("a_sketch"), F.col("n_shingles").alias("a_n"))).alias("head"))
+    pairs = written(about.join(heads.select("shingle", "head.*").drop("own"), "shingle")
+                    .filter((F.col("class") != F.col("a")) & _may_be_similar(percent))
+                    .groupBy(F.col("class").alias("b")).agg(F.min("a").alias("a")), "copy-pairs")
+    texts = _class_texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), size)
+    links = written(_linked(pairs, texts, size, percent), "copy-links").select("a", "b")
+    return links, written(connected_components(links, "a", "b").select(
+        F.col("node").alias("class"), F.col("root").alias("group")), "copy-groups")
+
+
 def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WORDS,
                 percent: int = LEAST_PERCENT) -> DataFrame:
     """(a, b): links that connect all classes which similar documents connect."""
     regions = placed.select(F.explode("pivots").alias("pivot"), "class", "n_shingles")
+    links, groups = _copy_links(documents, placed, size, percent)
+    # Only regions in which several groups meet are left to join.
+    regions = regions.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     # Near copies share most of their pivots: of regions with the same documents one is enough.
     mark = lambda salt: F.sum(F.shiftrightunsigned(F.xxhash64("class", F.lit(salt)), 24))
     shared = (regions.groupBy("pivot")
               .agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                   mark(1).alias("first_mark"), mark(2).alias("second_mark"))
-              .filter("low < high").groupBy("low", "high", "first_mark", "second_mark")
+                   (F.min("group") < F.max("group")).alias("open"), mark(1).alias("first_mark"), mark(2).alias("second_mark"))
+              .filter("open").groupBy("low", "high", "first_mark", "second_mark")
               .agg(F.min("pivot").alias("pivot")).select("pivot"))
     about = placed.filter("pivots is not null").select("class", "own", "sketch").dropDuplicates(["class"])
     members = written(regions.join(shared, "pivot").dropDuplicates(["pivot", "class"])
-                      .join(about, "class").withColumn("group", F.col("class")), "regions")
+                      .join(about, "class"), "regions")
     texts = _class_texts(documents, members.select("class").distinct(), size)
-    different = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("a_sketch")[i]))
-                    for i in range(SKETCH_BITS // 64))
-    links, turn = None, 0
+    turn = 0
     while True:
         ordered = members
         if turn > 1:  # What typical documents did not join is the smaller part: finish it first.
@@ -267,13 +311,12 @@ def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WOR
                          F.col("n_shingles").alias("a_n"), F.col("sketch").alias("a_sketch")))
         pairs = written(
             members.join(first, "pivot")
-            .filter((F.col("group") != F.col("a_group")) & (different <= MOST_DIFFERENT)
-                    & (100 * F.least("a_n", "n_shingles") >= percent * F.greatest("a_n", "n_shingles")))
+            .filter((F.col("group") != F.col("a_group")) & _may_be_similar(percent))
             .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"),
                     F.least("a_group", "group").alias("low"), F.greatest("a_group", "group").alias("high"))
             .distinct(), "pairs")
         found = written(_linked(pairs, texts, size, percent), "links")
-        links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
+        links = links.unionByName(found.select("a", "b"))
         # Groups with a link between them become one, so that later rounds skip their pairs.
         near = (found.select(F.col("low").alias("group"), F.col("high").alias("near"))
                 .unionByName(found.select(F.col("high").alias("group"), F.col("low").alias("near")))
