@@ -3,7 +3,7 @@
 Known formats are assignments to names such as ``password``, access key ids and
 long hexadecimal strings.  They also label the training data of two character
 Markov models: the strings they find are random, all other words of the same
-texts are ordinary.  A long string of another format is a secret when the first
+texts are ordinary.  A string of another format is a secret when the first
 model explains its characters much better than the second.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.rows import add_columns
+from shelfmark.llm.rows import add_columns, put_back, set_aside
 
 # Kinds in the order in which spans at one place are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -30,12 +30,16 @@ ASSIGN_VALUE_CHARS = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Strings that the models judge, and the log-likelihood ratio a secret must reach.
-CANDIDATE = re.compile(r"[A-Za-z0-9_-]{20,}")
+# Strings that the models judge, and the log-likelihood ratio a secret must reach.  Shorter strings
+# can't reach it.  Parts of web addresses and numbers without letters are not judged.
+CANDIDATE = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://\S+|((?=[0-9+/=_-]*[A-Za-z])[A-Za-z0-9+/=_-]{12,})")
 MIN_EVIDENCE = 12.0
 
-# Start of a string, 0-9, A-Z, a-z, and all else together.
-SYMBOLS = 64
+# Characters by which a symbol's own successors weigh as much as those of all symbols.
+PRIOR_CHARS = 200
+
+# Start of a string or part, 0-9, A-Z, a-z, and all that separates parts.
+SYMBOLS, SEPARATOR = 64, 63
 _CODES = np.full(128, 63, dtype=np.uint8)
 _CODES[48:58] = np.arange(1, 11)
 _CODES[65:91] = np.arange(11, 37)
@@ -58,20 +62,21 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _steps(string: str) -> np.ndarray:
-    """Each character and the one before it, as one number."""
+    """Each character and the one before it, as one number; a part of a string begins like a string."""
     codes = _CODES[np.frombuffer(string.encode("ascii", "replace"), dtype=np.uint8)].astype(int)
-    return np.concatenate([[0], codes[:-1]]) * SYMBOLS + codes
+    before = np.concatenate([[0], codes[:-1]])
+    return np.where(before == SEPARATOR, 0, before) * SYMBOLS + codes
 
 
 def _transitions(texts: pa.Array) -> list[pa.Array]:
-    """For each text, the steps of its random and of its ordinary strings."""
+    """For each text with a string of a known format, the steps of its random and of its ordinary strings."""
     random, ordinary = [], []
     for text in texts.to_pylist():
         spans = base_spans(text or "")
         values = [text[a:b] if kind != "assign" else ASSIGN.match(text, a)[2]
                   for kind, a, b in spans]
         words = [w for w in re.findall(r"[^\W_]+", text or "", re.ASCII)
-                 if not any(w in v for v in values)]
+                 if values and not any(w in v for v in values)]
         random.append(np.concatenate([_steps(v) for v in values]) if values else [])
         ordinary.append(np.concatenate([_steps(w) for w in words]) if words else [])
     kind = pa.list_(pa.int64())
@@ -79,25 +84,41 @@ def _transitions(texts: pa.Array) -> list[pa.Array]:
 
 
 def train(documents: DataFrame) -> np.ndarray:
-    """How much more likely each step is in a random string than in ordinary text.
+    """How much more likely each step is in a random string than in ordinary text, as logarithms.
 
-    Every text that may hold a string of a known format takes part.  The result
-    has one logarithm for each pair of symbols; without examples all are 0.
+    Every text that holds a string of a known format takes part.  The first row judges by the random
+    strings found there; as these may use a few characters only, the second takes all characters
+    for equally likely.  Without examples all are 0.
     """
     labelled = documents.select("text").filter(
         F.lower("text").rlike("|".join(ASSIGN_WORDS)) | F.col("text").contains("AKIA"))
     steps = add_columns(labelled, ["text"], "random array<bigint>, ordinary array<bigint>",
                         _transitions)
     counts = np.zeros((2, SYMBOLS * SYMBOLS))
-    for k, name in enumerate(("random", "ordinary")):
-        for row in (steps.select(F.explode(name).alias("step")).groupBy("step").count()
-                    .toLocalIterator()):
-            counts[k, row["step"]] = row["count"]
+    both = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(name).alias("steps"))
+                               for k, name in enumerate(("random", "ordinary")))))
+    for row in (steps.select(both.alias("of")).select("of.k", F.explode("of.steps").alias("step"))
+                .groupBy("k", "step").count().toLocalIterator()):
+        counts[row["k"], row["step"]] = row["count"]
     if not counts.any(axis=1).all():
-        return np.zeros(SYMBOLS * SYMBOLS)
-    chances = counts.reshape(2, SYMBOLS, SYMBOLS) + 0.5
-    chances /= chances.sum(axis=2, keepdims=True)
-    return np.log(chances[0] / chances[1]).ravel()
+        return np.zeros((2, SYMBOLS * SYMBOLS))
+    counts = counts.reshape(2, SYMBOLS, SYMBOLS)
+    # Separators tell nothing: base64 strings hold some, and so do paths.
+    counts[:, :, SEPARATOR] = 0
+    overall = counts.sum(axis=1, keepdims=True) + 1
+    overall /= overall.sum(axis=2, keepdims=True)
+    chances = (counts + PRIOR_CHARS * overall) / (counts.sum(axis=2, keepdims=True) + PRIOR_CHARS)
+    evidence = np.log(np.stack([chances[0], np.full((SYMBOLS, SYMBOLS), 1 / (SYMBOLS - 2))]) / chances[1])
+    evidence[:, :, SEPARATOR] = 0
+    return evidence.reshape(2, -1)
+
+
+def randomness(string: str, evidence: np.ndarray) -> float:
+    """The log-likelihood ratio of the better random model and the ordinary one.
+
+    Words in capitals are read like others.
+    """
+    return evidence[:, _steps(string.lower() if string.isupper() else string)].sum(axis=1).max()
 
 
 def secret_spans(documents: DataFrame, min_evidence: float = MIN_EVIDENCE) -> DataFrame:
@@ -115,7 +136,7 @@ def secret_spans(documents: DataFrame, min_evidence: float = MIN_EVIDENCE) -> Da
         for text in texts.to_pylist():
             spans = base_spans(text) if text else []
             for m in CANDIDATE.finditer(text or ""):
-                if evidence[_steps(m[0])].sum() >= min_evidence and not any(
+                if m[1] and randomness(m[1], evidence) >= min_evidence and not any(
                         a < m.end() and m.start() < b for _, a, b in spans):
                     spans.append((RANDOM_KIND, *m.span()))
             found.append([{"kind": kind, "start": a, "end": b} for kind, a, b in
@@ -140,7 +161,6 @@ def without_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
             out.append(text)
         return [pa.array(out, pa.string())]
 
-    found = secret_spans(documents.select(F.struct("*").alias("row"), "text"))
-    clean = add_columns(found, ["text", "secrets"], "masked string", cover)
-    return clean.select("row.*", "masked").withColumns(
-        {"text": F.col("masked"), "n_chars": F.length("masked").cast("bigint")}).drop("masked")
+    found = secret_spans(set_aside(documents, ["text"]))
+    clean = put_back(add_columns(found, ["text", "secrets"], "text string", cover), documents, ["text"])
+    return clean.withColumn("n_chars", F.length("text").cast("bigint"))

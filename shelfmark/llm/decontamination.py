@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.rows import add_columns, written
+from shelfmark.llm.rows import add_columns, put_back, set_aside, written
 from shelfmark.llm.wordhash import PLAIN_WORDS, Runs, blocks, windows, words
 
 WINDOW_WORDS = 10
@@ -159,5 +159,5 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame,
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of any benchmark item, with their own columns."""
-    marked = benchmark_hits(documents.select(F.struct("*").alias("row"), "text"), benchmark)
-    return marked.filter(F.size("hit_runs") == 0).select("row.*")
+    marked = benchmark_hits(set_aside(documents, ["text"]), benchmark)
+    return put_back(marked.filter(F.size("hit_runs") == 0), documents, ["text"])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.session import shared_dir
@@ -40,6 +41,21 @@ def add_columns(table: DataFrame, inputs: Sequence[str], added: str,
     return kept.mapInArrow(run, schema)
 
 
+def set_aside(table: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The columns ``used`` of ``table``, and all others in ``row``, where no new column can replace them.
+
+    Long texts are thus held once.
+    """
+    others = [F.col(f"`{name}`") for name in table.columns if name not in used]
+    return table.select(F.struct(*(others or [F.lit(None).alias("none")])).alias("row"), *used)
+
+
+def put_back(changed: DataFrame, table: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The columns of ``table`` from what became of ``set_aside(table, used)``."""
+    return changed.select(*(F.col(name) if name in used else F.col("row")[name].alias(name)
+                            for name in table.columns))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused folder below the cluster's shared one."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
