@@ -68,11 +68,11 @@ def expand_mask(mask: Column, number: Column, volume: Column, year: Column, mont
 
 
 def expand_entry_mask(mask: Column, entry_id: Column) -> Column:
-    """A website's link mask with every ``{e#}`` replaced by the entry id padded to # digits."""
+    """A website's link mask with every ``{e#}``, # from 1 to 9, replaced by the entry id padded to # digits."""
     parts = F.split(mask, _SPLIT)
 
     def piece(part: Column) -> Column:
         width = F.substring(part, 3, F.length(part) - 3).cast("int")
-        return F.when(part.rlike(r"^\{e[0-9]+\}$"), padded(entry_id, width)).otherwise(part)
+        return F.when(part.rlike(r"^\{e[1-9]\}\z"), padded(entry_id, width)).otherwise(part)
 
     return F.aggregate(F.transform(parts, piece), F.lit(""), lambda acc, x: F.concat(acc, x))

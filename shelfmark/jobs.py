@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.changes import changed_lists, merged_lists
 from shelfmark.operators.registry import registered
-from shelfmark.plans import (citations, details, files, groups, health, integrity, magazines, origins,
-                             partner_feed, review_runs, reviews, search, stats, tags)
+from shelfmark.plans import (citations, details, files, groups, health, integrity, kinds, links, magazines,
+                             origins, partner_feed, review_runs, reviews, search, stats, tags)
+from shelfmark.plans.documents import entry_documents as documents_of
 from shelfmark.plans.parallel import union_all
 from shelfmark.plans.report import rule_findings, sort_findings
 from shelfmark.plans.snapshot import rebuild_search_tables as rebuild_snapshot
@@ -63,6 +64,11 @@ def publication_text(spark, location, origin_texts: dict[str, str] | None = None
         .select("entry_id", "origintype_id", "publication")
 
 
+def alias_index(spark, location, articles=citations.DEFAULT_ARTICLES) -> DataFrame:
+    """Alternate titles of entries with their search keys and their form for alphabetic lists."""
+    return citations.alias_index(citations.content_aliases(_cat(spark, location)), articles)
+
+
 def library_titles(spark, location, articles=None, exemptions=()):
     """Entry titles with a leading article moved to the end."""
     from shelfmark.functions.titles import DEFAULT_ARTICLES
@@ -145,6 +151,15 @@ def export_sql(spark, location, out_dir: str | None = None) -> DataFrame:
     return rows
 
 
+def entry_documents(spark, location, out_dir: str | None = None) -> DataFrame:
+    """Write every entry as a JSON document, one a line; return the documents as they stand there."""
+    folder = new_snapshot(_output_root(spark, "entry_documents", out_dir))
+    documents = documents_of(_cat(spark, location))
+    documents.write.mode("errorifexists").json(f"{folder}/documents")
+    commit_snapshot(spark, folder)
+    return spark.read.schema(documents.schema).json(f"{folder}/documents")
+
+
 def restore_dump(spark, location, out_dir: str | None = None) -> DataFrame:
     """The data rows of the dump in ``dump_lines``; lines that cannot be read are written apart."""
     folder = new_snapshot(_output_root(spark, "restored_dump", out_dir))
@@ -255,12 +270,22 @@ def merge_reviews(spark, location, out_dir: str | None = None) -> DataFrame:
     return spark.read.parquet(f"{folder}/reviews")
 
 
+def review_ratings(spark, location) -> DataFrame:
+    """The average score of each entry in a partner's magazine reviews."""
+    received = reviews.partner_reviews(_cat(spark, location).partner_feed)
+    return reviews.review_ratings(received.filter("game_id is not null and issue_id is not null"))
+
+
 # ------------------------------------------------------------- magazines and links
 
 def magazine_page_links(spark, location): return magazines.magazine_page_links(_cat(spark, location))
 def magazine_archive_links(spark, location): return magazines.magazine_archive_links(_cat(spark, location))
 
 
+def website_links(spark, location, masks: dict[int, str] | None = None):
+    return links.entry_links(_cat(spark, location), masks or links.LINK_MASKS)
+
+
 def resolve_file_urls(spark, location, hosts: dict[str, str] | None = None):
     return files.resolve_file_urls(_cat(spark, location), hosts)
 
@@ -270,6 +295,7 @@ def resolve_file_urls(spark, location, hosts: dict[str, str] | None = None):
 def entry_profile(spark, location): return origins.entry_profile(_cat(spark, location))
 def entry_reference_counts(spark, location): return stats.entry_reference_counts(_cat(spark, location))
 def label_credit_counts(spark, location): return stats.label_credit_counts(_cat(spark, location))
+def preservation_report(spark, location): return stats.preservation_report(_cat(spark, location))
 
 
 def top_referenced_entries(spark, location, k: int = 10):
@@ -321,6 +347,7 @@ def import_file_listing(spark, location, out_dir: str | None = None) -> DataFram
 
 def untracked_files(spark, location): return files.untracked_files(_cat(spark, location))
 def dangling_files(spark, location): return files.dangling_files(_cat(spark, location))
+def identify_files(spark, location): return files.identified_files(_cat(spark, location))
 def mirror_reconcile(spark, location): return files.mirror_reconcile(_cat(spark, location))
 def archive_reconcile(spark, location): return files.archive_reconcile(_cat(spark, location))
 
@@ -345,6 +372,7 @@ def tag_membership_problems(spark, location): return tags.tag_membership_problem
 
 def unrecognised_links(spark, location): return details.unrecognised_links(_cat(spark, location))
 def duplicate_ports(spark, location): return details.duplicate_ports(_cat(spark, location))
+def type_name_conflicts(spark, location): return kinds.type_name_conflicts(_cat(spark, location))
 
 
 # ------------------------------------------------------------- quality rules

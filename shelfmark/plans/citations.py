@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.keys import numeral_variants, search_key
 from shelfmark.functions.titles import DEFAULT_ARTICLES, library_title
 from shelfmark.plans.magazines import issue_names
 from shelfmark.sources.catalog import Catalog
@@ -59,7 +60,20 @@ def publication_text(cat: Catalog, origins: DataFrame, origin_types: DataFrame)
     return joined.select(*origins.columns, cited.alias("publication"))
 
 
+def content_aliases(cat: Catalog) -> DataFrame:
+    """(entry_id, title): programs as their containers print them; those not catalogued count for the container."""
+    return cat.contents.filter("alias is not null").select(
+        F.coalesce("entry_id", "container_id").alias("entry_id"), F.col("alias").alias("title"))
+
+
 def alias_index(aliases: DataFrame, articles=DEFAULT_ARTICLES, exemptions=()) -> DataFrame:
-    """(entry_id, title, library_title): each entry's distinct alias titles, article last."""
-    return (aliases.select("entry_id", "title").distinct()
-            .withColumn("library_title", library_title(F.col("title"), articles, exemptions)))
+    """(entry_id, title, search_keys, library_title): each entry's distinct alias titles.
+
+    ``search_keys`` are those of the title and its numeral variants; in ``library_title`` a
+    leading article, compared exactly, stands last.
+    """
+    title = F.col("title")
+    spellings = F.filter(F.concat(F.array(title), numeral_variants(title)), lambda text: text.isNotNull())
+    return aliases.select("entry_id", "title").distinct().select(
+        "entry_id", "title", F.array_sort(F.array_distinct(F.transform(spellings, lambda text: search_key(text)))).alias("search_keys"),
+        library_title(title, articles, exemptions, ignore_case=False).alias("library_title"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.affixes import has_affix
+from shelfmark.functions.keys import search_key
 from shelfmark.functions.paths import resolve_url
 from shelfmark.sources.catalog import Catalog
 
@@ -18,6 +20,8 @@ CATALOG_TREE = "/cat/"
 MIRROR_TREE = "/pub/"
 ARCHIVE_TREE = "/nvg/"
 STORAGE_TREES = (CATALOG_TREE, MIRROR_TREE, ARCHIVE_TREE)
+# Holds a folder for each entry, named by its id.
+ENTRIES_FOLDER = "/cat/games/entries/"
 # A checksum as the tool prints it starts with 32 lower-case hex digits.
 MD5_PATTERN = r"^[0-9a-f]{32}\z"
 
@@ -78,6 +82,30 @@ def dangling_files(cat: Catalog, tree: str = CATALOG_TREE) -> DataFrame:
             .select("id", "entry_id", "file_link"))
 
 
+def identified_files(cat: Catalog, entries_folder: str = ENTRIES_FOLDER) -> DataFrame:
+    """(file_link, method, entry_id, candidates): which entry each stored file without download belongs to.
+
+    ``folder``: the file lies in the folder of an entry.  ``name``: its name has the search key of
+    ``candidates`` entries' titles; ``entry_id`` is null if there are several.  ``none``: neither.
+    """
+    link = F.col("file_link")
+    untracked = (cat.stored_files.filter(has_affix(link, STORAGE_TREES, at_end=False)).select("file_link").distinct()
+                 .join(cat.downloads.select("file_link"), "file_link", "left_anti"))
+    inside = F.when(link.startswith(entries_folder), F.substring(link, len(entries_folder) + 1, 1 << 30))
+    name = F.substring_index(F.substring_index(link, "/", -1), ".", 1)
+    titles = (cat.entries.groupBy(search_key(F.col("title")).alias("key")).agg(
+        F.count("*").alias("titled"), F.min("id").alias("titled_id")).filter("key != ''"))
+    in_folder, titled = F.col("folder_id").isNotNull(), F.coalesce("titled", F.lit(0))
+    return (untracked.withColumn("folder", F.regexp_extract(inside, "^([0-9]+)/", 1).try_cast("bigint"))
+            .join(cat.entries.select(F.col("id").alias("folder"), F.col("id").alias("folder_id")), "folder", "left")
+            .withColumn("key", F.when(~in_folder, search_key(name)))
+            .join(titles, "key", "left")
+            .select("file_link",
+                    F.when(in_folder, "folder").when(titled > 0, "name").otherwise("none").alias("method"),
+                    F.coalesce("folder_id", F.when(titled == 1, F.col("titled_id"))).alias("entry_id"),
+                    F.when(in_folder, F.lit(1)).otherwise(titled).cast("bigint").alias("candidates")))
+
+
 def _reconcile(dangling: DataFrame, untracked: DataFrame) -> DataFrame:
     return (dangling.select(F.lit("dangling").alias("kind"), "id", "file_link")
             .unionByName(untracked.select(F.lit("untracked").alias("kind"),

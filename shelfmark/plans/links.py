@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.masks import expand_entry_mask
+from shelfmark.sources.catalog import Catalog
 from shelfmark.sources.feeds import numbered_lines
 
+# Where sites keep their page about an entry, by the site's id.
+LINK_MASKS = {3: "https://www.example.com/item/{e7}", 11: "https://games.example.org/{e1}/",
+              25: "https://tips.example.net/{e4}.html"}
+
 MAPS_COLUMNS = ["title", "file_image", "file_res", "file_size", "file_type", "file_date",
                 "comments", "file_text", "none1", "file_zip", "numb", "author", "id", "genre",
                 "none2"]
@@ -26,6 +33,18 @@ def website_links(websites: DataFrame, pairs: DataFrame) -> DataFrame:
                     expand_entry_mask(F.col("link_mask"), F.col("entry_id")).alias("url")))
 
 
+def entry_links(cat: Catalog, masks: Mapping[int, str] = LINK_MASKS) -> DataFrame:
+    """(entry_id, website_id, url): each entry's stored links and those that follow from ``masks``, by site id."""
+    entry_id = F.col("id").alias("entry_id")
+    sites = F.array(*(F.struct(F.lit(site).cast("bigint").alias("website_id"),
+                               expand_entry_mask(F.lit(mask), F.col("id")).alias("url"))
+                      for site, mask in masks.items())).cast("array<struct<website_id:bigint,url:string>>")
+    stored = (cat.entry_details.select("entry_id", F.inline("webrefs")).filter("link is not null")
+              .join(cat.entries.select(entry_id), "entry_id", "left_semi")
+              .select("entry_id", "website_id", F.col("link").alias("url")))
+    return cat.entries.select(entry_id, F.inline(sites)).unionByName(stored).distinct()
+
+
 def read_maps_feed(spark: SparkSession, path: str) -> DataFrame:
     """The maps site's ``;``-separated Latin-2 list of 15 text fields; empty fields stay ''."""
     parts = F.split(F.col("line"), ";", -1)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.plans import details, health, tags
+from shelfmark.plans import details, health, kinds, tags
 from shelfmark.plans.parallel import build_all, union_all
 from shelfmark.sources.catalog import Catalog
 
@@ -60,6 +60,7 @@ RULES = [
     ("tag_membership_problems", "error", None),
     ("unrecognised_links", "error", "entry_id"),
     ("duplicate_ports", "error", "entry_id"),
+    ("type_name_conflicts", "error", "entry_id"),
     ("original_publisher_conflicts", None, "id"),
     ("team_member_not_person", "warning", "entry_id"),
     ("needless_title_qualifiers", "warning", "id"),
@@ -90,7 +91,7 @@ RULE_TABLES = ["entries", "releases", "authors", "publishers", "contents", "rela
 
 
 def _rule(name: str) -> Callable[[Catalog], DataFrame]:
-    return next(getattr(module, name) for module in (health, tags, details) if hasattr(module, name))
+    return next(getattr(module, name) for module in (health, tags, details, kinds) if hasattr(module, name))
 
 
 def rule_message(name: str) -> str:

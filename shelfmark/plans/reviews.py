@@ -27,6 +27,9 @@ OVERALL_CATEGORIES = ["Ace Rating", "ACE Rating", "Verdict"]
 # Marker in comments that stands for a paragraph break.
 PARAGRAPH_MARK = "¬"
 
+# A score that is a number, of a hundred if it says of how many.
+RATING = r"^([0-9]+(?:\.[0-9]+)?)(?:%|/100)?\z"
+
 
 def _strip_trailing_newlines(text: Column, at_most: int) -> Column:
     return F.regexp_replace(text, "\\n{1,%d}\\z" % at_most, "")
@@ -319,6 +322,18 @@ def overall_score(scores: Column) -> Column:
     return F.when(_sums_up(last["place"], last["header"], last["score"]), last["score"])
 
 
+def review_ratings(reviews: DataFrame) -> DataFrame:
+    """(entry_id, reviews, rated, rating): the average of each entry's overall scores from 0 to 100.
+
+    Scores in other forms, such as words or a second score in brackets, don't rate an entry.
+    """
+    number = F.regexp_extract(overall_score(F.col("scores")), RATING, 1).try_cast("double")
+    return (reviews.select(F.col("game_id").alias("entry_id"), F.when(number <= 100, number).alias("rating"))
+            .groupBy("entry_id").agg(F.count("*").alias("reviews"), F.count("rating").alias("rated"),
+                                     F.avg("rating").alias("rating"))
+            .filter("rated > 0"))
+
+
 def review_captions(reviews: DataFrame, matched: DataFrame) -> DataFrame:
     """(magref_id, caption_seq, text, is_banner): each review's captions in order, banners last."""
     banner = lambda p: F.coalesce(p["is_banner"], F.lit(0)) == 1

@@ -33,6 +33,10 @@ def _norm(value):
         return value.isoformat()
     if isinstance(value, bool):
         return value
+    if isinstance(value, dict):
+        return tuple(map(_norm, value.values()))
+    if isinstance(value, (list, tuple)):
+        return tuple(map(_norm, value))
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
