@@ -8,12 +8,14 @@ chunks it touches.  Chunks are matched by a 64-bit digest.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.rows import add_columns
+from shelfmark.llm.rows import add_columns, put_back, set_aside
 from shelfmark.llm.wordhash import blocks, digests
 
 # A cut follows one byte in 32.  Shorter chunks than the least are too common to
@@ -45,24 +47,21 @@ def chunks(documents: DataFrame) -> DataFrame:
     ``text_key`` is a digest of the whole text, which tells rows with equal ids apart.
     """
     def cut(texts):
-        keys, found = [], []
+        found = []
         for _, block in blocks(texts.to_pylist()):
             for text in block:
                 data = np.frombuffer(text, dtype=np.uint8)
                 ends = np.flatnonzero(cuts(data)) + 1 if len(data) > 8 else np.zeros(0, dtype=int)
                 edges = np.unique(np.concatenate([[0], ends, [len(data)]]))
-                sums = digests(text, np.concatenate([[0], edges[:-1]]),
-                               np.concatenate([[len(data)], edges[1:]]))
-                keys.append(int(sums[0]))
+                sums = digests(text, edges[:-1], edges[1:])
                 chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[edges]
                 long = np.flatnonzero(np.diff(edges) >= LEAST_CHUNK)
                 found.append([{"digest": d, "start": a, "end": b} for d, a, b in zip(
-                    sums[1:][long].tolist(), chars[long].tolist(), chars[long + 1].tolist())])
-        return [pa.array(keys, pa.int64()), pa.array(found, _CHUNKS)]
+                    sums[long].tolist(), chars[long].tolist(), chars[long + 1].tolist())])
+        return [pa.array(found, _CHUNKS)]
 
-    return (add_columns(documents.select("doc_id", "text"), ["text"],
-                        "text_key bigint, chunks array<struct<digest: bigint, start: bigint, "
-                        "end: bigint>>", cut)
+    return (add_columns(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), ["text"],
+                        "chunks array<struct<digest: bigint, start: bigint, end: bigint>>", cut)
             .select("doc_id", "text_key", F.inline("chunks")))
 
 
@@ -88,6 +87,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     empty texts share nothing, rows without an id take no part, and repeated
     rows with the same id and text count once.
     """
+    return _shared(documents).select("doc_id", "passages")
+
+
+def _shared(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_key, spans, passages): shared passages, with all shared chunks as ``spans``."""
     cut = chunks(documents.filter("doc_id is not null"))
     shared = (cut.groupBy("digest")
               .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
@@ -104,24 +108,29 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     return (add_columns(own, ["spans"],
                         "passages array<struct<start: bigint, end: bigint, first_doc_id: bigint>>",
                         join)
-            .filter(F.size("passages") > 0).select("doc_id", "passages"))
+            .filter(F.size("passages") > 0))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with every passage removed from ``text`` except where it stands first."""
-    found = repeated_passages(documents).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("passages")).alias("repeated"))
+    """``documents`` without the chunks of shared passages that a document with a smaller id keeps.
 
-    def cut(ids, texts, repeated):
+    Each chunk is judged by itself: it stays in the first document that holds it, and
+    text between chunks that no other document holds stays everywhere.  Rows without id or text stay as they are.
+    """
+    def cut(ids, texts, spans, passages):
         out = []
-        for own, text, spans in zip(ids.to_pylist(), texts.to_pylist(), repeated.to_pylist()):
-            for span in sorted(spans or [], key=lambda s: -s["start"]):
-                if span["first_doc_id"] != own:
-                    text = text[:span["start"]] + text[span["end"]:]
-            out.append(text)
+        for own, text, chunks_, found in zip(*(column.to_pylist() for column in (ids, texts, spans, passages))):
+            parts, end = [], 0
+            starts = [passage["start"] for passage in found or []]
+            for chunk in sorted(chunks_ or [], key=lambda c: c["start"]):
+                passage = bisect_right(starts, chunk["start"]) - 1
+                if chunk["first_doc_id"] != own and passage >= 0 and chunk["end"] <= found[passage]["end"]:
+                    parts.append(text[end:chunk["start"]])
+                    end = chunk["end"]
+            out.append(text and "".join(parts) + text[end:])
         return [pa.array(out, pa.string())]
 
-    joined = (documents.select(F.struct("*").alias("row"), "doc_id", "text")
-              .join(found, "doc_id", "left"))
-    return (add_columns(joined, ["doc_id", "text", "repeated"], "kept string", cut)
-            .select("row.*", "kept").withColumn("text", F.col("kept")).drop("kept"))
+    used = ["doc_id", "text"]
+    joined = (set_aside(documents, used).withColumn("text_key", F.xxhash64("text"))
+              .join(_shared(documents), ["doc_id", "text_key"], "left"))
+    return put_back(add_columns(joined, [*used, "spans", "passages"], "text string", cut), documents, used)
