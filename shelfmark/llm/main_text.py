@@ -6,13 +6,15 @@ LSTM reads the whole sequence, so a block is judged with what comes before and
 after it.  The network is trained on a bounded sample of the pages themselves:
 blocks inside elements that announce menus, adverts and the like are examples of
 surroundings, and these elements are renamed, moved and added at random, so that
-the network meets all such names and not only those that the sample uses.
+the network meets all such names and not only those that the sample uses.  The article
+itself is put into elements of any kind and name, and menus into such that say nothing.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm import wordhash
 from shelfmark.llm.rows import add_columns
 
-# Pages that the network is trained on.
+# Distinct pages that the network is trained on, and the most characters that one of them has.
 TRAINING_PAGES = 100
+LONGEST_TRAINING_PAGE = 200_000
 
 # Elements that start a new block.
 BLOCK_TAGS = frozenset(
@@ -35,6 +39,11 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 # Elements whose content is not text of the page.
 SILENT_TAGS = ("script", "style", "template", "noscript", "svg", "iframe", "object")
 
+# Parts of forms whose text is for the form alone.
+CONTROLS = frozenset(["button", "select", "textarea"])
+# Elements that don't stand in a control; one that was left open ends before them.
+OUTSIDE_CONTROLS = frozenset("p article section h1 h2 h3 h4 h5 h6".split())
+
 # Names of elements, classes and ids around text that is not part of the article.
 OTHER_NAMES = (
     "nav menu header footer aside form button select title head navbar topbar breadcrumb "
@@ -45,8 +54,13 @@ OTHER_NAMES = (
 MAIN_NAMES = ("article main content post entry story body-text article-body post-content "
               "entry-content text section").split()
 
-PATH_FEATURES, WORD_FEATURES = 96, 16
+# Elements that an article may stand in.
+MAIN_ELEMENTS = "article main section div td".split()
+
+PATH_FEATURES, WORD_FEATURES = 512, 64
 HIDDEN = 12
+# Blocks of several pages, padded to equal length, that are judged together.
+BLOCKS_AT_ONCE = 1 << 15
 _FEATURES = PATH_FEATURES + WORD_FEATURES + 3
 
 _TOKEN = re.compile(
@@ -57,6 +71,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+_NAME_PARTS = re.compile(r"[-_]+")
+
 
 class Block(NamedTuple):
     """Text between the borders of block elements, with the names of all elements around it."""
@@ -80,6 +96,8 @@ def blocks(page: str) -> Iterator[Block]:
         closing, tag = token[2], token[3]
         if tag is None:
             if token[0][0] != "<" or token[0] == "<":
+                if any(name in CONTROLS for name, _ in stack):
+                    continue
                 if not parts or not path:
                     path = tuple(name for _, names in stack for name in names)
                 parts.append(token[0])
@@ -100,6 +118,8 @@ def blocks(page: str) -> Iterator[Block]:
                 if tag not in BLOCK_TAGS and stack[k][0] in BLOCK_TAGS:
                     break
         elif tag not in VOID_TAGS:
+            if tag in OUTSIDE_CONTROLS:
+                del stack[next((k for k, (name, _) in enumerate(stack) if name in CONTROLS), len(stack)):]
             if tag in BLOCK_TAGS:
                 # A new block ends an open paragraph, a list item the one before it.
                 for k in range(len(stack) - 1, -1, -1):
@@ -109,53 +129,45 @@ def blocks(page: str) -> Iterator[Block]:
                     if stack[k][0] in BLOCK_TAGS:
                         break
             names = (tag,)
-            if token[4]:
+            # Names of the whole page say nothing about a block.
+            if token[4] and tag not in ("html", "body"):
                 names += tuple(" ".join("".join(x) for x in _NAMES.findall(token[4])).lower().split())
             stack.append((tag, names))
     yield from block()
 
 
-_SPREAD = np.random.default_rng(11).integers(1, 2**31, 64)
-
-
-def _bucket(name: str, size: int) -> int:
-    return sum(ord(c) * int(_SPREAD[i % 64]) for i, c in enumerate(name)) % 1_000_003 % size
-
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "surrogatepass")) % PATH_FEATURES
 
-class Features:
-    """Numbers that describe blocks; those of element names are remembered."""
 
-    def __init__(self):
-        self.paths: dict[tuple[str, ...], np.ndarray] = {}
+def path_row(names: tuple[str, ...]) -> np.ndarray:
+    """The elements around a block, each by two hashes of its name and of the words that make it up."""
+    row = np.zeros(PATH_FEATURES)
+    for name in {part for name in names for part in (name, *_NAME_PARTS.split(name))}:
+        row[_bucket(name)] = row[_bucket("#" + name)] = 1
+    return row
 
-    def path(self, names: tuple[str, ...]) -> np.ndarray:
-        if names not in self.paths:
-            if len(self.paths) > 50_000:
-                self.paths.clear()
-            row = np.zeros(PATH_FEATURES)
-            for name in names:
-                row[_bucket(name, PATH_FEATURES)] = 1
-                row[_bucket("#" + name, PATH_FEATURES)] = 1
-            self.paths[names] = row
-        return self.paths[names]
 
-    def __call__(self, page: list[Block]) -> np.ndarray:
-        out = np.zeros((len(page), _FEATURES))
-        for row, block in zip(out, page):
-            row[:PATH_FEATURES] = self.path(block.path)
-            words = block.text.split(" ", 32)[:32]
-            for word in words:
-                row[PATH_FEATURES + (len(word) * 7 + ord(word[0])) % WORD_FEATURES] += 1 / len(words)
-            row[-3] = np.log1p(len(block.text)) / 8
-            row[-2] = min(1.0, block.linked / len(block.text))
-            row[-1] = 1
-        return out
+def text_rows(page: list[Block]) -> np.ndarray:
+    """What the text of each block says: the shares of its words by hash, its length and links."""
+    out = np.zeros((len(page), WORD_FEATURES + 3))
+    for first, part in wordhash.blocks([block.text for block in page]):
+        hashes, bounds = wordhash.words(part, wordhash.SPACED_WORDS)
+        counts = np.diff(bounds)
+        cells = np.repeat(np.arange(len(part)), counts) * WORD_FEATURES + (hashes % WORD_FEATURES).astype(int)
+        shares = np.bincount(cells, minlength=len(part) * WORD_FEATURES).reshape(len(part), WORD_FEATURES)
+        out[first:first + len(part), :WORD_FEATURES] = shares / np.maximum(counts, 1)[:, None]
+    lengths = np.array([len(block.text) for block in page])
+    out[:, -3] = np.log1p(lengths) / 8
+    out[:, -2] = np.minimum(1.0, np.array([block.linked for block in page]) / lengths)
+    out[:, -1] = 1
+    return out
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pages side by side, (step, page, feature), and where they have blocks."""
+    """Pages side by side, (step, page, number), and where they have blocks."""
     steps = max(map(len, pages))
-    out = np.zeros((steps, len(pages), _FEATURES))
+    out = np.zeros((steps, len(pages), pages[0].shape[1]))
     there = np.zeros((steps, len(pages), 1))
     for i, page in enumerate(pages):
         out[:len(page), i] = page
@@ -167,13 +179,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _forward(x, there, weights, bias):
+def _forward(inputs, there, recurrent):
     """Hidden states of one direction, and what the backward pass needs."""
-    inputs = x @ weights[:_FEATURES] + bias
-    state = cell = np.zeros((x.shape[1], HIDDEN))
+    state = cell = np.zeros((inputs.shape[1], HIDDEN))
     states, kept = [], []
-    for step in range(len(x)):
-        gates = inputs[step] + state @ weights[_FEATURES:]
+    for step in range(len(inputs)):
+        gates = inputs[step] + state @ recurrent
         i, f, o = np.split(_sigmoid(gates[:, :3 * HIDDEN]), 3, axis=1)
         g = np.tanh(gates[:, 3 * HIDDEN:])
         kept.append((state, cell, i, f, o, g))
@@ -203,57 +214,101 @@ def _backward(x, there, weights, kept, grads):
     return total, d_bias
 
 
-def scores(model: list[np.ndarray], x: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Above 0 for blocks of the main text."""
-    ahead, _ = _forward(x, there, model[0], model[1])
-    back, _ = _forward(x[::-1], there[::-1], model[2], model[3])
-    return np.concatenate([ahead, back[::-1], x], axis=2) @ model[4]
+class Judge:
+    """A trained network that reads pages; what it makes of the elements around blocks is remembered."""
+
+    def __init__(self, model: list[np.ndarray]):
+        self.recurrent = model[0][_FEATURES:], model[2][_FEATURES:]
+        self.output = model[4][:2 * HIDDEN]
+        # What each feature adds to the gates of both directions and to the score.
+        self.weights = np.hstack([model[0][:_FEATURES], model[2][:_FEATURES], model[4][2 * HIDDEN:, None]])
+        self.bias = np.concatenate([model[1], model[3], [0]])
+        self.paths: dict[tuple[str, ...], np.ndarray] = {}
+
+    def path(self, names: tuple[str, ...]) -> np.ndarray:
+        if names not in self.paths:
+            if len(self.paths) > 50_000:
+                self.paths.clear()
+            self.paths[names] = path_row(names) @ self.weights[:PATH_FEATURES] + self.bias
+        return self.paths[names]
+
+    def scores(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """For each block of each page a number, above 0 for main text."""
+        x, there = _padded([np.array([self.path(block.path) for block in page])
+                            + text_rows(page) @ self.weights[PATH_FEATURES:] for page in pages])
+        ahead, _ = _forward(x[..., :4 * HIDDEN], there, self.recurrent[0])
+        back, _ = _forward(x[::-1, :, 4 * HIDDEN:-1], there[::-1], self.recurrent[1])
+        found = np.concatenate([ahead, back[::-1]], axis=2) @ self.output + x[..., -1]
+        return [found[:len(page), i] for i, page in enumerate(pages)]
 
 
 def _examples(pages: list[list[Block]], rng: np.random.Generator):
     """Pages with other surroundings for the same text, and what is main text in them."""
     other = frozenset(OTHER_NAMES)
+    pick = lambda names: names[rng.integers(len(names))]
+    # A name that says nothing.
+    plain = lambda: "".join(chr(97 + k) for k in rng.integers(0, 26, int(rng.integers(2, 9))))
+
+    def around() -> tuple[str, ...]:
+        named = rng.random()
+        inner = (pick(MAIN_ELEMENTS),) + ((pick(MAIN_NAMES),) if named < 0.3 else (plain(),) if named < 0.7 else ())
+        return ("div", plain()) * int(rng.integers(2)) + inner
+
+    def inserted(block: Block, path: tuple[str, ...]) -> Block:
+        """The text again, in an element whose name says that it isn't part of the article."""
+        base = tuple(name for name in path if name not in other)
+        name = pick(OTHER_NAMES)
+        where = (pick(("div", "section")), name) if rng.random() < 0.6 else (name,)
+        return block._replace(path=base + where + ("div", plain()) * int(rng.integers(2)) + ("p",) * int(rng.integers(2)))
+
     for page in pages:
-        labelled = [(block, other.isdisjoint(block.path)) for block in page]
-        renamed = {name: str(rng.choice(OTHER_NAMES)) for name in other}
-        wrap = str(rng.choice(MAIN_NAMES))
+        renamed = {name: (OTHER_NAMES[k],) for name, k in zip(OTHER_NAMES, rng.integers(len(OTHER_NAMES), size=len(OTHER_NAMES)))}
+        hidden = dict.fromkeys(other, ("div", plain()))
+        wrap = around() if rng.random() < 0.8 else None
+        nameless = rng.random() < 0.4
         made = []
-        for block, main in labelled:
-            path = block.path
-            if main:
-                path = tuple(wrap if name in ("article", "main") else name for name in path)
-            elif rng.random() < 0.8:
-                path = tuple(renamed.get(name, name) for name in path)
+        for block in page:
+            path, main = block.path, other.isdisjoint(block.path)
+            if main and wrap:
+                path = tuple(x for name in path for x in (wrap if name in ("article", "main") else (name,)))
+            elif not main:
+                # Links tell a menu without its name; other surroundings keep one.
+                names = hidden if nameless and block.linked * 2 > len(block.text) else renamed
+                if names is hidden or rng.random() < 0.8:
+                    path = tuple(x for name in path for x in names.get(name, (name,)))
             made.append((block._replace(path=path), main))
             if rng.random() < 0.1:
-                base = tuple(name for name in path if name not in other)
-                name = str(rng.choice(OTHER_NAMES))
-                where = ("div", name) if rng.random() < 0.5 else (name,)
-                made.append((block._replace(path=base + where + ("p",) * int(rng.integers(2))), False))
+                made.append((inserted(block, path), False))
+        article = [block for block, main in made if main]
+        if article and rng.random() < 0.4:
+            # Comments read like the article, but follow it under a name of their own.
+            path = inserted(article[-1], article[-1].path).path
+            last = max(k for k, (_, main) in enumerate(made) if main) + 1
+            made[last:last] = [(pick(article)._replace(path=path), False) for _ in range(int(rng.integers(1, 6)))]
         yield [block for block, _ in made], np.array([main for _, main in made], dtype=float)
 
 
-def train(pages: list[str], passes: int = 12, seed: int = 3) -> list[np.ndarray]:
+def train(pages: list[str], passes: int = 40, seed: int = 3) -> list[np.ndarray]:
     """The network's weights, fitted to the given pages."""
     rng = np.random.default_rng(seed)
     size = _FEATURES + HIDDEN
     model = [rng.normal(0, 0.1, (size, 4 * HIDDEN)), np.zeros(4 * HIDDEN),
              rng.normal(0, 0.1, (size, 4 * HIDDEN)), np.zeros(4 * HIDDEN),
              rng.normal(0, 0.1, 2 * HIDDEN + _FEATURES)]
-    parsed = [own[:80] for own in map(list, map(blocks, pages)) if own]
-    features = Features()
+    parsed = [own for own in map(list, map(blocks, pages)) if own]
     first, second = [np.zeros_like(w) for w in model], [np.zeros_like(w) for w in model]
     step = 0
     for _ in range(passes if parsed else 0):
         made = sorted(_examples(parsed, rng), key=lambda example: len(example[0]))
         for k in rng.permutation(range(0, len(made), 25)):
             part = made[k:k + 25]
-            x, there = _padded([features(page) for page, _ in part])
+            x, there = _padded([np.hstack([[path_row(block.path) for block in page], text_rows(page)])
+                                 for page, _ in part])
             wanted = np.zeros(there.shape[:2])
             for i, (_, main) in enumerate(part):
                 wanted[:len(main), i] = main
-            ahead, kept = _forward(x, there, model[0], model[1])
-            back, kept_back = _forward(x[::-1], there[::-1], model[2], model[3])
+            ahead, kept = _forward(x @ model[0][:_FEATURES] + model[1], there, model[0][_FEATURES:])
+            back, kept_back = _forward(x[::-1] @ model[2][:_FEATURES] + model[3], there[::-1], model[2][_FEATURES:])
             joint = np.concatenate([ahead, back[::-1], x], axis=2)
             error = (_sigmoid(joint @ model[4]) - wanted) * there[..., 0] / there.sum()
             spread = error[..., None] * model[4]
@@ -273,29 +328,33 @@ def main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFra
     """``pages`` with ``main_text``: the article's blocks, one a line, empty if there are none.
 
     White space inside a block becomes one space.  A null page is an empty one.
-    At most ``training_pages`` pages, drawn by a hash of their address, train the
-    network; all pages are then read whole.
+    At most ``training_pages`` distinct pages of up to ``LONGEST_TRAINING_PAGE`` characters, drawn by a
+    hash of their html, train the network; all pages are then read whole.
     """
-    sample = (pages.select("html").filter("length(html) > 0")
-              .withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(training_pages))
-    model = pages.sparkSession.sparkContext.broadcast(
-        train([row["html"] for row in sample.collect()]))
+    model = pages.sparkSession.sparkContext.broadcast(train(_sample(pages, training_pages)))
 
     def extract(column):
-        out = [""] * len(column)
-        features, parsed = Features(), []
+        out, judge, waiting = [""] * len(column), Judge(model.value), []
         for i, page in enumerate(column):
             own = list(blocks(page.as_py() or ""))
             if own:
-                parsed.append((i, own))
-            if len(parsed) >= 256 or i == len(column) - 1:
-                parsed.sort(key=lambda item: len(item[1]))
-                for k in range(0, len(parsed), 64):
-                    part = parsed[k:k + 64]
-                    found = scores(model.value, *_padded([features(own) for _, own in part]))
-                    for j, (row, own) in enumerate(part):
-                        out[row] = "\n".join(b.text for b, s in zip(own, found[:, j]) if s > 0)
-                parsed = []
+                waiting.append((i, own))
+            if len(waiting) >= 256 or i == len(column) - 1:
+                waiting.sort(key=lambda item: len(item[1]))
+                while waiting:
+                    count = max(1, min(64, BLOCKS_AT_ONCE // len(waiting[-1][1])))
+                    part, waiting = waiting[-count:], waiting[:-count]
+                    for (row, own), found in zip(part, judge.scores([own for _, own in part])):
+                        out[row] = "\n".join(block.text for block, score in zip(own, found) if score > 0)
         return [pa.array(out, pa.string())]
 
     return add_columns(pages, ["html"], "main_text string", extract)
+
+
+def _sample(pages: DataFrame, size: int) -> list[str]:
+    """The pages with the smallest hashes; only hashes are compared, so that no other page leaves its task."""
+    drawn = pages.select("html", F.xxhash64("html").alias("draw")) \
+        .filter(F.length("html").between(1, LONGEST_TRAINING_PAGE))
+    chosen = [row.draw for row in drawn.select("draw").distinct().orderBy("draw").limit(size).collect()]
+    found = drawn.filter(F.col("draw").isin(chosen)).groupBy("draw").agg(F.min("html").alias("html"))
+    return [row.html for row in sorted(found.collect(), key=lambda row: row.draw)]
