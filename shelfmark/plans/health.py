@@ -563,10 +563,10 @@ def duplicate_type_ins(cat: Catalog) -> DataFrame:
 
 
 def original_date_conflicts(cat: Catalog) -> DataFrame:
-    """Release-0 dates that differ from the entry's first original container or magazine issue.
+    """Release-0 dates that differ from the entry's first original container, book or magazine issue.
 
-    Only entries whose release 0 has a year are checked.  The container is the
-    lowest-id original container (it must have a release 0); the issue is the
+    Only entries whose release 0 has a year are checked.  The container and the book are
+    the lowest-id original ones (they must have a release 0); the issue is the
     lowest-id issue of an original magazine reference.
     """
     first = (cat.releases.filter((F.col("release_seq") == 0) & F.col("release_year").isNotNull())
@@ -581,8 +581,11 @@ def original_date_conflicts(cat: Catalog) -> DataFrame:
                        .select(F.col("entry_id").alias("source_id"),
                                F.col("release_year").alias("y"), F.col("release_month").alias("m"),
                                F.col("release_day").alias("d")).dropDuplicates(["source_id"]))
-    by_container = lowest_container.join(container_dates, on="source_id") \
-        .withColumn("source", F.lit("container"))
+    lowest_book = (cat.entry_details.select(F.col("entry_id").alias("id"), F.inline("typeins"))
+                   .filter("is_original = 1").groupBy("id").agg(F.min("book_id").alias("source_id")))
+    by_container = (lowest_container.withColumn("source", F.lit("container"))
+                    .unionByName(lowest_book.withColumn("source", F.lit("book")))
+                    .join(container_dates, on="source_id"))
     lowest_issue = (cat.magrefs.filter((F.col("is_original") == 1) & F.col("entry_id").isNotNull())
                     .groupBy(F.col("entry_id").alias("id"))
                     .agg(F.min("issue_id").alias("source_id")))
@@ -591,7 +594,7 @@ def original_date_conflicts(cat: Catalog) -> DataFrame:
                    .select(F.col("id").alias("source_id"), F.col("date_year").alias("y"),
                            F.col("date_month").alias("m"), F.col("date_day").alias("d")))
     by_issue = lowest_issue.join(issue_dates, on="source_id").withColumn("source", F.lit("magazine"))
-    sources = by_container.unionByName(by_issue)
+    sources = by_container.select(*by_issue.columns).unionByName(by_issue)
     same = (F.col("release_year").eqNullSafe(F.col("y")) & F.col("release_month").eqNullSafe(F.col("m"))
             & F.col("release_day").eqNullSafe(F.col("d")))
     return base.join(sources, on="id").filter(~same).select("id", "title", "source", "source_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from helpers import catalog
 from shelfmark.plans.contests import contest_gaps
 from shelfmark.plans.details import duplicate_ports, unrecognised_links
+from shelfmark.plans.health import original_date_conflicts
 from shelfmark.plans.notes import note_problems
 
 
@@ -57,3 +58,12 @@ def test_contest_gaps(spark):
         "title string, container_id long, entry_id long")
     assert rows(contest_gaps(entries, contests, compilations)) == [
         ("not_in_compilation", "Cup Hits 1", 1), ("not_in_contest", "Cup Hits 1", 4), ("not_in_contest", "Cup Hits 3", 5)]
+
+
+def test_dates_unlike_those_of_original_books(spark):
+    listed = {1: [(21, None, 1), (20, None, 1), (19, None, 0)], 2: [(20, 5, 1)], 3: [(99, None, 1)], 4: [(20, None, 0)], 5: [(20, None, 1)]}
+    years = {1: 1985, 2: 1984, 3: 1985, 4: 1985, 5: None, 19: 1985, 20: 1984, 21: 1985}
+    cat = catalog(spark, entries=[{"id": i, "title": "T"} for i in years],
+                  releases=[{"entry_id": i, "release_seq": 0, "release_year": year} for i, year in years.items()],
+                  entry_details=[{"entry_id": i, "typeins": own} for i, own in listed.items()])
+    assert rows(original_date_conflicts(cat)) == [(1, "T", "book", 20)]
