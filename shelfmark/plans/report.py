@@ -77,6 +77,10 @@ RULES = [
 ]
 
 
+# Rules whose findings are written by one job.
+RULES_AT_ONCE = 9
+
+
 def _finding(df: DataFrame, rule: str, severity: str | None, entry_col: str | None) -> DataFrame:
     rest = [c for c in df.columns if c not in (entry_col, "severity")]
     entry = F.col(entry_col).cast("long") if entry_col else F.lit(None).cast("long")
@@ -114,6 +118,17 @@ def rule_findings(cat: Catalog, rules: list[str] | None = None,
         parallelism))
 
 
+def write_findings(cat: Catalog, path: str, rules: list[str] | None = None) -> None:
+    """Write the findings of the selected rules to the new folder ``path``, some rules after the others.
+
+    All rules in one job would broadcast their tables together.
+    """
+    selected = [rule[0] for rule in RULES if rules is None or rule[0] in rules]
+    for first in range(0, max(1, len(selected)), RULES_AT_ONCE):
+        findings = rule_findings(cat, selected[first:first + RULES_AT_ONCE])
+        findings.write.mode("append" if first else "errorifexists").parquet(path)
+
+
 def sort_findings(cat: Catalog, findings: DataFrame) -> DataFrame:
     """``findings`` with the title of their entry and the message of their rule, sorted."""
     message = F.create_map(*(F.lit(text) for rule in RULES for text in (rule[0], rule_message(rule[0]))))
