@@ -1,9 +1,22 @@
-"""Reports run a few rules at a time."""
+"""Steps over large tables get more tasks as the tables grow; reports run a few rules at a time."""
 
 from __future__ import annotations
 
+import pytest
+
 from helpers import catalog
-from shelfmark.plans import report
+from shelfmark.operators import sized
+from shelfmark.plans import report, search
+
+
+@pytest.mark.parametrize("plan, rows", [
+    (search.reference_index, 40)])
+def test_tasks_grow_with_the_table(spark, monkeypatch, plan, rows):
+    monkeypatch.setattr(sized, "ROWS_PER_TASK", 2)
+    cat = catalog(spark, entries=[{"id": i, "title": "Game"} for i in range(30)],
+                  magrefs=[{"id": i, "entry_id": i % 7, "issue_id": 1} for i in range(40)])
+    text = plan(cat)._jdf.queryExecution().executedPlan().toString()
+    assert f", {rows // 2}), REPARTITION_BY_NUM" in text
 
 
 def test_findings_are_written_a_few_rules_at_a_time(spark, monkeypatch, scratch):
