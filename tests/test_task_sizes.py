@@ -6,11 +6,11 @@ import pytest
 
 from helpers import catalog
 from shelfmark.operators import sized
-from shelfmark.plans import report, search, stats
+from shelfmark.plans import origins, report, search, stats
 
 
 @pytest.mark.parametrize("plan, rows", [
-    (search.reference_index, 40), (stats.entry_reference_counts, 40)])
+    (search.reference_index, 40), (stats.entry_reference_counts, 40), (origins.entry_origins, 30)])
 def test_tasks_grow_with_the_table(spark, monkeypatch, plan, rows):
     monkeypatch.setattr(sized, "ROWS_PER_TASK", 2)
     cat = catalog(spark, entries=[{"id": i, "title": "Game"} for i in range(30)],
