@@ -6,11 +6,17 @@ import pytest
 
 from helpers import catalog
 from shelfmark.operators import sized
-from shelfmark.plans import origins, report, search, stats
+from shelfmark.plans import contests, origins, report, search, stats
+
+
+def contest_gaps(cat):
+    return contests.contest_gaps(
+        cat.entries, cat.entries.selectExpr("'Quiz Contest' AS name", "id AS entry_id"),
+        cat.entries.selectExpr("'Quiz Hits' AS title", "id AS container_id", "id AS entry_id"))
 
 
 @pytest.mark.parametrize("plan, rows", [
-    (search.reference_index, 40), (stats.entry_reference_counts, 40), (origins.entry_origins, 30)])
+    (search.reference_index, 40), (stats.entry_reference_counts, 40), (origins.entry_origins, 30), (contest_gaps, 90)])
 def test_tasks_grow_with_the_table(spark, monkeypatch, plan, rows):
     monkeypatch.setattr(sized, "ROWS_PER_TASK", 2)
     cat = catalog(spark, entries=[{"id": i, "title": "Game"} for i in range(30)],
