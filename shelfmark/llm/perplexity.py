@@ -1,14 +1,18 @@
 """Text quality as the surprise of a language model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model over runs of three
-characters, one for each language and one for all together.  Spark counts the
-runs of all trusted texts in shards, and joins each run with the totals of its
-context to get its share of probability.  Characters fall into 64 classes, so a
-language's finished model has at most 64^3 numbers and can go to every task.
+The model is an interpolated modified Kneser-Ney model over pairs of words.  Spark
+counts the pairs of all trusted texts in shards; the counts grow with the texts
+and are joined by pair, never held whole.  The commonest words form the vocabulary;
+all others are spelled: a second model of the same kind, over runs of three characters
+in 64 classes, gives the chance of every spelling in each language, and that of what
+stands between words.
+
+A text must not be scored by what it taught itself.  So all texts are split into
+halves by their hash, and each half is scored by the words of the other.
 
 A document is rejected when its perplexity exceeds a quantile of the trusted
-documents of its language.  Fluent text can still be toxic, which its characters
-don't show; so a document is also rejected for its words.
+documents of its language.  Fluent text can still be toxic; so a document is also
+rejected for its toxic words.
 """
 
 from __future__ import annotations
@@ -18,10 +22,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.rows import add_columns, put_back, set_aside, written
+from shelfmark.llm import wordhash
+from shelfmark.llm.rows import ROWS_AT_ONCE, written
 from shelfmark.llm.toxicity import toxic_texts
 from shelfmark.operators.sized import broadcast_if_small
 
@@ -39,7 +44,17 @@ MARGIN = 1.25
 PRIOR_CHARS = 200
 
 # Characters scored together.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
+
+# Numbers of words.  0 is the border of a text, the last one any word that isn't among the commonest.
+VOCABULARY = 1 << 16
+UNKNOWN = VOCABULARY - 1
+
+# Counts of pairs that one task holds in memory.
+PAIRS_PER_PART = 2_000_000
+
+# One number for each text of a language; its last bit is the half to which the text belongs.
+TEXT_KEY = "xxhash64(text, lang) AS text_key"
 
 _ASCII = np.full(128, 43, dtype=np.int64)
 _ASCII[ord("a"):ord("z") + 1] = np.arange(1, 27)
@@ -103,6 +118,26 @@ def run_counts(trusted: DataFrame) -> DataFrame:
             .groupBy("lang", "run").agg(F.sum("n").alias("n")))
 
 
+def _discounts() -> list[Column]:
+    """What modified Kneser-Ney smoothing takes off counts ``n`` of 1, of 2, and of 3 or more.
+
+    It follows from how many counts are 1, 2, 3 and 4.
+    """
+    ones, twos, threes, fours = (F.count_if(F.col("n") == k) + F.lit(0.5) for k in (1, 2, 3, 4))
+    y = ones / (ones + 2 * twos)
+    return [F.greatest(F.lit(0.1), 1 - 2 * y * twos / ones).alias("d1"),
+            F.greatest(F.lit(0.1), F.least(F.lit(1.9), 2 - 3 * y * threes / twos)).alias("d2"),
+            F.greatest(F.lit(0.1), F.least(F.lit(2.9), 3 - 4 * y * fours / threes)).alias("d3")]
+
+
+def discounted(counts: DataFrame, *kinds: str) -> DataFrame:
+    """``counts`` with ``taken``: what smoothing takes off each count ``n`` among those of its kind."""
+    taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")) \
+        .otherwise(F.col("d3"))
+    return (counts.join(F.broadcast(counts.groupBy(*kinds).agg(*_discounts())), [*kinds])
+            .withColumn("taken", taken).drop("d1", "d2", "d3"))
+
+
 def shares(counts: DataFrame) -> DataFrame:
     """(lang, chars, run, share, spare): the parts of each run's probability.
 
@@ -118,15 +153,7 @@ def shares(counts: DataFrame) -> DataFrame:
                  .select("lang", F.lit(chars).alias("chars"), "run", "n"))
         levels = levels.unionByName(level)
 
-    ones, twos, threes, fours = (F.count_if(F.col("n") == k) + F.lit(0.5) for k in (1, 2, 3, 4))
-    y = ones / (ones + 2 * twos)
-    discounts = levels.groupBy("lang", "chars").agg(
-        F.greatest(F.lit(0.1), 1 - 2 * y * twos / ones).alias("d1"),
-        F.greatest(F.lit(0.1), F.least(F.lit(1.9), 2 - 3 * y * threes / twos)).alias("d2"),
-        F.greatest(F.lit(0.1), F.least(F.lit(2.9), 3 - 4 * y * fours / threes)).alias("d3"))
-    taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")) \
-        .otherwise(F.col("d3"))
-    cut = (levels.join(discounts, ["lang", "chars"]).withColumn("taken", taken)
+    cut = (discounted(levels, "lang", "chars")
            .withColumn("context", F.floor(F.col("run") / CLASSES)))
     contexts = cut.groupBy("lang", "chars", "context").agg(
         F.sum("n").alias("total"), F.sum("taken").alias("all_taken"))
@@ -166,26 +193,263 @@ def train(trusted: DataFrame) -> dict[str, Model]:
     return models
 
 
-def with_perplexity(documents: DataFrame, models: dict[str, Model]) -> DataFrame:
-    """``documents`` with ``perplexity``; null for null and empty texts or without a model.
+class Words(NamedTuple):
+    """What trusted texts tell of words; all but ``pairs`` by half and by word.
 
-    Texts in a language without trusted text are scored by the common model.
+    ``hashes`` are those of the vocabulary, ascending; a word's number is its place there, from 1.
+    ``taken`` is what smoothing took off the counts of all pairs with this first word, ``spare`` its
+    share of them, and ``chance`` the word's own probability.  ``discounts`` are those of pairs.
+    ``pairs`` (pair, n) has the counts of all pairs; a pair is its half and its two words in one number.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
 
-    def score(texts, langs):
-        out = np.full(len(texts), np.nan)
-        for lang, rows, own in _by_language(texts, langs):
-            model = shared.value.get(lang, shared.value.get(ALL_LANGUAGES))
+    hashes: np.ndarray
+    taken: np.ndarray
+    spare: np.ndarray
+    chance: np.ndarray
+    discounts: np.ndarray
+    pairs: DataFrame
+
+
+def _word_hashes(texts: list[str]) -> wordhash.Runs:
+    return wordhash.words([text.encode("utf-8", "surrogatepass") for text in texts], wordhash.PLAIN_WORDS)
+
+
+def _pairs(texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of words of all texts, and how many each text has.
+
+    Word 0 stands before the first and after the last word of a text.
+    """
+    hashes, bounds = _word_hashes(texts)
+    numbers = np.full(len(hashes), UNKNOWN)
+    if len(vocabulary):
+        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+        numbers = np.where(vocabulary[at] == hashes, at + 1, UNKNOWN)
+    line = np.append(np.insert(numbers, bounds[:-1], 0), 0)
+    return line[:-1] * VOCABULARY + line[1:], np.diff(bounds) + 1
+
+
+def _text_blocks(batches):
+    """(language, text keys, texts) for blocks of rows that have text, from (text, lang, text_key)."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            texts, langs, keys = batch.slice(first, ROWS_AT_ONCE).columns
+            for lang, rows, own in _by_language(texts, langs):
+                yield lang, keys.to_numpy()[rows], own
+
+
+def _vocabulary(trusted: DataFrame) -> np.ndarray:
+    """The hashes of the commonest words, ascending."""
+    def count(batches):
+        for _, _, texts in _text_blocks(batches):
+            words, n = np.unique(_word_hashes(texts).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    common = (trusted.selectExpr("text", "lang", TEXT_KEY).mapInArrow(count, "word bigint, n bigint")
+              .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(UNKNOWN - 1))
+    return np.sort(common.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def pair_counts(trusted: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """(pair, n): how often each pair of words occurs in the trusted texts of each half."""
+    shared = trusted.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches):
+        for _, keys, texts in _text_blocks(batches):
+            pairs, sizes = _pairs(texts, shared.value)
+            pairs, n = np.unique(pairs + np.repeat(keys & 1, sizes) * VOCABULARY**2, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+    return (trusted.selectExpr("text", "lang", TEXT_KEY).mapInArrow(count, "pair bigint, n bigint")
+            .groupBy("pair").agg(F.sum("n").alias("n")))
+
+
+def train_words(trusted: DataFrame) -> Words:
+    """The model of word pairs.  Single words count by the number of different words before them."""
+    vocabulary = _vocabulary(trusted)
+    counts = written(pair_counts(trusted, vocabulary), "pair-counts")
+    half = F.floor(F.col("pair") / VOCABULARY**2)
+    levels = counts.groupBy(half.alias("half")).agg(*_discounts())
+    discounts = np.zeros((2, 3))
+    for row in levels.collect():
+        discounts[row["half"]] = row["d1"], row["d2"], row["d3"]
+    firsts = counts.groupBy(F.floor(F.col("pair") / VOCABULARY).alias("word")).agg(
+        F.sum("n").alias("total"), *(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2)),
+        F.count_if(F.col("n") > 2).alias("n3")).toArrow()
+    seconds = counts.groupBy((half * VOCABULARY + F.col("pair") % VOCABULARY).alias("word")).agg(
+        F.count(F.lit(1)).alias("n"))
+    single = discounted(seconds.withColumn("half", F.floor(F.col("word") / VOCABULARY)), "half").toArrow()
+
+    taken, spare, chance = np.zeros(2 * VOCABULARY), np.ones(2 * VOCABULARY), np.zeros(2 * VOCABULARY)
+    words = firsts["word"].to_numpy()
+    taken[words] = sum(discounts[words // VOCABULARY, k] * firsts[f"n{k + 1}"].to_numpy() for k in range(3))
+    spare[words] = taken[words] / firsts["total"].to_numpy()
+    words, n, off = (single[name].to_numpy() for name in ("word", "n", "taken"))
+    chance[words] = n - off
+    for k in (0, 1):
+        # What was taken off all words goes to unknown ones, which are then spelled.
+        own = slice(k * VOCABULARY, (k + 1) * VOCABULARY)
+        chance[own][UNKNOWN] += off[words // VOCABULARY == k].sum()
+        chance[own] = chance[own] / chance[own].sum() if chance[own].any() else 1
+    return Words(vocabulary, taken, spare, chance, discounts, counts)
+
+
+def _without_pairs(documents: DataFrame, models: dict[str, Model], known: Words) -> DataFrame:
+    """(text_key, bits, chars): the surprise of each text if no two of its words were known to follow each other.
+
+    Texts in a language without trusted text are spelled by the common model.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((models, known._replace(pairs=None)))
+
+    def score(batches):
+        spelling, words = shared.value
+        for lang, keys, texts in _text_blocks(batches):
+            model = spelling.get(lang, spelling.get(ALL_LANGUAGES))
             if model is None:
                 continue
-            runs, starts = _runs(own)
-            sums = np.concatenate([[0.0], np.cumsum(model.surprise[runs], dtype=np.float64)])
-            total, chars = np.diff(sums[starts]), np.diff(starts)
-            out[rows] = 2 ** ((total + PRIOR_CHARS * model.average) / (chars + PRIOR_CHARS))
-        return [pa.array(out, from_pandas=True)]
+            runs, starts = _runs(texts)
+            points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+            inside = (points >= 128) | (wordhash.PLAIN_WORDS[np.minimum(points, 127)] != 0)
+            before = np.append(False, inside[:-1])
+            before[starts[:-1]] = False
+            word = np.cumsum(inside & ~before)  # the word to which a character belongs, from 1
+
+            pairs, sizes = _pairs(texts, words.hashes)
+            ends = np.cumsum(sizes)
+            second = pairs % VOCABULARY
+            # Characters between words, and those of unknown words, are spelled.
+            unknown = np.append(False, second[second != 0] == UNKNOWN)
+            spelled = np.where(~inside | unknown[word], model.surprise[runs].astype(np.float64), 0)
+            # Each half is scored by the words of the other.
+            other = np.repeat(1 - (keys & 1), sizes) * VOCABULARY
+            chance = words.chance[other + second]
+            chance = np.where(chance > 0, chance, words.chance[other + UNKNOWN] / VOCABULARY)
+            bits = -np.log2(words.spare[other + pairs // VOCABULARY] * chance)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(np.add.reduceat(spelled, starts[:-1])
+                                          + np.add.reduceat(bits, ends - sizes)),
+                 pa.array(np.diff(starts).astype(np.float64))], names=["text_key", "bits", "chars"])
+
+    return documents.selectExpr("text", "lang", TEXT_KEY).mapInArrow(
+        score, "text_key bigint, bits double, chars double")
+
+
+def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
+    """(text_key, bits, chars): what pairs of words that are known to follow each other take off the surprise.
+
+    The pairs of many texts travel together, to the part of the counts that has them.
+    """
+    parts = max(2 * -(-known.pairs.count() // PAIRS_PER_PART), 2)
+    shared = documents.sparkSession.sparkContext.broadcast(known._replace(pairs=None))
+    schema = "part int, asked boolean, pairs binary, sizes binary, numbers binary"
+
+    def split(pairs):
+        """(part, places of its pairs) for every part."""
+        spread = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+        order = np.argsort(spread.astype(np.uint16) if parts < 1 << 16 else spread, kind="stable")
+        bounds = np.searchsorted(spread[order], np.arange(parts + 1, dtype=np.uint64))
+        for part in np.flatnonzero(np.diff(bounds)):
+            yield int(part), order[bounds[part]:bounds[part + 1]]
+
+    def row(part, asked, *arrays):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([asked]), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
+            names=["part", "asked", "pairs", "sizes", "numbers"])
+
+    def gains(batches):
+        words = shared.value
+        for batch in batches:
+            pairs, n = (column.to_numpy() for column in batch.columns)
+            half = pairs // VOCABULARY**2
+            left = n - words.discounts[half, np.minimum(n, 3) - 1]
+            gain = np.log2(1 + left / words.taken[pairs // VOCABULARY]
+                           / words.chance[half * VOCABULARY + pairs % VOCABULARY]).astype(np.float32)
+            for part, at in split(pairs):
+                yield row(part, False, pairs[at], np.empty(0), gain[at])
+
+    def ask(batches):
+        for _, keys, texts in _text_blocks(batches):
+            pairs, sizes = _pairs(texts, shared.value.hashes)
+            text = np.repeat(np.arange(len(keys)), sizes)
+            for half in (0, 1):
+                own = np.flatnonzero((keys[text] & 1) != half)
+                for part, at in split(pairs[own] + half * VOCABULARY**2):
+                    there, many = np.unique(text[own[at]], return_counts=True)
+                    yield row(part, True, pairs[own[at]].astype(np.uint32), many.astype(np.uint32), keys[there])
+
+    def answer(batches):
+        part, held, table = None, [], None
+        for batch in batches:
+            for own, asked, pairs, sizes, numbers in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != part:
+                    part, held, table = own, [], None
+                if not asked:
+                    held.append((np.frombuffer(pairs, np.int64), np.frombuffer(numbers, np.float32)))
+                    continue
+                if not held:
+                    continue
+                if table is None:
+                    found, gain = (np.concatenate(x) for x in zip(*held))
+                    order = np.argsort(found)
+                    table = found[order], gain[order]
+                    held = [None]
+                keys, ends = np.frombuffer(numbers, np.int64), np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64)
+                wanted = np.frombuffer(pairs, np.uint32) + (1 - (keys[0] & 1)) * VOCABULARY**2
+                at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
+                sums = np.append(0, np.cumsum(np.where(table[0][at] == wanted, table[1][at], 0), dtype=np.float64))
+                bits = np.diff(sums[np.append(0, ends)])
+                some = bits != 0
+                yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(-bits[some]),
+                                                  pa.array(np.zeros(some.sum()))], names=["text_key", "bits", "chars"])
+
+    return (known.pairs.mapInArrow(gains, schema)
+            .unionByName(documents.selectExpr("text", "lang", TEXT_KEY).mapInArrow(ask, schema))
+            .repartition(parts, "part").sortWithinPartitions("part", "asked")
+            .mapInArrow(answer, "text_key bigint, bits double, chars double"))
+
+
+def surprises(documents: DataFrame, models: dict[str, Model], known: Words) -> DataFrame:
+    """(text_key, bits, chars): how much each text that isn't empty surprises the model, and its length."""
+    # Copies of a text add up to a multiple of its sums.
+    copies = F.count_if(F.col("chars") > 0)
+    return (_without_pairs(documents, models, known).unionByName(_of_pairs(documents, known))
+            .groupBy("text_key").agg((F.sum("bits") / copies).alias("bits"), (F.sum("chars") / copies).alias("chars"))
+            .filter("chars > 0"))
+
+
+def _of_language(values: dict[str, float]) -> Column:
+    """The value of the row's language, or else the common one."""
+    out = F.lit(values.get(ALL_LANGUAGES)).cast("double")
+    for lang, value in values.items():
+        out = F.when(F.col("lang") == lang, F.lit(value)).otherwise(out)
+    return out
+
+
+def _judgements(documents: DataFrame, labels: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """(text_key, perplexity, perplexity_limit, keep) of every text."""
+    ids = broadcast_if_small(labels.filter((F.col("quality") == 1)
+                                           & (F.coalesce("toxic", F.lit(0)) == 0))
+                             .select("doc_id").dropDuplicates())
+    trusted = documents.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
+    surprise = written(surprises(documents, train(trusted), train_words(trusted)), "surprise")
 
-    return add_columns(documents, ["text", "lang"], "perplexity double", score)
+    known = F.coalesce("lang", F.lit(ALL_LANGUAGES))
+    examples = (trusted.selectExpr(TEXT_KEY, "lang").join(surprise, "text_key")
+                .withColumn("lang", F.explode(F.array_distinct(F.array(known, F.lit(ALL_LANGUAGES))))))
+    averages = {row["lang"]: row["average"] for row in examples.groupBy("lang").agg(
+        (F.sum("bits") / F.sum("chars")).alias("average")).toLocalIterator()}
+    perplexity = F.round(F.pow(F.lit(2.0), (F.col("bits") + PRIOR_CHARS * _of_language(averages))
+                               / (F.col("chars") + PRIOR_CHARS)), 9)
+    limits = {row["lang"]: row["top"] * margin for row in examples.groupBy("lang").agg(
+        F.percentile_approx(perplexity, quantile, 10000).alias("top")).toLocalIterator()}
+
+    toxic = broadcast_if_small(toxic_texts(documents, labels).select(
+        F.col("text_key").alias("toxic_key"), F.lit(True).alias("toxic_text")))
+    fluent = F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True))
+    return (documents.selectExpr(TEXT_KEY, "lang", "xxhash64(text) AS toxic_key").dropDuplicates(["text_key"])
+            .join(surprise, "text_key", "left").join(toxic, "toxic_key", "left")
+            .withColumn("perplexity", perplexity).withColumn("perplexity_limit", _of_language(limits))
+            .select("text_key", "perplexity", "perplexity_limit",
+                    (fluent & F.col("toxic_text").isNull()).alias("keep")))
 
 
 def judged(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
@@ -197,30 +461,13 @@ def judged(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
     common limit.  Texts without perplexity or limit are kept.  Toxic texts are
     not, whatever their perplexity.
     """
-    ids = broadcast_if_small(labels.filter((F.col("quality") == 1)
-                                           & (F.coalesce("toxic", F.lit(0)) == 0))
-                             .select("doc_id").dropDuplicates())
-    trusted = documents.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
-    models = train(trusted)
-    scored = with_perplexity(trusted, models)
-    known = F.coalesce("lang", F.lit(ALL_LANGUAGES))
-    limits = (scored.select(F.explode(F.array_distinct(F.array(known, F.lit(ALL_LANGUAGES))))
-                            .alias("lang"), "perplexity")
-              .groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10000).alias("top")))
-    found = {row["lang"]: row["top"] * margin for row in limits.toLocalIterator() if row["top"]}
-    common = F.lit(found.pop(ALL_LANGUAGES, None)).cast("double")
-    limit = common
-    for lang, top in found.items():
-        limit = F.when(F.col("lang") == lang, F.lit(top)).otherwise(limit)
-    toxic = broadcast_if_small(toxic_texts(documents, labels).withColumn("toxic_text", F.lit(True)))
-    fluent = F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True))
-    return (with_perplexity(documents, models).withColumn("perplexity_limit", limit)
-            .withColumn("text_key", F.xxhash64("text")).join(toxic, "text_key", "left")
-            .withColumn("keep", fluent & F.col("toxic_text").isNull())
-            .drop("text_key", "toxic_text"))
+    found = _judgements(documents, labels, quantile, margin)
+    return (documents.drop(*found.columns).selectExpr("*", TEXT_KEY)
+            .join(found, "text_key", "left").drop("text_key"))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model does not reject, with their own columns."""
-    used = ["doc_id", "text", "lang"]
-    return put_back(judged(set_aside(documents, used), labels).filter("keep"), documents, used)
+    rejected = broadcast_if_small(_judgements(documents, labels, QUANTILE, MARGIN).filter("NOT keep")
+                                  .select(F.col("text_key").alias("rejected_key")))
+    return documents.join(rejected, F.xxhash64("text", "lang") == rejected["rejected_key"], "left_anti")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Bytes of text hashed together; a longer text forms a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _RUN = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD1342543DE82EF95
