@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +51,11 @@ _BLOCK = 1 << 18
 VOCABULARY = 1 << 16
 UNKNOWN = VOCABULARY - 1
 
-# Counts of pairs that one task holds in memory.
-PAIRS_PER_PART = 2_000_000
+# Counts of pairs that one task holds in memory, and the tasks that share those of a half at least.
+PAIRS_PER_PART, LEAST_PARTS = 2_000_000, 4
+
+# Pairs that one task counts before it passes them on.
+_HELD_PAIRS = 1 << 20
 
 # One number for each text of a language; its last bit is the half to which the text belongs.
 TEXT_KEY = "xxhash64(text, lang) AS text_key"
@@ -253,11 +257,21 @@ def pair_counts(trusted: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """(pair, n): how often each pair of words occurs in the trusted texts of each half."""
     shared = trusted.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def counted(held):
+        pairs, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
     def count(batches):
+        held, total = [], 0
         for _, keys, texts in _text_blocks(batches):
             pairs, sizes = _pairs(texts, shared.value)
-            pairs, n = np.unique(pairs + np.repeat(keys & 1, sizes) * VOCABULARY**2, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+            held.append(pairs + np.repeat(keys & 1, sizes) * VOCABULARY**2)
+            total += len(pairs)
+            if total >= _HELD_PAIRS:
+                yield counted(held)
+                held, total = [], 0
+        if held:
+            yield counted(held)
 
     return (trusted.selectExpr("text", "lang", TEXT_KEY).mapInArrow(count, "pair bigint, n bigint")
             .groupBy("pair").agg(F.sum("n").alias("n")))
@@ -333,77 +347,90 @@ def _without_pairs(documents: DataFrame, models: dict[str, Model], known: Words)
         score, "text_key bigint, bits double, chars double")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers compressed, bytes of the same rank together."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
     """(text_key, bits, chars): what pairs of words that are known to follow each other take off the surprise.
 
     The pairs of many texts travel together, to the part of the counts that has them.
     """
-    parts = max(2 * -(-known.pairs.count() // PAIRS_PER_PART), 2)
+    parts = max(LEAST_PARTS, -(-known.pairs.count() // (2 * PAIRS_PER_PART)))  # of each half
     shared = documents.sparkSession.sparkContext.broadcast(known._replace(pairs=None))
     schema = "part int, asked boolean, pairs binary, sizes binary, numbers binary"
 
-    def split(pairs):
+    def split(pairs, halves):
         """(part, places of its pairs) for every part."""
-        spread = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
-        order = np.argsort(spread.astype(np.uint16) if parts < 1 << 16 else spread, kind="stable")
-        bounds = np.searchsorted(spread[order], np.arange(parts + 1, dtype=np.uint64))
+        spread = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+        spread = spread % parts * 2 + halves
+        order = np.argsort(spread, kind="stable")
+        bounds = np.searchsorted(spread[order], np.arange(2 * parts + 1))
         for part in np.flatnonzero(np.diff(bounds)):
             yield int(part), order[bounds[part]:bounds[part + 1]]
 
-    def row(part, asked, *arrays):
+    def row(part, asked, pairs, sizes, numbers):
+        packed = (_packed(pairs.astype(np.uint32)), _packed(sizes.astype(np.uint32)), _packed(numbers))
         return pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([asked]), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
+            [pa.array([part], pa.int32()), pa.array([asked]), *(pa.array([x], pa.binary()) for x in packed)],
             names=["part", "asked", "pairs", "sizes", "numbers"])
 
     def gains(batches):
         words = shared.value
         for batch in batches:
             pairs, n = (column.to_numpy() for column in batch.columns)
-            half = pairs // VOCABULARY**2
+            half, own = np.divmod(pairs, VOCABULARY**2)
             left = n - words.discounts[half, np.minimum(n, 3) - 1]
             gain = np.log2(1 + left / words.taken[pairs // VOCABULARY]
                            / words.chance[half * VOCABULARY + pairs % VOCABULARY]).astype(np.float32)
-            for part, at in split(pairs):
-                yield row(part, False, pairs[at], np.empty(0), gain[at])
+            for part, at in split(own, half):
+                yield row(part, False, own[at], np.ones(1), gain[at])
 
     def ask(batches):
         for _, keys, texts in _text_blocks(batches):
             pairs, sizes = _pairs(texts, shared.value.hashes)
             text = np.repeat(np.arange(len(keys)), sizes)
-            for half in (0, 1):
-                own = np.flatnonzero((keys[text] & 1) != half)
-                for part, at in split(pairs[own] + half * VOCABULARY**2):
-                    there, many = np.unique(text[own[at]], return_counts=True)
-                    yield row(part, True, pairs[own[at]].astype(np.uint32), many.astype(np.uint32), keys[there])
+            for part, at in split(pairs, 1 - (keys[text] & 1)):
+                there, many = np.unique(text[at], return_counts=True)
+                yield row(part, True, pairs[at], many, keys[there])
 
     def answer(batches):
         part, held, table = None, [], None
         for batch in batches:
-            for own, asked, pairs, sizes, numbers in zip(*(column.to_pylist() for column in batch.columns)):
-                if own != part:
-                    part, held, table = own, [], None
-                if not asked:
-                    held.append((np.frombuffer(pairs, np.int64), np.frombuffer(numbers, np.float32)))
-                    continue
-                if not held:
+            for own, asked, pairs, sizes, numbers in zip(*batch.columns):
+                pairs = _unpacked(pairs.as_py(), np.uint32)
+                if own.as_py() != part:
+                    part, held, table = own.as_py(), [], None
+                if not asked.as_py():
+                    held.append((pairs, _unpacked(numbers.as_py(), np.float32)))
                     continue
                 if table is None:
+                    if not held:
+                        continue
                     found, gain = (np.concatenate(x) for x in zip(*held))
                     order = np.argsort(found)
-                    table = found[order], gain[order]
-                    held = [None]
-                keys, ends = np.frombuffer(numbers, np.int64), np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64)
-                wanted = np.frombuffer(pairs, np.uint32) + (1 - (keys[0] & 1)) * VOCABULARY**2
+                    held, table = [], (found[order], gain[order])
+                keys = _unpacked(numbers.as_py(), np.int64)
+                starts = np.cumsum(_unpacked(sizes.as_py(), np.uint32), dtype=np.int64)
+                starts = np.append(0, starts[:-1])
+                # Ascending numbers are found much faster.
+                wanted, places = np.unique(pairs, return_inverse=True)
                 at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
-                sums = np.append(0, np.cumsum(np.where(table[0][at] == wanted, table[1][at], 0), dtype=np.float64))
-                bits = np.diff(sums[np.append(0, ends)])
+                gain = np.where(table[0][at] == wanted, table[1][at], 0).astype(np.float64)
+                bits = np.add.reduceat(gain[places], starts)
                 some = bits != 0
                 yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(-bits[some]),
                                                   pa.array(np.zeros(some.sum()))], names=["text_key", "bits", "chars"])
 
     return (known.pairs.mapInArrow(gains, schema)
             .unionByName(documents.selectExpr("text", "lang", TEXT_KEY).mapInArrow(ask, schema))
-            .repartition(parts, "part").sortWithinPartitions("part", "asked")
+            .repartition(2 * parts, "part").sortWithinPartitions("part", "asked")
             .mapInArrow(answer, "text_key bigint, bits double, chars double"))
 
 
