@@ -17,17 +17,17 @@ ROWS_AT_ONCE = 1000
 
 
 def add_columns(table: DataFrame, inputs: Sequence[str], added: str,
-                compute: Callable[..., Sequence[pa.Array]]) -> DataFrame:
+                compute: Callable[..., Sequence[pa.Array]], spent: Sequence[str] = ()) -> DataFrame:
     """``table`` with the columns ``added`` (a DDL string) that ``compute`` makes of ``inputs``.
 
     ``compute`` gets one Arrow array for each input and returns one for each
     added column, for some rows at a time.  All other columns pass through untouched, except those
-    named like an added one, which it replaces.
+    named like an added one, which it replaces, and the inputs ``spent``, which end here.
     """
     new = StructType.fromDDL(added)
     kept = table.drop(*(name for name in new.names if name not in inputs))
     at = [kept.columns.index(name) for name in inputs]
-    stay = [i for i, name in enumerate(kept.columns) if name not in new.names]
+    stay = [i for i, name in enumerate(kept.columns) if name not in {*new.names, *spent}]
     schema = StructType([kept.schema.fields[i] for i in stay] + new.fields)
 
     def run(batches):

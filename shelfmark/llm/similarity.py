@@ -50,8 +50,9 @@ COMMON_DOCUMENTS = 8
 MISS_BITS = 60
 
 # Parts of a document's sketch, of 4 bits each, and how many may differ between similar documents.
-# Each differs with a chance of at most 0.2, so more do with one below 2^-MISS_BITS.
-SKETCH_PARTS, MOST_DIFFERENT = 256, 116
+# Each differs with a chance of at most 0.2, so more do with one below 2^-MISS_BITS.  With more parts
+# than most documents have shingles, few differences hide behind each other.
+SKETCH_PARTS, MOST_DIFFERENT = 1024, 327
 
 # Documents of a region that are compared with all others in the first and in the
 # second round; each later round takes twice as many as the one before.
@@ -186,7 +187,7 @@ def with_pivots(documents: DataFrame, size: int = SHINGLE_WORDS,
 
     return written(add_columns(documents.select("doc_id", "text"), ["text"],
                                "n_shingles bigint, class bigint, pivots array<bigint>, own bigint, "
-                               "sketch array<bigint>, first array<bigint>", place),
+                               "sketch array<bigint>, first array<bigint>", place, spent=["text"]),
                    "shingle-pivots")
 
 
@@ -195,23 +196,17 @@ def _class_texts(documents: DataFrame, classes: DataFrame, size: int) -> DataFra
     seen: set[int] = set()  # each task fills its own copy
 
     def pack(texts):
-        rows = texts.to_pylist()
-        found = [None] * len(rows)
+        rows, small = texts.to_pylist(), zstandard.ZstdCompressor(level=1)
+        found, packed = [None] * len(rows), [None] * len(rows)
         for i, shingles in _sets(rows, size):
             if len(shingles) and (key := _key(shingles)) not in seen:
                 seen.add(key)
-                found[i] = key
-        return [pa.array(found, pa.int64())]
+                found[i], packed[i] = key, small.compress(rows[i].encode("utf-8", "surrogatepass"))
+        return [pa.array(found, pa.int64()), pa.array(packed, pa.binary())]
 
-    def compress(texts):
-        small = zstandard.ZstdCompressor(level=1)
-        return [pa.array([small.compress(text.encode("utf-8", "surrogatepass"))
-                          for text in texts.to_pylist()], pa.binary())]
-
-    texts = add_columns(documents.select("text"), ["text"], "class bigint", pack)
-    own = texts.join(broadcast_if_small(classes), "class", "left_semi")
-    return written(add_columns(own, ["text"], "packed binary", compress).select("class", "packed")
-                   .dropDuplicates(["class"]), "class-texts")
+    texts = add_columns(documents.select("text"), ["text"], "class bigint, packed binary", pack, spent=["text"])
+    return written(texts.join(broadcast_if_small(classes), "class", "left_semi").dropDuplicates(["class"]),
+                   "class-texts")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -241,7 +236,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
     joined = (pairs.join(texts.withColumnRenamed("class", "a").withColumnRenamed("packed", "left"), "a")
               .join(texts.withColumnRenamed("class", "b").withColumnRenamed("packed", "right"), "b"))
-    return (add_columns(joined, ["a", "b", "left", "right"], "linked boolean", compare)
+    return (add_columns(joined, ["a", "b", "left", "right"], "linked boolean", compare, spent=["left", "right"])
             .filter("linked").select(*pairs.columns))
 
 
@@ -251,14 +246,20 @@ def _may_be_similar(percent: int) -> Column:
     Parts of the sketches that differ need a shingle that only one set has.  How many of those similar sets
     may have follows from their sizes.
     """
+    wide = SKETCH_PARTS // 64  # numbers that hold one bit of every part
+
     def different(i: int) -> Column:
         return F.bit_count(reduce(Column.bitwiseOR, (
-            F.col("sketch")[k].bitwiseXOR(F.col("a_sketch")[k]) for k in range(i, SKETCH_PARTS // 16, SKETCH_PARTS // 64))))
-
-    parts = sum(different(i) for i in range(SKETCH_PARTS // 64))
+            F.col("sketch")[k].bitwiseXOR(F.col("a_sketch")[k]) for k in range(i, 4 * wide, wide))))
+
+    either = lambda x, y: F.zip_with(x, y, Column.bitwiseOR)
+    bits = [F.zip_with(F.slice("sketch", k, wide), F.slice("a_sketch", k, wide), Column.bitwiseXOR)
+            for k in range(1, 4 * wide, wide)]
+    all_different = F.aggregate(reduce(either, bits), F.lit(0), lambda total, x: total + F.bit_count(x))
+    most = F.least(F.lit(MOST_DIFFERENT), (F.col("a_n") + F.col("n_shingles")) * (100 - percent) / (100 + percent))
+    # Most pairs differ too much in the first parts already, which are compared much faster.
     return ((100 * F.least("a_n", "n_shingles") >= percent * F.greatest("a_n", "n_shingles"))
-            & (parts <= F.least(F.lit(MOST_DIFFERENT),
-                                (F.col("a_n") + F.col("n_shingles")) * (100 - percent) / (100 + percent))))
+            & (sum(different(i) for i in range(4)) <= most) & (all_different <= most))
 
 
 def _copy_links(documents: DataFrame, placed: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
