@@ -51,8 +51,12 @@ _BLOCK = 1 << 18
 VOCABULARY = 1 << 16
 UNKNOWN = VOCABULARY - 1
 
-# Counts of pairs that one task holds in memory, and the tasks that share those of a half at least.
-PAIRS_PER_PART, LEAST_PARTS = 2_000_000, 4
+# Counts of pairs that one task holds in memory, characters of the texts that it looks up, and the
+# tasks that share those of a half at least.
+PAIRS_PER_PART, CHARS_PER_PART, LEAST_PARTS = 2_000_000, 1 << 24, 4
+
+# Pairs that are dealt out to the parts together.
+_DEALT_PAIRS = 1 << 19
 
 # Pairs that one task counts before it passes them on.
 _HELD_PAIRS = 1 << 20
@@ -360,9 +364,12 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
     """(text_key, bits, chars): what pairs of words that are known to follow each other take off the surprise.
 
-    The pairs of many texts travel together, to the part of the counts that has them.
+    The pairs of many texts travel together, to the part of the counts that has them.  There are as many
+    parts as the counts or the texts need, whichever are more.
     """
-    parts = max(LEAST_PARTS, -(-known.pairs.count() // (2 * PAIRS_PER_PART)))  # of each half
+    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, -(-known.pairs.count() // (2 * PAIRS_PER_PART)),
+                -(-chars // (2 * CHARS_PER_PART)))  # of each half
     shared = documents.sparkSession.sparkContext.broadcast(known._replace(pairs=None))
     schema = "part int, asked boolean, pairs binary, sizes binary, numbers binary"
 
@@ -381,10 +388,21 @@ def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
             [pa.array([part], pa.int32()), pa.array([asked]), *(pa.array([x], pa.binary()) for x in packed)],
             names=["part", "asked", "pairs", "sizes", "numbers"])
 
+    def together(rows):
+        """The arrays of consecutive rows joined, as soon as the first ones have enough pairs."""
+        held, total = [], 0
+        for row in rows:
+            held.append(row)
+            total += len(row[0])
+            if total >= _DEALT_PAIRS:
+                yield [np.concatenate(x) for x in zip(*held)]
+                held, total = [], 0
+        if held:
+            yield [np.concatenate(x) for x in zip(*held)]
+
     def gains(batches):
         words = shared.value
-        for batch in batches:
-            pairs, n = (column.to_numpy() for column in batch.columns)
+        for pairs, n in together([column.to_numpy() for column in batch.columns] for batch in batches):
             half, own = np.divmod(pairs, VOCABULARY**2)
             left = n - words.discounts[half, np.minimum(n, 3) - 1]
             gain = np.log2(1 + left / words.taken[pairs // VOCABULARY]
@@ -393,8 +411,8 @@ def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
                 yield row(part, False, own[at], np.ones(1), gain[at])
 
     def ask(batches):
-        for _, keys, texts in _text_blocks(batches):
-            pairs, sizes = _pairs(texts, shared.value.hashes)
+        found = ((*_pairs(texts, shared.value.hashes), keys) for _, keys, texts in _text_blocks(batches))
+        for pairs, sizes, keys in together(found):
             text = np.repeat(np.arange(len(keys)), sizes)
             for part, at in split(pairs, 1 - (keys[text] & 1)):
                 there, many = np.unique(text[at], return_counts=True)
@@ -430,7 +448,7 @@ def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
 
     return (known.pairs.mapInArrow(gains, schema)
             .unionByName(documents.selectExpr("text", "lang", TEXT_KEY).mapInArrow(ask, schema))
-            .repartition(2 * parts, "part").sortWithinPartitions("part", "asked")
+            .repartitionById(2 * parts, "part").sortWithinPartitions("part", "asked")
             .mapInArrow(answer, "text_key bigint, bits double, chars double"))
 
 
