@@ -268,12 +268,14 @@ def _copy_links(documents: DataFrame, placed: DataFrame, size: int, percent: int
     Near copies have most shingles in common, so one of those with the smallest hashes too.  There each
     document is compared with the most typical one.  What this misses is left to the join.
     """
-    about = placed.filter("pivots is not null").dropDuplicates(["class"]) \
-        .select("class", "own", "sketch", "n_shingles", F.explode("first").alias("shingle"))
-    heads = about.groupBy("shingle").agg(F.min(F.struct(
-        "own", F.col("class").alias("a"), F.col("sketch").alias("a_sketch"), F.col("n_shingles").alias("a_n"))).alias("head"))
-    pairs = written(about.join(heads.select("shingle", "head.*").drop("own"), "shingle")
-                    .filter((F.col("class") != F.col("a")) & _may_be_similar(percent))
+    classes = placed.filter("pivots is not null").dropDuplicates(["class"])
+    about = classes.select("class", "own", F.explode("first").alias("shingle"))
+    heads = about.groupBy("shingle").agg(F.min(F.struct("own", F.col("class").alias("a"))).alias("head"))
+    met = (about.join(heads.select("shingle", "head.a"), "shingle").filter(F.col("class") != F.col("a"))
+           .select("class", "a").distinct())
+    sketches = classes.select("class", "sketch", "n_shingles")
+    pairs = written(met.join(sketches, "class").join(sketches.toDF("a", "a_sketch", "a_n"), "a")
+                    .filter(_may_be_similar(percent))
                     .groupBy(F.col("class").alias("b")).agg(F.min("a").alias("a")), "copy-pairs")
     texts = _class_texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), size)
     links = written(_linked(pairs, texts, size, percent), "copy-links").select("a", "b")
@@ -295,10 +297,14 @@ def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WOR
                    (F.min("group") < F.max("group")).alias("open"), mark(1).alias("first_mark"), mark(2).alias("second_mark"))
               .filter("open").groupBy("low", "high", "first_mark", "second_mark")
               .agg(F.min("pivot").alias("pivot")).select("pivot"))
-    about = placed.filter("pivots is not null").select("class", "own", "sketch").dropDuplicates(["class"])
+    about = placed.filter("pivots is not null").select("class", "own").dropDuplicates(["class"])
     members = written(regions.join(shared, "pivot").dropDuplicates(["pivot", "class"])
                       .join(about, "class"), "regions")
-    texts = _class_texts(documents, members.select("class").distinct(), size)
+    classes = members.select("class").distinct()
+    texts = _class_texts(documents, classes, size)
+    # Sketches are long; they go only where pairs are compared.
+    sketches = written(placed.filter("pivots is not null").select("class", "sketch")
+                       .join(broadcast_if_small(classes), "class", "left_semi").dropDuplicates(["class"]), "sketches")
     turn = 0
     while True:
         ordered = members
@@ -309,9 +315,10 @@ def class_links(documents: DataFrame, placed: DataFrame, size: int = SHINGLE_WOR
         first = (ordered.withColumn("place", F.row_number().over(order))
                  .filter(F.col("place") <= (LATER_HEADS << turn - 1 if turn else FIRST_HEADS))
                  .select("pivot", F.col("class").alias("a"), F.col("group").alias("a_group"),
-                         F.col("n_shingles").alias("a_n"), F.col("sketch").alias("a_sketch")))
+                         F.col("n_shingles").alias("a_n")))
+        heads = first.join(sketches.select(F.col("class").alias("a"), F.col("sketch").alias("a_sketch")), "a")
         pairs = written(
-            members.join(first, "pivot")
+            members.join(sketches, "class").join(heads, "pivot")
             .filter((F.col("group") != F.col("a_group")) & _may_be_similar(percent))
             .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"),
                     F.least("a_group", "group").alias("low"), F.greatest("a_group", "group").alias("high"))
