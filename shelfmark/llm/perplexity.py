@@ -2,7 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney model over pairs of words.  Spark
 counts the pairs of all trusted texts in shards; the counts grow with the texts
-and are joined by pair, never held whole.  The commonest words form the vocabulary;
+and are joined by pair, never held whole.  Only the commonest pairs, a fixed number, are
+known to every task.  The commonest words form the vocabulary;
 all others are spelled: a second model of the same kind, over runs of three characters
 in 64 classes, gives the chance of every spelling in each language, and that of what
 stands between words.
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,11 @@ UNKNOWN = VOCABULARY - 1
 # tasks that share those of a half at least.
 PAIRS_PER_PART, CHARS_PER_PART, LEAST_PARTS = 2_000_000, 1 << 24, 4
 
-# Pairs that are dealt out to the parts together.
-_DEALT_PAIRS = 1 << 19
+# The commonest pairs of words, at most so many, are known to every task; only the others are looked up in parts.
+COMMON_PAIRS = 1 << 20
+
+# Pairs that are dealt out to the parts together: so many, or more if each part would get only a few.
+_DEALT_PAIRS, _DEALT_TO_EACH = 1 << 19, 1 << 11
 
 # Pairs that one task counts before it passes them on.
 _HELD_PAIRS = 1 << 20
@@ -208,6 +213,7 @@ class Words(NamedTuple):
     ``taken`` is what smoothing took off the counts of all pairs with this first word, ``spare`` its
     share of them, and ``chance`` the word's own probability.  ``discounts`` are those of pairs.
     ``pairs`` (pair, n) has the counts of all pairs; a pair is its half and its two words in one number.
+    Pairs with a count of ``common`` or more are few enough for every task to hold.
     """
 
     hashes: np.ndarray
@@ -216,6 +222,7 @@ class Words(NamedTuple):
     chance: np.ndarray
     discounts: np.ndarray
     pairs: DataFrame
+    common: int
 
 
 def _word_hashes(texts: list[str]) -> wordhash.Runs:
@@ -308,7 +315,36 @@ def train_words(trusted: DataFrame) -> Words:
         own = slice(k * VOCABULARY, (k + 1) * VOCABULARY)
         chance[own][UNKNOWN] += off[words // VOCABULARY == k].sum()
         chance[own] = chance[own] / chance[own].sum() if chance[own].any() else 1
-    return Words(vocabulary, taken, spare, chance, discounts, counts)
+    return Words(vocabulary, taken, spare, chance, discounts, counts, _least_common(counts))
+
+
+def _least_common(counts: DataFrame) -> int:
+    """The least count that no more than ``COMMON_PAIRS`` pairs reach."""
+    least, reached = 1 << 62, 0
+    for n, pairs in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        reached += pairs
+        if reached > COMMON_PAIRS:
+            break
+        least = n
+    return least
+
+
+def _gains(known: Words, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The bits that each pair takes off the surprise of its second word, from the counts ``n``."""
+    half = pairs // VOCABULARY**2
+    left = n - known.discounts[half, np.minimum(n, 3) - 1]
+    return np.log2(1 + left / known.taken[pairs // VOCABULARY]
+                   / known.chance[half * VOCABULARY + pairs % VOCABULARY]).astype(np.float32)
+
+
+def _found(table: tuple[np.ndarray, np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    """The gain of each pair in the ascending ``table`` (pairs, gains), or NaN."""
+    if not len(table[0]):
+        return np.full(len(pairs), np.nan)
+    # Ascending numbers are found much faster.
+    wanted, places = np.unique(pairs, return_inverse=True)
+    at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
+    return np.where(table[0][at] == wanted, table[1][at], np.nan).astype(np.float64)[places]
 
 
 def _without_pairs(documents: DataFrame, models: dict[str, Model], known: Words) -> DataFrame:
@@ -364,14 +400,22 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
     """(text_key, bits, chars): what pairs of words that are known to follow each other take off the surprise.
 
-    The pairs of many texts travel together, to the part of the counts that has them.  There are as many
-    parts as the counts or the texts need, whichever are more.
+    Every task knows the commonest pairs.  The other pairs of many texts, a batch, travel together to the
+    parts of the counts that have them.  There are as many parts as the counts or the texts need, whichever
+    are more.  A part answers a batch in one row, and the answers to a batch are added up together; so what
+    travels grows with the pairs, however many parts a text's pairs are spread over.
     """
+    rest = known.pairs.filter(F.col("n") < known.common)
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(LEAST_PARTS, -(-known.pairs.count() // (2 * PAIRS_PER_PART)),
+    parts = max(LEAST_PARTS, -(-rest.count() // (2 * PAIRS_PER_PART)),
                 -(-chars // (2 * CHARS_PER_PART)))  # of each half
-    shared = documents.sparkSession.sparkContext.broadcast(known._replace(pairs=None))
-    schema = "part int, asked boolean, pairs binary, sizes binary, numbers binary"
+    dealt = max(_DEALT_PAIRS, 2 * parts * _DEALT_TO_EACH)
+    common = known.pairs.filter(F.col("n") >= known.common).orderBy("pair").toArrow()
+    pairs, n = (common[name].to_numpy() for name in ("pair", "n"))
+    known = known._replace(pairs=None)
+    shared = documents.sparkSession.sparkContext.broadcast((known, (pairs, _gains(known, pairs, n))))
+    # Counts have no batch.  The row without pairs has the keys of a batch's texts, and what common pairs take off.
+    schema = "part int, batch bigint, pairs binary, sizes binary, numbers binary"
 
     def split(pairs, halves):
         """(part, places of its pairs) for every part."""
@@ -382,11 +426,11 @@ def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
         for part in np.flatnonzero(np.diff(bounds)):
             yield int(part), order[bounds[part]:bounds[part + 1]]
 
-    def row(part, asked, pairs, sizes, numbers):
-        packed = (_packed(pairs.astype(np.uint32)), _packed(sizes.astype(np.uint32)), _packed(numbers))
+    def row(part, batch, *packed):
         return pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([asked]), *(pa.array([x], pa.binary()) for x in packed)],
-            names=["part", "asked", "pairs", "sizes", "numbers"])
+            [pa.array([part], pa.int32()), pa.array([batch], pa.int64()),
+             *(pa.array([None if x is None else _packed(x)], pa.binary()) for x in packed)],
+            names=["part", "batch", "pairs", "sizes", "numbers"])
 
     def together(rows):
         """The arrays of consecutive rows joined, as soon as the first ones have enough pairs."""
@@ -394,62 +438,76 @@ def _of_pairs(documents: DataFrame, known: Words) -> DataFrame:
         for row in rows:
             held.append(row)
             total += len(row[0])
-            if total >= _DEALT_PAIRS:
+            if total >= dealt:
                 yield [np.concatenate(x) for x in zip(*held)]
                 held, total = [], 0
         if held:
             yield [np.concatenate(x) for x in zip(*held)]
 
     def gains(batches):
-        words = shared.value
+        words, _ = shared.value
         for pairs, n in together([column.to_numpy() for column in batch.columns] for batch in batches):
             half, own = np.divmod(pairs, VOCABULARY**2)
-            left = n - words.discounts[half, np.minimum(n, 3) - 1]
-            gain = np.log2(1 + left / words.taken[pairs // VOCABULARY]
-                           / words.chance[half * VOCABULARY + pairs % VOCABULARY]).astype(np.float32)
+            gain = _gains(words, pairs, n)
             for part, at in split(own, half):
-                yield row(part, False, own[at], np.ones(1), gain[at])
+                yield row(part, None, own[at].astype(np.uint32), None, gain[at])
+
+    def uncommon(batches):
+        """(pairs to look up, how many each text has, text keys, what common pairs take off)."""
+        words, table = shared.value
+        for _, keys, texts in _text_blocks(batches):
+            pairs, sizes = _pairs(texts, words.hashes)
+            text = np.repeat(np.arange(len(keys)), sizes)
+            # Each half is scored by the words of the other.
+            gain = _found(table, pairs + (1 - (keys[text] & 1)) * VOCABULARY**2)
+            left = np.isnan(gain)
+            yield (pairs[left], np.bincount(text[left], minlength=len(keys)), keys,
+                   np.bincount(text, np.where(left, 0, gain), len(keys)))
 
     def ask(batches):
-        found = ((*_pairs(texts, shared.value.hashes), keys) for _, keys, texts in _text_blocks(batches))
-        for pairs, sizes, keys in together(found):
+        first = TaskContext.get().partitionId() << 32
+        for batch, (pairs, sizes, keys, bits) in enumerate(together(uncommon(batches)), first):
+            yield row(batch % (2 * parts), batch, None, bits, keys)
             text = np.repeat(np.arange(len(keys)), sizes)
             for part, at in split(pairs, 1 - (keys[text] & 1)):
-                there, many = np.unique(text[at], return_counts=True)
-                yield row(part, True, pairs[at], many, keys[there])
+                many = np.bincount(text[at], minlength=len(keys))
+                yield row(part, batch, pairs[at].astype(np.uint32), many.astype(np.uint32), None)
 
     def answer(batches):
         part, held, table = None, [], None
-        for batch in batches:
-            for own, asked, pairs, sizes, numbers in zip(*batch.columns):
-                pairs = _unpacked(pairs.as_py(), np.uint32)
-                if own.as_py() != part:
-                    part, held, table = own.as_py(), [], None
-                if not asked.as_py():
-                    held.append((pairs, _unpacked(numbers.as_py(), np.float32)))
+        for rows in batches:
+            for own, batch, pairs, sizes, numbers in zip(*(column.to_pylist() for column in rows.columns)):
+                if own != part:
+                    part, held, table = own, [], None
+                if batch is None:
+                    held.append((_unpacked(pairs, np.uint32), _unpacked(numbers, np.float32)))
                     continue
-                if table is None:
-                    if not held:
-                        continue
-                    found, gain = (np.concatenate(x) for x in zip(*held))
-                    order = np.argsort(found)
-                    held, table = [], (found[order], gain[order])
-                keys = _unpacked(numbers.as_py(), np.int64)
-                starts = np.cumsum(_unpacked(sizes.as_py(), np.uint32), dtype=np.int64)
-                starts = np.append(0, starts[:-1])
-                # Ascending numbers are found much faster.
-                wanted, places = np.unique(pairs, return_inverse=True)
-                at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
-                gain = np.where(table[0][at] == wanted, table[1][at], 0).astype(np.float64)
-                bits = np.add.reduceat(gain[places], starts)
-                some = bits != 0
-                yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(-bits[some]),
-                                                  pa.array(np.zeros(some.sum()))], names=["text_key", "bits", "chars"])
-
-    return (known.pairs.mapInArrow(gains, schema)
+                if pairs is not None:
+                    if table is None:
+                        found, gain = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0), np.zeros(0))
+                        order = np.argsort(found)
+                        held, table = [], (found[order], gain[order])
+                    gain = np.nan_to_num(_found(table, _unpacked(pairs, np.uint32)))
+                    many = _unpacked(sizes, np.uint32)
+                    sizes = _packed(np.bincount(np.repeat(np.arange(len(many)), many), gain, len(many)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch]), pa.array([numbers], pa.binary()), pa.array([sizes], pa.binary())],
+                    names=["batch", "keys", "bits"])
+
+    def add_up(answers):
+        keys = next(_unpacked(x, np.int64) for x in answers["keys"].to_pylist() if x is not None)
+        bits = np.zeros(len(keys))
+        for some in answers["bits"]:
+            bits -= _unpacked(some.as_py(), np.float64)
+        some = bits != 0
+        return pa.table({"text_key": keys[some], "bits": bits[some], "chars": np.zeros(some.sum())})
+
+    return (rest.mapInArrow(gains, schema)
             .unionByName(documents.selectExpr("text", "lang", TEXT_KEY).mapInArrow(ask, schema))
-            .repartitionById(2 * parts, "part").sortWithinPartitions("part", "asked")
-            .mapInArrow(answer, "text_key bigint, bits double, chars double"))
+            .repartitionById(2 * parts, "part").sortWithinPartitions("part", "batch")
+            .mapInArrow(answer, "batch bigint, keys binary, bits binary")
+            .repartition(2 * parts, "batch").groupBy("batch")
+            .applyInArrow(add_up, "text_key bigint, bits double, chars double"))
 
 
 def surprises(documents: DataFrame, models: dict[str, Model], known: Words) -> DataFrame:
