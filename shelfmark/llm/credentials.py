@@ -121,6 +121,19 @@ def randomness(string: str, evidence: np.ndarray) -> float:
     return evidence[:, _steps(string.lower() if string.isupper() else string)].sum(axis=1).max()
 
 
+_ORDER = {kind: k for k, kind in enumerate((*BASE_KINDS, RANDOM_KIND))}
+
+
+def _secrets(text: str | None, evidence: np.ndarray, min_evidence: float) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every secret in the text, by start, then kind."""
+    spans = base_spans(text) if text else []
+    for m in CANDIDATE.finditer(text or ""):
+        if m[1] and randomness(m[1], evidence) >= min_evidence and not any(
+                a < m.end() and m.start() < b for _, a, b in spans):
+            spans.append((RANDOM_KIND, *m.span()))
+    return sorted(spans, key=lambda s: (s[1], _ORDER[s[0]]))
+
+
 def secret_spans(documents: DataFrame, min_evidence: float = MIN_EVIDENCE) -> DataFrame:
     """``documents`` with ``secrets``: (kind, start, end) of every secret in ``text``.
 
@@ -129,38 +142,33 @@ def secret_spans(documents: DataFrame, min_evidence: float = MIN_EVIDENCE) -> Da
     add strings that no known format covers.  A null or empty text has none.
     """
     evidence = train(documents)
-    order = {kind: k for k, kind in enumerate((*BASE_KINDS, RANDOM_KIND))}
 
     def find(texts):
-        found = []
-        for text in texts.to_pylist():
-            spans = base_spans(text) if text else []
-            for m in CANDIDATE.finditer(text or ""):
-                if m[1] and randomness(m[1], evidence) >= min_evidence and not any(
-                        a < m.end() and m.start() < b for _, a, b in spans):
-                    spans.append((RANDOM_KIND, *m.span()))
-            found.append([{"kind": kind, "start": a, "end": b} for kind, a, b in
-                          sorted(spans, key=lambda s: (s[1], order[s[0]]))])
-        return [pa.array(found, _SPANS)]
+        return [pa.array([[{"kind": kind, "start": a, "end": b} for kind, a, b in
+                           _secrets(text, evidence, min_evidence)] for text in texts.to_pylist()], _SPANS)]
 
     return add_columns(documents, ["text"], f"secrets {_SPANS_DDL}", find)
 
 
 def without_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mask``; n_chars follows."""
-    def cover(texts, secrets):
+    parts = set_aside(documents, ["text"])
+    evidence = train(parts)
+
+    # Secrets are found and covered in one step, so that a task needs one Python worker.
+    def cover(texts):
         out = []
-        for text, spans in zip(texts.to_pylist(), secrets.to_pylist()):
+        for text in texts.to_pylist():
+            spans = _secrets(text, evidence, MIN_EVIDENCE)
             if spans:
                 pieces, at = [], 0
-                for span in spans:
-                    if span["start"] >= at:
-                        pieces += [text[at:span["start"]], mask]
-                    at = max(at, span["end"])
+                for _, start, end in spans:
+                    if start >= at:
+                        pieces += [text[at:start], mask]
+                    at = max(at, end)
                 text = "".join([*pieces, text[at:]])
             out.append(text)
         return [pa.array(out, pa.string())]
 
-    found = secret_spans(set_aside(documents, ["text"]))
-    clean = put_back(add_columns(found, ["text", "secrets"], "text string", cover), documents, ["text"])
+    clean = put_back(add_columns(parts, ["text"], "text string", cover), documents, ["text"])
     return clean.withColumn("n_chars", F.length("text").cast("bigint"))

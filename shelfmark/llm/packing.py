@@ -31,8 +31,9 @@ END_OF_DOCUMENT = 2
 # Tokens that wait for company, so that lengths to choose from don't run out.
 WAITING_TOKENS = 1 << 20
 
-# Words whose ids a task remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a task remembers; it starts afresh beyond that.  Common words are soon back, and most others
+# occur once, so more words would take memory and save little.
+REMEMBERED_WORDS = 100_000
 
 _ASCII_SPACE = re.compile("[\t\n\r]")
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -212,7 +213,8 @@ def packed(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKEN
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def pack(batches):
-        encode = _encoder(definition)
+        # It ends with the task: what it remembers would stay in the worker process through all later steps.
+        encode = Encoder(definition.value)
         packer = _Packer(TaskContext.get().partitionId() << 40, size)
         rows = []
         for batch in batches:
@@ -228,15 +230,3 @@ def packed(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKEN
         yield _batch(rows)
 
     return documents.select("doc_id", "text").mapInArrow(pack, _SCHEMA)
-
-
-_ENCODERS: dict[int, Encoder] = {}
-
-
-def _encoder(definition) -> Encoder:
-    """The process's encoder; the words it remembers serve later tasks as well."""
-    key = hash(definition.value)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(definition.value)
-    return _ENCODERS[key]
