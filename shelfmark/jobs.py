export_sql: write statements row by row, without collecting them

Symptom: export_sql spilled to disk while it put the rows of each INSERT statement together.
Evidence: On 62 million rows (6 tasks at a time, 3 GB heap) 1523 MB were spilled, in the aggregate that collected 1,000 rows into one text and in the sort of these texts by table.
Fix: Each table is written on its own. Its rows are dealt out by statement to as many tasks as they need, sorted there by number and written as lines, so no task holds collected statements. Rows are read in small pieces for this.
Effect: at 1 GB of input CPU 730 -> 769 s, shuffle 1.83 -> 2.00 GB, spill 0.14 -> 0.00 GB, read 4.61 -> 4.62 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 3152 -> 2930 s, shuffle 11.10 -> 12.08 GB, spill 1.23 -> 0.00 GB, read 27.80 -> 27.94 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 168 -> 117 MB; with hot keys, at 1 GB of input CPU 894 -> 739 s, shuffle 1.83 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.58 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -38,6 +38,9 @@ DEFAULT_TERM = "dra"
 # Estimated bytes up to which the health report broadcasts a table; in memory it can be 30 times as large.
 REPORT_BROADCAST = 1 << 20
 
+# Bytes of exported rows that a task reads to deal them out; a shuffle to many tasks can hold all of them in memory.
+EXPORT_SPLIT = 8 << 20
+
 
 def _output_root(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return (out_dir or f"{shared_dir(spark)}/shelfmark/{job}").rstrip("/")
@@ -147,11 +150,15 @@ def export_sql(spark, location, out_dir: str | None = None) -> DataFrame:
     cat = _cat(spark, location)
     folder = new_snapshot(_output_root(spark, "sql_export", out_dir))
     tables = integrity.CATALOG_TABLES
-    write_tables({"rows": sql_export.unnumbered_rows(cat, tables)}, folder)
-    rows = sql_export.statement_rows(spark.read.parquet(f"{folder}/rows"))
-    sql_export.write_export(cat, rows, f"{folder}/sql", tables, dict(integrity.PRIMARY_KEYS), integrity.FOREIGN_KEYS)
+    written = f"{folder}/rows"
+    write_tables({f"table_name={name}": sql_export.unnumbered_rows(cat[name]) for name in tables}, written,
+                 options={"parquet.block.size": EXPORT_SPLIT})
+    parts = sql_export.part_starts(spark.read.parquet(written))
+    finely = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(EXPORT_SPLIT)})
+    sql_export.write_export(cat, finely.read.parquet(written), parts, f"{folder}/sql", tables,
+                            dict(integrity.PRIMARY_KEYS), integrity.FOREIGN_KEYS)
     commit_snapshot(spark, folder)
-    return rows
+    return sql_export.statement_rows(spark.read.parquet(written), parts)
 
 
 def entry_documents(spark, location, out_dir: str | None = None) -> DataFrame:

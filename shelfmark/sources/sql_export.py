@@ -21,11 +21,15 @@ from pyspark.sql.types import LongType, ShortType, StringType, StructType
 from pyspark.sql.window import Window
 
 from shelfmark.operators.sized import broadcast_if_small
-from shelfmark.plans.parallel import union_all
+from shelfmark.plans.parallel import build_all, union_all
 from shelfmark.sources.catalog import Catalog
 from shelfmark.sources.dumps import INSERT_HEADER, OPENING, field_pattern, tuple_pattern
 
 ROWS_PER_STATEMENT = 1000
+
+# Statements that one task sorts and writes.
+STATEMENTS_PER_TASK = 200
+
 DEFINITIONS, DATA, FOREIGN_KEYS, STATEMENT_END = "1_definitions", "2_data", "3_foreign_keys", "statement_end"
 
 QUOTED = r"'[^']*+(?:''[^']*+)*+'"
@@ -43,30 +47,52 @@ def row_text(schema: StructType) -> Column:
                     F.lit(")"))
 
 
-def unnumbered_rows(cat: Catalog, tables: Sequence[str]) -> DataFrame:
-    """(table_name, row_values, part, place) of every row; write it before ``statement_rows`` numbers it.
+def unnumbered_rows(table: DataFrame) -> DataFrame:
+    """(row_values, part, place) of every row of a table; write it before ``part_starts`` reads it.
 
-    ``place`` grows within a part.  Each part holds rows of one table.
+    ``place`` grows within a part.
     """
-    rows = union_all([cat[name].select(F.lit(name).alias("table_name"), row_text(cat[name].schema).alias("row_values"))
-                      for name in tables])
-    return rows.withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
+    return table.select(row_text(table.schema).alias("row_values"), F.spark_partition_id().alias("part"),
+                        F.monotonically_increasing_id().alias("place"))
 
 
-def statement_rows(rows: DataFrame) -> DataFrame:
-    """(table_name, batch_no, row_values): the statement of each row, from 1 in each table.
+def part_starts(rows: DataFrame) -> DataFrame:
+    """(table_name, part, shift, table_rows): ``place + shift`` is the number of a row in its table, from 0.
 
     Counts per part tell where each part begins in its table, so that full statements
-    need no sort of the rows.
+    need no sort of all rows.
     """
-    table = Window.partitionBy("table_name").orderBy("part")
-    parts = (rows.groupBy("table_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-             .select("table_name", "part", (F.sum("n").over(table) - F.col("n") - F.col("first")).alias("shift")))
-    return rows.join(broadcast_if_small(parts), ["table_name", "part"]).select(
+    table = Window.partitionBy("table_name")
+    return broadcast_if_small(
+        rows.groupBy("table_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .select("table_name", "part", (F.sum("n").over(table.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"),
+                F.sum("n").over(table).alias("table_rows")))
+
+
+def statement_rows(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """(table_name, batch_no, row_values): the statement of each row, from 1 in each table."""
+    return rows.join(parts, ["table_name", "part"]).select(
         "table_name", (F.floor((F.col("place") + F.col("shift")) / ROWS_PER_STATEMENT) + 1).alias("batch_no"),
         "row_values")
 
 
+def statement_lines(rows: DataFrame, parts: DataFrame, table: str, table_rows: int, opening: str, end: str) -> DataFrame:
+    """The rows of a table as lines of text, those of a statement one after the other.
+
+    The first line of a statement begins with ``opening``, the last one ends with ``end``.
+    More rows make more tasks, not larger ones: each sorts the rows of some whole statements.
+    """
+    number = F.col("place") + F.col("shift")
+    in_statement = number % ROWS_PER_STATEMENT
+    is_last = (in_statement == ROWS_PER_STATEMENT - 1) | (number == table_rows - 1)
+    lines = rows.filter(F.col("table_name") == table).join(parts, ["table_name", "part"]).select(
+        number.alias("number"), F.concat(F.when(in_statement == 0, opening).otherwise(""), "row_values",
+                                         F.when(is_last, end).otherwise(",")).alias("value"))
+    per_task = STATEMENTS_PER_TASK * ROWS_PER_STATEMENT
+    return (lines.repartitionById(max(1, -(-table_rows // per_task)), F.floor(F.col("number") / per_task).cast("int"))
+            .sortWithinPartitions("number").select("value"))
+
+
 def definitions(cat: Catalog, keys: Mapping[str, Sequence[str]], tables: Sequence[str]) -> list[str]:
     """A CREATE TABLE statement for each table; text columns are as long as their longest value."""
     texts = {name: [f.name for f in cat[name].schema if isinstance(f.dataType, StringType)] for name in tables}
@@ -88,10 +114,10 @@ def definitions(cat: Catalog, keys: Mapping[str, Sequence[str]], tables: Sequenc
     return out
 
 
-def write_export(cat: Catalog, rows: DataFrame, folder: str, tables: Sequence[str],
+def write_export(cat: Catalog, rows: DataFrame, parts: DataFrame, folder: str, tables: Sequence[str],
                  keys: Mapping[str, Sequence[str]],
                  links: Sequence[tuple[str, Sequence[str], str, Sequence[str]]]) -> None:
-    """Write the files of an export; ``rows`` are its ``statement_rows``.
+    """Write the files of an export; ``rows`` are the ``unnumbered_rows`` of all tables, ``parts`` their ``part_starts``.
 
     A database refuses those keys and foreign keys that the rows violate.
     """
@@ -99,14 +125,16 @@ def write_export(cat: Catalog, rows: DataFrame, folder: str, tables: Sequence[st
     lines = lambda texts, name: spark.createDataFrame([(text,) for text in texts], "value string") \
         .coalesce(1).write.text(f"{folder}/{name}")
     mark = f"-- end of statement {uuid.uuid4().hex}"
-    openings = spark.createDataFrame(
-        [(name, f"INSERT INTO {name} ({', '.join(cat[name].columns)}) VALUES\n") for name in tables],
-        "table_name string, opening string")
-    statements = (rows.groupBy("table_name", "batch_no").agg(F.array_join(F.collect_list("row_values"), ",\n").alias("all"))
-                  .join(F.broadcast(openings), "table_name")
-                  .select("table_name", F.concat("opening", "all").alias("value")))
+
+    sizes = {row["table_name"]: row["table_rows"] for row in parts.select("table_name", "table_rows").distinct().collect()}
+
+    def write_data(name: str) -> None:
+        opening = f"INSERT INTO {name} ({', '.join(cat[name].columns)}) VALUES\n"
+        statement_lines(rows, parts, name, sizes.get(name, 0), opening, f";\n{mark}") \
+            .write.text(f"{folder}/{DATA}/table_name={name}")
+
     lines(definitions(cat, keys, tables), DEFINITIONS)
-    statements.write.partitionBy("table_name").option("lineSep", f";\n{mark}\n").text(f"{folder}/{DATA}")
+    build_all([lambda name=name: write_data(name) for name in tables])
     lines([f"ALTER TABLE {table} ADD FOREIGN KEY ({', '.join(columns)}) REFERENCES {target} ({', '.join(target_columns)});"
            for table, columns, target, target_columns in links], FOREIGN_KEYS)
     lines([mark], STATEMENT_END)
