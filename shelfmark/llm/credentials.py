op2_secrets: look for secrets in long words only, and lower-case each text once

Symptom: op2_secrets took 436 CPU seconds for each GB of documents, most of it in Python.
Evidence: On 25 million characters the patterns for long strings took about 3 of 4.8 s, as they were tried again at every letter of short words. In the JVM, one pattern over the text in lower case chose the texts that train the models. Training turned each word into numbers singly.
Fix: The slow patterns run only within words of 12 characters or more, which hold all their matches. Plain substring tests on one lower-case copy of a text choose the training texts, whose words are turned into numbers together.
Effect: at 0.6 GB of input CPU 823 -> 434 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4509 -> 2448 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 106 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 204 -> 171 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,9 @@ model explains its characters much better than the second.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +38,36 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://\S+|((?=[0-9+/=_-]*[A-Za-z])[A-Za-z0-9+/=_-]{12,})")
 MIN_EVIDENCE = 12.0
 
+# Most words are short.  Long hexadecimal strings and strings to judge lie within one of these.
+LONG_WORD = re.compile(r"\S{12,}")
+
 # Characters by which a symbol's own successors weigh as much as those of all symbols.
 PRIOR_CHARS = 200
 
 # Start of a string or part, 0-9, A-Z, a-z, and all that separates parts.
 SYMBOLS, SEPARATOR = 64, 63
-_CODES = np.full(128, 63, dtype=np.uint8)
+_CODES = np.full(128, 63)
 _CODES[48:58] = np.arange(1, 11)
 _CODES[65:91] = np.arange(11, 37)
 _CODES[97:123] = np.arange(37, 63)
+# What a symbol adds to the step after it.
+_BEFORE = np.where(np.arange(SYMBOLS) == SEPARATOR, 0, np.arange(SYMBOLS)) * SYMBOLS
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _SPANS_DDL = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every string of a known format."""
+def _in_words(pattern: re.Pattern, text: str, words: list[tuple[int, int]]) -> Iterator[re.Match]:
+    return (m for start, end in words for m in pattern.finditer(text, start, end))
+
+
+def long_words(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every long word."""
+    return [m.span() for m in LONG_WORD.finditer(text)]
+
+
+def base_spans(text: str, words: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every string of a known format; ``words`` are the text's ``long_words``."""
     spans = []
     lowered = text.lower()
     if any(word in lowered for word in ASSIGN_WORDS):
@@ -58,31 +75,40 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
                   if len(m[2]) >= ASSIGN_VALUE_CHARS]
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
+    return spans + [("hex", *m.span()) for m in _in_words(HEX, text, words)]
 
 
 def _steps(string: str) -> np.ndarray:
     """Each character and the one before it, as one number; a part of a string begins like a string."""
-    codes = _CODES[np.frombuffer(string.encode("ascii", "replace"), dtype=np.uint8)].astype(int)
-    before = np.concatenate([[0], codes[:-1]])
-    return np.where(before == SEPARATOR, 0, before) * SYMBOLS + codes
+    steps = _CODES[np.frombuffer(string.encode("ascii", "replace"), dtype=np.uint8)]
+    steps[1:] += _BEFORE[steps[:-1]]
+    return steps
 
 
 def _transitions(texts: pa.Array) -> list[pa.Array]:
     """For each text with a string of a known format, the steps of its random and of its ordinary strings."""
     random, ordinary = [], []
     for text in texts.to_pylist():
-        spans = base_spans(text or "")
+        spans = base_spans(text or "", long_words(text or ""))
         values = [text[a:b] if kind != "assign" else ASSIGN.match(text, a)[2]
                   for kind, a, b in spans]
-        words = [w for w in re.findall(r"[^\W_]+", text or "", re.ASCII)
-                 if values and not any(w in v for v in values)]
+        words = re.findall(r"[^\W_]+", text, re.ASCII) if values else []
+        known = {w for w in set(words) if any(w in v for v in values)}
         random.append(np.concatenate([_steps(v) for v in values]) if values else [])
-        ordinary.append(np.concatenate([_steps(w) for w in words]) if words else [])
+        # Each word begins like a string, as it follows a space; the steps to the spaces are none of its own.
+        steps = _steps(" ".join(w for w in words if w not in known))
+        ordinary.append(steps[steps % SYMBOLS != SEPARATOR])
     kind = pa.list_(pa.int64())
     return [pa.array(random, kind), pa.array(ordinary, kind)]
 
 
+def _with_known_words(documents: DataFrame) -> DataFrame:
+    """The texts that may hold an assignment or an access key id."""
+    # Put in an array, the text in lower case is made once for all words.
+    assigns = F.exists(F.array(F.lower("text")), lambda text: reduce(or_, map(text.contains, ASSIGN_WORDS)))
+    return documents.select("text").filter(assigns | F.col("text").contains("AKIA"))
+
+
 def train(documents: DataFrame) -> np.ndarray:
     """How much more likely each step is in a random string than in ordinary text, as logarithms.
 
@@ -90,9 +116,7 @@ def train(documents: DataFrame) -> np.ndarray:
     strings found there; as these may use a few characters only, the second takes all characters
     for equally likely.  Without examples all are 0.
     """
-    labelled = documents.select("text").filter(
-        F.lower("text").rlike("|".join(ASSIGN_WORDS)) | F.col("text").contains("AKIA"))
-    steps = add_columns(labelled, ["text"], "random array<bigint>, ordinary array<bigint>",
+    steps = add_columns(_with_known_words(documents), ["text"], "random array<bigint>, ordinary array<bigint>",
                         _transitions)
     counts = np.zeros((2, SYMBOLS * SYMBOLS))
     both = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(name).alias("steps"))
@@ -126,8 +150,9 @@ _ORDER = {kind: k for k, kind in enumerate((*BASE_KINDS, RANDOM_KIND))}
 
 def _secrets(text: str | None, evidence: np.ndarray, min_evidence: float) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in the text, by start, then kind."""
-    spans = base_spans(text) if text else []
-    for m in CANDIDATE.finditer(text or ""):
+    words = long_words(text or "")
+    spans = base_spans(text or "", words)
+    for m in _in_words(CANDIDATE, text or "", words):
         if m[1] and randomness(m[1], evidence) >= min_evidence and not any(
                 a < m.end() and m.start() < b for _, a, b in spans):
             spans.append((RANDOM_KIND, *m.span()))
